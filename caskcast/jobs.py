@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caskcast.plans import features as feat
 from caskcast.plans import profiling as prof
 from caskcast.plans import quality as qual
+from caskcast.plans import forecasting as fc
+from caskcast.operators import fitting
 from caskcast.operators.relational import latest_versions
 from caskcast.session import new_run_root
 from caskcast.sources import tables
@@ -125,9 +127,10 @@ def weekly_panel_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_future_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
-    holidays = tables.holiday_calendar(spark, data_dir)
+    lines, _, exclusions, holidays = _inputs(spark, data_dir)
     path = new_run_root(spark, "build_future_regressors") + "/future"
-    feat.write_future(feat.future_regressors(weekly_model_input(spark, data_dir), holidays), path)
+    series = feat.model_series(feat.stage(lines), exclusions)
+    feat.write_future(feat.future_regressors(series, holidays), path)
     return feat.read_future(spark, path)
 
 
@@ -187,3 +190,124 @@ def exclusion_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correction_impact_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return qual.weekly_all_rows_vs_latest(tables.invoice_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- forecasting
+
+def _weekly_table(spark: SparkSession, data_dir: str, root: str,
+                  config: feat.FeatureConfig = feat.FeatureConfig(),
+                  name: str = "weekly") -> DataFrame:
+    """Write the weekly table once under ``root`` and read it back.
+
+    Built by the direct weekly route (equal to rolling up the dense daily
+    table, at a seventh of the grid); writing it cuts the lineage, so every
+    later stage starts from stored weekly rows.
+    """
+    lines, _, exclusions, holidays = _inputs(spark, data_dir)
+    path = f"{root}/{name}"
+    feat.write_weekly(feat.weekly_direct(feat.stage(lines, config), exclusions, holidays, config),
+                      path)
+    return feat.read_weekly(spark, path)
+
+
+def _backtest(spark: SparkSession, data_dir: str, label: str):
+    root = new_run_root(spark, label)
+    weekly = _weekly_table(spark, data_dir, root)
+    fc.save_models(fc.train(weekly), f"{root}/models")
+    models = fc.load_models(spark, f"{root}/models")
+    regressor_rows = fc.window(weekly, fc.HOLDOUT_START, fc.HOLDOUT_END)
+    forecasts = fc.forecast_from_models(models, regressor_rows)
+    return root, weekly, models, forecasts
+
+
+def train_sales_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "train_sales_models")
+    weekly = _weekly_table(spark, data_dir, root)
+    fc.save_models(fc.train(weekly), f"{root}/models")
+    return fc.public_models(fc.load_models(spark, f"{root}/models"))
+
+
+def forecast_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, _, forecasts = _backtest(spark, data_dir, "forecast_from_saved_models")
+    return forecasts
+
+
+def evaluate_holdout_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, weekly, _, forecasts = _backtest(spark, data_dir, "evaluate_holdout_mape")
+    return fc.evaluate(fc.matched_holdout(weekly, forecasts))
+
+
+def interval_coverage_and_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, weekly, _, forecasts = _backtest(spark, data_dir, "interval_coverage_and_bias")
+    return fc.coverage_and_bias(fc.matched_holdout(weekly, forecasts))
+
+
+def holdout_wape_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, weekly, _, forecasts = _backtest(spark, data_dir, "holdout_wape_by_category")
+    return fc.wape_by_category(fc.matched_holdout(weekly, forecasts))
+
+
+def baseline_mape_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, weekly, _, forecasts = _backtest(spark, data_dir, "baseline_mape_comparison")
+    model_mape = fc.evaluate(fc.matched_holdout(weekly, forecasts))
+    return fc.baseline_comparison(model_mape, weekly, fc.random_walk(weekly),
+                                  fc.seasonal_naive(weekly))
+
+
+def regression_on_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "regression_on_calendar_flags")
+    return fc.calendar_regression(_weekly_table(spark, data_dir, root))
+
+
+def random_walk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "random_walk_forecast")
+    return fc.random_walk(_weekly_table(spark, data_dir, root))
+
+
+def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "seasonal_naive_forecast")
+    return fc.seasonal_naive(_weekly_table(spark, data_dir, root))
+
+
+def fixed_order_arimax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "fixed_order_arimax_fit")
+    weekly = fc.window(_weekly_table(spark, data_dir, root), "2017-01-02", fc.TRAIN_END)
+    return fitting.fit_ar1_models(weekly, feat.SERIES_KEYS, "week_start", "weekly_sales")
+
+
+def series_without_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series of the weekly table are exactly the series that get a model."""
+    lines, _, exclusions, _ = _inputs(spark, data_dir)
+    modelled = feat.model_series(feat.stage(lines), exclusions)
+    return fc.series_without_models(lines, modelled)
+
+
+def _published(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    holidays = tables.holiday_calendar(spark, data_dir)
+    config = feat.extended_config("2025-01-05")
+    weekly = _weekly_table(spark, data_dir, root, config, name="weekly_production")
+    fc.save_models(fc.train(weekly, "2017-01-02", "2024-12-30"), f"{root}/models_production")
+    models = fc.load_models(spark, f"{root}/models_production")
+    future = feat.future_regressors(weekly, holidays)
+    feat.write_future(future, f"{root}/future_regressors")
+    future = feat.read_future(spark, f"{root}/future_regressors")
+    published = fc.publish(fc.forecast_from_models(models, future))
+    fc.write_published(published, f"{root}/sales_forecast")
+    return spark.read.schema(fc.PUBLISHED_SCHEMA).parquet(f"{root}/sales_forecast")
+
+
+def publish_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _published(spark, data_dir, new_run_root(spark, "publish_sales_forecast"))
+
+
+def store_total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "store_total_forecast")
+    return fc.store_totals(_published(spark, data_dir, root))
+
+
+def published_forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "published_forecast_tracking")
+    published = _published(spark, data_dir, root)
+    actuals = _weekly_table(spark, data_dir, root, feat.extended_config("2025-03-09"),
+                            name="weekly_actuals")
+    return fc.tracking(published, actuals, "2025-01-06", "2025-03-03")

@@ -313,12 +313,20 @@ def read_weekly(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- future regressors
 
+def model_series(staged: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """The series that get a daily, weekly and model row: keys with a cleaned line."""
+    return clean_lines(staged, exclusions).select(*SERIES_KEYS).distinct()
+
+
 def future_regressors(weekly: DataFrame, holidays: DataFrame,
                       first_monday: DateLike = "2025-01-06",
                       last_monday: DateLike = "2025-03-31",
                       stores: Sequence[str] | None = None) -> DataFrame:
     """Future Monday weeks for every modelled series with holiday and payday flags.
 
+    ``weekly`` is any table holding the series keys (the weekly table, or
+    just its series).
+
     Every series gets the same flags, tested on the Monday itself.  The
     week list is bounded by its two dates and is attached to each series by
     generating the weeks per series, so no cross join is planned.
