@@ -140,3 +140,45 @@ def holiday_week_indicators(spark: SparkSession, holidays: DataFrame,
 
 def is_monday(col: Column) -> Column:
     return F.dayofweek(col) == 2
+
+
+DAILY_CALENDAR_SQL = """
+WITH spine AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM range(DATE '2017-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
+hol AS (
+  SELECT DISTINCT holiday_date FROM holiday_calendar
+  WHERE region = 'US'
+    AND holiday_name IN ('new_year_day', 'independence_day', 'thanksgiving', 'christmas_day'))
+SELECT date, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week,
+       CAST(CASE WHEN dayofweek(date) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       CAST(CASE WHEN dayofweek(date) = 0 THEN 1 ELSE 0 END AS INTEGER) AS is_sunday,
+       CAST(CASE WHEN day(date) IN (1, 15) THEN 1 ELSE 0 END AS INTEGER) AS is_payday,
+       CAST(CASE WHEN h.holiday_date IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS is_holiday,
+       CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year
+FROM spine LEFT JOIN hol h ON h.holiday_date = spine.date
+"""
+
+WEEKLY_CALENDAR_FLAGS_SQL = """
+WITH spine AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM range(DATE '2016-12-26', DATE '2025-04-07', INTERVAL 1 DAY) t(d)),
+hol AS (
+  SELECT DISTINCT holiday_date FROM holiday_calendar
+  WHERE region = 'US'
+    AND holiday_name IN ('new_year_day', 'independence_day', 'thanksgiving', 'christmas_day'))
+SELECT CAST(date_trunc('week', date) AS DATE) AS week_start,
+       CAST(max(CASE WHEN h.holiday_date IS NOT NULL THEN 1 ELSE 0 END) AS INTEGER) AS has_holiday,
+       CAST(max(CASE WHEN day(date) IN (1, 15) THEN 1 ELSE 0 END) AS INTEGER) AS has_payday
+FROM spine LEFT JOIN hol h ON h.holiday_date = spine.date
+GROUP BY 1
+"""
+
+HOLIDAY_WEEK_INDICATORS_SQL = """
+SELECT CAST(date_trunc('week', holiday_date) AS DATE) AS week_start, holiday_name,
+       CAST(CASE WHEN bool_or(NOT is_observed) THEN 0 ELSE 1 END AS INTEGER) AS is_observed_only
+FROM holiday_calendar
+WHERE region = 'US'
+  AND CAST(date_trunc('week', holiday_date) AS DATE) BETWEEN DATE '2016-12-26' AND DATE '2025-03-31'
+GROUP BY 1, 2
+"""

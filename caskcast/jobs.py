@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caskcast.functions import calendar as cal
+from caskcast.plans import analysis as an
 from caskcast.plans import features as feat
 from caskcast.plans import profiling as prof
 from caskcast.plans import quality as qual
@@ -311,3 +313,56 @@ def published_forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame
     actuals = _weekly_table(spark, data_dir, root, feat.extended_config("2025-03-09"),
                             name="weekly_actuals")
     return fc.tracking(published, actuals, "2025-01-06", "2025-03-03")
+
+
+# ---------------------------------------------------------------- calendars and diagnostics
+
+def daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cal.daily_calendar(spark, tables.holiday_calendar(spark, data_dir),
+                              "2017-01-01", "2024-12-31")
+
+
+def weekly_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cal.weekly_calendar_flags(spark, tables.holiday_calendar(spark, data_dir))
+
+
+def holiday_week_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cal.holiday_week_indicators(spark, tables.holiday_calendar(spark, data_dir))
+
+
+def _sparse(spark: SparkSession, data_dir: str):
+    lines, _, exclusions, _ = _inputs(spark, data_dir)
+    cleaned = feat.clean_lines(feat.stage(lines), exclusions)
+    return feat.daily_sums(cleaned), cleaned.select(*feat.SERIES_KEYS).distinct()
+
+
+def series_sparsity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "series_sparsity_report")
+    sums, series = _sparse(spark, data_dir)
+    return an.series_sparsity(sums, series, _weekly_table(spark, data_dir, root))
+
+
+def intermittency_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "intermittency_classes")
+    return an.intermittency(_weekly_table(spark, data_dir, root))
+
+
+def calendar_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    sums, series = _sparse(spark, data_dir)
+    calendar = cal.daily_calendar(spark, tables.holiday_calendar(spark, data_dir),
+                                  "2017-01-01", "2024-12-31")
+    return an.calendar_effects(sums, series, calendar)
+
+
+def order_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.order_weekdays(feat.stage(tables.invoice_lines(spark, data_dir)))
+
+
+def category_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    sums, series = _sparse(spark, data_dir)
+    return an.seasonal_index(sums, series)
+
+
+def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    sums, _ = _sparse(spark, data_dir)
+    return an.sales_quantiles(sums)

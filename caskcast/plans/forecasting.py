@@ -284,6 +284,16 @@ LEFT JOIN weekly w ON w.store_number = s.store_number AND w.category_name = s.ca
 """
 
 
+def _weekly_sql() -> str:
+    from caskcast.plans.features import BUILD_WEEKLY_MODEL_INPUT_SQL
+    return BUILD_WEEKLY_MODEL_INPUT_SQL
+
+
+RANDOM_WALK_FORECAST_SQL = RANDOM_WALK_FORECAST_SQL_TEMPLATE.format(
+    weekly=_weekly_sql(), z=repr(fitting.z_value(0.9)))
+SEASONAL_NAIVE_FORECAST_SQL = SEASONAL_NAIVE_FORECAST_SQL_TEMPLATE.format(weekly=_weekly_sql())
+
+
 def baseline_comparison(model_mape: DataFrame, weekly: DataFrame, rw: DataFrame,
                         sn: DataFrame, start: DateLike = HOLDOUT_START,
                         end: DateLike = dt.date(2024, 12, 23),
