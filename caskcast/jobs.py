@@ -11,6 +11,7 @@ written.  The function names are the job names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskcast.functions import calendar as cal
 from caskcast.plans import analysis as an
@@ -18,6 +19,8 @@ from caskcast.plans import features as feat
 from caskcast.plans import profiling as prof
 from caskcast.plans import quality as qual
 from caskcast.plans import forecasting as fc
+from caskcast.plans import incremental as inc
+from caskcast.plans import pipeline as pipe
 from caskcast.operators import fitting
 from caskcast.operators.relational import latest_versions
 from caskcast.session import new_run_root
@@ -366,3 +369,51 @@ def category_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     sums, _ = _sparse(spark, data_dir)
     return an.sales_quantiles(sums)
+
+
+# ---------------------------------------------------------------- restartable runs
+
+def run_forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, directory, exclusions, holidays = _inputs(spark, data_dir)
+    config = pipe.RunConfig(root=new_run_root(spark, "run_forecast_end_to_end"))
+    return pipe.run_end_to_end(spark, lines, directory, exclusions, holidays, config)
+
+
+def resume_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "resume_model_training")
+    weekly = _weekly_table(spark, data_dir, root)
+    return fc.public_models(pipe.train_in_groups(spark, weekly, root))
+
+
+def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "rolling_origin_backtest")
+    return pipe.rolling_origin(spark, _weekly_table(spark, data_dir, root), root)
+
+
+# ---------------------------------------------------------------- incremental maintenance
+
+def merge_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "merge_load_batches")
+    return inc.merge_batches(spark, tables.invoice_lines(spark, data_dir), root)
+
+
+def incremental_daily_refresh(spark: SparkSession, data_dir: str,
+                              cutoff=inc.DEFAULT_CUTOFF) -> DataFrame:
+    """Initial load of daily totals from lines loaded before ``cutoff``, then the update."""
+    root = new_run_root(spark, "incremental_daily_refresh")
+    lines = tables.invoice_lines(spark, data_dir)
+    path = f"{root}/daily_latest"
+    initial = lines.where(F.col("loaded_at") < F.lit(cutoff))
+    inc.write_daily_latest(qual.daily_latest(latest_versions(initial)), path, cutoff)
+    return inc.refresh_daily(spark, lines, path, f"{root}/staging")
+
+
+def restate_staged_partitions(spark: SparkSession, data_dir: str,
+                              cutoff=inc.DEFAULT_CUTOFF) -> DataFrame:
+    """Initial staging of lines loaded before ``cutoff``, then restating touched dates."""
+    root = new_run_root(spark, "restate_staged_partitions")
+    lines = tables.invoice_lines(spark, data_dir)
+    path = f"{root}/staged"
+    feat.write_staged(feat.stage(lines.where(F.col("loaded_at") < F.lit(cutoff))), path)
+    inc.restate_partitions(lines, path, cutoff)
+    return feat.read_staged(spark, path)
