@@ -24,6 +24,7 @@ from caskcast.plans import pipeline as pipe
 from caskcast.operators import fitting
 from caskcast.operators.relational import latest_versions
 from caskcast.session import new_run_root
+from caskcast.streaming import lines as streams
 from caskcast.sources import tables
 
 
@@ -417,3 +418,23 @@ def restate_staged_partitions(spark: SparkSession, data_dir: str,
     feat.write_staged(feat.stage(lines.where(F.col("loaded_at") < F.lit(cutoff))), path)
     inc.restate_partitions(lines, path, cutoff)
     return feat.read_staged(spark, path)
+
+
+# ---------------------------------------------------------------- streams
+
+# The line files of a data folder, as the stream source sees them.
+LINES_FILE = "invoice_lines*.parquet"
+
+def stream_ingest_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "stream_ingest_invoice_lines")
+    return streams.ingest_stream(spark, data_dir, root, glob=LINES_FILE)
+
+
+def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "stream_daily_sales")
+    return streams.daily_totals_stream(spark, data_dir, root, glob=LINES_FILE)
+
+
+def stream_weekly_sales_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "stream_weekly_sales_late_cutoff")
+    return streams.weekly_late_cutoff_stream(spark, data_dir, root, glob=LINES_FILE)
