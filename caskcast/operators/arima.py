@@ -283,7 +283,11 @@ def fit_series(y: np.ndarray, x: np.ndarray, names: list[str], horizon: int = 12
         fit.sigma2 = 0.0
         fit.forecast_se = [0.0] * horizon
         return fit
-    if n < min_points:
+    if order is not None:
+        needed = order[0] + order[1] + order[2] + x.shape[1] + (1 if order[1] == 0 else 0) + 2
+    else:
+        needed = min_points
+    if n < needed:
         return _mean_fallback(y, horizon, "fallback_short")
 
     # Choose d on regression residuals.
