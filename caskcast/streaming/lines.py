@@ -130,10 +130,11 @@ def apply_counted(batch: DataFrame, batch_id: int, root: str, period_col: str,
     incoming = latest_versions(_versions(batch, period)).withColumn("_bucket", _bucket())
     old = (_read_or_empty(spark, state_path, STATE_SCHEMA)
            .join(incoming.select("_bucket").distinct(), "_bucket", "left_semi"))
-    old_touched = old.join(incoming.select("invoice_line_id"), "invoice_line_id", "left_semi")
     new_state = latest_versions(old.unionByName(incoming))
+    # Lines of the touched buckets whose counted version moved forward
+    # (or appeared); the rest of the bucket compares equal and drops out.
     changed = (new_state.alias("n")
-               .join(old_touched.alias("o"), "invoice_line_id", "left")
+               .join(old.alias("o"), "invoice_line_id", "left")
                .where(F.col("o.loaded_at").isNull() | (F.col("n.loaded_at") > F.col("o.loaded_at"))))
 
     def contribution(side: str, sign: int) -> DataFrame:
