@@ -95,35 +95,40 @@ def kpss(u: np.ndarray) -> float:
     return float(s @ s / (n * n * lrv))
 
 
-def is_stationary(ar: np.ndarray) -> bool:
-    if len(ar) == 0 or not np.any(ar):
+def _roots_outside(poly_tail: np.ndarray, sign: float) -> bool:
+    """Whether 1 + sign * (c1 z + ... + ck z^k) has every root outside the unit circle."""
+    k = len(poly_tail)
+    if k == 0 or not np.any(poly_tail):
         return True
-    roots = np.roots(np.r_[-ar[::-1], 1.0])
+    if k == 1:
+        return abs(poly_tail[0]) < 1.0 / ROOT_MARGIN
+    roots = np.roots(np.r_[sign * poly_tail[::-1], 1.0])
     return bool(np.all(np.abs(roots) > ROOT_MARGIN))
 
 
+def is_stationary(ar: np.ndarray) -> bool:
+    return _roots_outside(np.asarray(ar, float), -1.0)
+
+
 def is_invertible(ma: np.ndarray) -> bool:
-    if len(ma) == 0 or not np.any(ma):
-        return True
-    roots = np.roots(np.r_[ma[::-1], 1.0])
-    return bool(np.all(np.abs(roots) > ROOT_MARGIN))
+    return _roots_outside(np.asarray(ma, float), 1.0)
 
 
-def inverse_ma_weights(ma: np.ndarray, n: int, tol: float = 1e-13) -> np.ndarray:
-    """Coefficients of 1 / theta(B), truncated once they become negligible."""
-    pi = np.zeros(n)
-    pi[0] = 1.0
-    q = len(ma)
-    small = 0
-    for k in range(1, n):
-        acc = 0.0
-        for j in range(1, min(k, q) + 1):
-            acc -= ma[j - 1] * pi[k - j]
-        pi[k] = acc
-        small = small + 1 if abs(acc) < tol else 0
-        if small > q:
-            return pi[:k + 1]
-    return pi
+def ma_filter(v: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Solve e[t] = v[t] - sum_j ma[j] e[t - j] with pre-sample e = 0.
+
+    A short recursion over plain floats: q is at most a handful and series
+    are a few hundred points, so this beats any array formulation.
+    """
+    th = [float(m) for m in ma]
+    q = len(th)
+    vals = v.tolist()
+    e = [0.0] * len(vals)
+    for t, acc in enumerate(vals):
+        for j in range(1, min(t, q) + 1):
+            acc -= th[j - 1] * e[t - j]
+        e[t] = acc
+    return np.asarray(e)
 
 
 def innovations(u: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
@@ -134,8 +139,7 @@ def innovations(u: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
         v -= ar[i - 1] * u[p - i:len(u) - i]
     if len(ma) == 0 or not np.any(ma):
         return v
-    pi = inverse_ma_weights(ma, len(v))
-    return np.convolve(v, pi)[:len(v)]
+    return ma_filter(v, ma)
 
 
 def aicc(sse: float, n: int, k: int) -> float:
@@ -160,27 +164,35 @@ def hannan_rissanen(u: np.ndarray, z: np.ndarray, w: np.ndarray, orders: list[tu
     t0 = m + max_order
     target = u[t0:]
     ne = len(target)
+    # One Gram matrix of every lag column serves all candidates.
+    cols = [u[t0 - i:n - i] for i in range(1, max_order + 1)]
+    cols += [ehat[t0 - j:n - j] for j in range(1, max_order + 1)]
+    lags = np.column_stack(cols)
+    gram = lags.T @ lags
+    cross = lags.T @ target
+    tt = float(target @ target)
     out = []
     for p, q in orders:
-        cols = [u[t0 - i:n - i] for i in range(1, p + 1)]
-        cols += [ehat[t0 - j:n - j] for j in range(1, q + 1)]
-        if cols:
-            a = np.column_stack(cols)
-            c = lstsq(a, target)
-            resid = target - a @ c
+        idx = list(range(p)) + [max_order + j for j in range(q)]
+        if idx:
+            g, c = gram[np.ix_(idx, idx)], cross[idx]
+            try:
+                coef = np.linalg.solve(g, c)
+            except np.linalg.LinAlgError:
+                coef = np.linalg.lstsq(g, c, rcond=None)[0]
+            sse = tt - 2 * float(coef @ c) + float(coef @ g @ coef)
         else:
-            c = np.zeros(0)
-            resid = target
-        ar, ma = c[:p], c[p:]
+            coef, sse = np.zeros(0), tt
+        ar, ma = coef[:p], coef[p:]
         if not (is_stationary(ar) and is_invertible(ma)):
             continue
         k = p + q + z.shape[1] + 1
-        out.append((aicc(float(resid @ resid), ne, k), p, q, ar, ma))
+        out.append((aicc(max(sse, 0.0), ne, k), p, q, ar, ma))
     return out
 
 
 def css_refine(w: np.ndarray, z: np.ndarray, beta: np.ndarray, ar: np.ndarray, ma: np.ndarray,
-               iters: int = 60):
+               iters: int = 40, rtol: float = 1e-8):
     """Levenberg-Marquardt on the conditional sum of squares of (beta, ar, ma)."""
     nb, p, q = len(beta), len(ar), len(ma)
 
@@ -218,7 +230,7 @@ def css_refine(w: np.ndarray, z: np.ndarray, beta: np.ndarray, ar: np.ndarray, m
                     improved = True
                     break
             lam *= 10
-        if not improved or rel < 1e-10:
+        if not improved or rel < rtol:
             break
     return theta[:nb], theta[nb:nb + p], theta[nb + p:], r, sse
 

@@ -21,19 +21,25 @@ PARAMS_FOLDER = "_caskcast_params"
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   cluster_by: list[str] | None = None,
-                  partitions: int | None = None) -> None:
+                  partitions: int | None = None, balanced: bool = False) -> None:
     """Create or wholly replace a Parquet table.
 
     With ``partition_by`` the rows are range-partitioned on the partition
     columns followed by ``cluster_by`` before writing.  A large date therefore
     spreads over several tasks instead of landing in one, and every file
     holds rows sorted by the cluster keys, so row-group statistics let
-    readers skip data on those keys.
+    readers skip data on those keys.  ``balanced`` says every partition
+    value holds about the same number of rows (a dense grid has one row per
+    series and date); the rows are then hash-partitioned on the partition
+    columns, which needs no sampling pass over the input.
     """
     writer_df = df
     if partition_by:
         order = list(partition_by) + list(cluster_by or [])
-        if partitions:
+        if balanced:
+            writer_df = (writer_df.repartition(partitions, *partition_by) if partitions
+                         else writer_df.repartition(*partition_by))
+        elif partitions:
             writer_df = writer_df.repartitionByRange(partitions, *order)
         else:
             writer_df = writer_df.repartitionByRange(*order)
