@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caskcast.operators import arima
+from caskcast.session import ship_package
 
 MODEL_FIELDS = [
     T.StructField("p", T.IntegerType()),
@@ -99,6 +100,7 @@ def fit_models(panel: DataFrame, keys: Sequence[str], time: str, value: str,
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _fit_group(keys, time, value, regs, horizon, order, holiday_region, pdf)
 
+    ship_package(panel.sparkSession)
     return data.select(*cols).repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
 
 
@@ -199,6 +201,7 @@ def fit_ar1_models(panel: DataFrame, keys: Sequence[str], time: str, value: str,
     def run(pdf):
         return _ar1_group(keys, time, value, regs, pdf)
 
+    ship_package(panel.sparkSession)
     return data.repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
 
 

@@ -76,3 +76,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A folder, unique to this call, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: dict[str, str] = {}
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``caskcast`` importable by the Python workers of this application.
+
+    Grouped-map functions are pickled by reference to their module, so the
+    workers must be able to import the package.  The package is zipped once
+    on the driver and added with ``addPyFile``, which Spark distributes to
+    every executor, so no installation on the cluster is needed.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="caskcast-pyfiles-"), "caskcast.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED[app] = target
