@@ -168,24 +168,24 @@ def build_daily(staged: DataFrame, directory: DataFrame, exclusions: DataFrame,
     series is its store's directory name (null when absent).  Each series
     gets every date of the spine, even before its first sale.  Days are
     summed before the grid is built, so the only wide join is one sparse
-    table against the grid, and the calendar (bounded by the spine) is
-    broadcast.
+    table against the grid; store names join the series list, not the grid,
+    and the calendar (bounded by the spine) is broadcast.
     """
     spark = staged.sparkSession
     start, end = config.spine
     sums = daily_sums(clean_lines(staged, exclusions))
-    series = sums.select(*SERIES_KEYS).distinct()
+    # Names are joined to the series list, one row per series, before the
+    # grid multiplies it by the number of days.
+    names = directory.select("store_number", "store_name").dropDuplicates(["store_number"])
+    series = sums.select(*SERIES_KEYS).distinct().join(names, "store_number", "left")
     dense = densify(
         sums, series, SERIES_KEYS, "date",
         {"daily_sales": F.coalesce(F.col("_sales"), F.lit(0)).cast(MONEY),
          "daily_bottles": F.coalesce(F.col("_bottles"), F.lit(0)).cast("bigint"),
          "daily_liters": F.coalesce(F.col("_liters"), F.lit(0)).cast(MONEY)},
-        start, end)
-    names = directory.select("store_number", "store_name").dropDuplicates(["store_number"])
+        start, end, carry=["store_name"])
     cal = daily_calendar(spark, holidays, start, end, region=config.holiday_region)
-    return (dense.join(names, "store_number", "left")
-            .join(F.broadcast(cal), "date")
-            .select(*DAILY_COLUMNS))
+    return dense.join(F.broadcast(cal), "date").select(*DAILY_COLUMNS)
 
 
 BUILD_DAILY_MODEL_INPUT_SQL = """
