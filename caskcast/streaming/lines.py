@@ -35,6 +35,9 @@ from caskcast.operators.relational import latest_versions
 from caskcast.plans import quality as qual
 from caskcast.sources.schemas import INVOICE_LINES, MONEY
 
+# Hash buckets of the per-line state.  A micro-batch rewrites the buckets
+# its ids fall in, so at scale this should grow with the number of line ids
+# (each bucket a few hundred megabytes).
 BUCKETS = 64
 KEYS = ["store_number", "category_name"]
 
@@ -69,8 +72,8 @@ def _overwrite_partitions(df: DataFrame, path: str, staging: str, partition: str
      .partitionBy(partition).parquet(path))
 
 
-def _bucket(col: str = "invoice_line_id") -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _bucket(col: str = "invoice_line_id", buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def upsert_lines(batch: DataFrame, path: str, staging: str) -> None:
