@@ -217,6 +217,34 @@ def daily_totals_stream(spark: SparkSession, source: str, root: str, glob: str |
                     "lines")
 
 
+def finalise_weeks(batch: DataFrame, root: str, max_lag_days: int) -> None:
+    """Copy weeks that can no longer change into the final weekly table.
+
+    A week is final once the feed has reached a load date more than
+    ``max_lag_days`` after its Sunday: any later line for it would be late.
+    The feed's load date so far is the greatest UTC load date seen, kept
+    in a small record per micro-batch; each final week is written once, as
+    its own partition, so a replay rewrites the same rows.
+    """
+    spark = batch.sparkSession
+    seen_path = f"{root}/load_dates"
+    batch.select(F.max(utc_date("loaded_at")).alias("load_date")).write.mode("append").parquet(
+        seen_path)
+    reached = spark.read.schema("load_date date").parquet(seen_path).agg(F.max("load_date"))
+    bound = reached.collect()[0][0]
+    if bound is None:
+        return
+    final_path = f"{root}/final_weeks"
+    done = _read_or_empty(spark, final_path, totals_schema("week_start")).select("week_start")
+    ready = (read_totals(spark, root, "week_start")
+             .where(F.date_add("week_start", 6 + max_lag_days) < F.lit(bound))
+             .join(done.distinct(), "week_start", "left_anti"))
+    if ready.limit(1).count():
+        cols = [c for c in ready.columns if c != "week_start"] + ["week_start"]
+        (ready.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("week_start").parquet(final_path))
+
+
 def weekly_late_cutoff_stream(spark: SparkSession, source: str, root: str,
                               glob: str | None = None, max_lag_days: int = 28,
                               files_per_batch: int = 1) -> DataFrame:
@@ -235,6 +263,7 @@ def weekly_late_cutoff_stream(spark: SparkSession, source: str, root: str,
          .write.mode("overwrite").parquet(f"{root}/late_lines/batch_{batch_id:09d}"))
         apply_counted(valid.where(~F.col("_late")).drop("_late"), batch_id, root, "week_start",
                       lambda: week_start("date"))
+        finalise_weeks(batch, root, max_lag_days)
         valid.unpersist()
     run_stream(line_stream(spark, source, glob, files_per_batch), handle, f"{root}/checkpoint")
     t = read_totals(spark, root, "week_start")

@@ -111,3 +111,16 @@ def test_bad_parameters_fail_before_any_write(spark, small_dir):
         pipe.run_end_to_end(spark, lines, directory, exclusions, holidays,
                             pipe.RunConfig(root=root, cutoff=fc.TRAIN_END.replace(day=29)))
     assert not os.path.exists(root)
+
+
+def test_final_weeks_equal_their_totals_and_are_past_the_bound(spark, odd_dir):
+    root = fresh("weeks")
+    got = streams.weekly_late_cutoff_stream(spark, odd_dir, root, glob="invoice_lines*.parquet")
+    final = spark.read.parquet(f"{root}/final_weeks")
+    assert final.count() > 0
+    current = {(r.store_number, r.category_name, r.week_start): (r.weekly_sales, r.counted_lines)
+               for r in got.collect()}
+    bound = tables.invoice_lines(spark, odd_dir).agg(F.max(F.to_date("loaded_at"))).collect()[0][0]
+    for r in final.where("lines > 0").collect():
+        assert current[(r.store_number, r.category_name, r.week_start)] == (r.sales, r.lines)
+        assert (bound - r.week_start).days > 6 + 28
