@@ -34,16 +34,61 @@ def window(weekly: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     return weekly.where(F.col("week_start").between(date_lit(start), date_lit(end)))
 
 
+# ---------------------------------------------------------------- holiday effects
+
+def holiday_names(holidays: DataFrame, region: str = "US") -> list[str]:
+    """Names of a region's holidays (the calendar is a small, fixed-size table)."""
+    rows = (holidays.where(F.col("region") == region).select("holiday_name").distinct()
+            .orderBy("holiday_name").collect())
+    return [r["holiday_name"] for r in rows]
+
+
+def holiday_columns(names: Sequence[str]) -> list[str]:
+    return [f"hol_{n}" for n in names]
+
+
+def with_holiday_indicators(df: DataFrame, holidays: DataFrame, region: str,
+                            names: Sequence[str]) -> DataFrame:
+    """Add one 0/1 column per named holiday: 1 when the Monday week holds its date.
+
+    Actual and observed dates both count.  The indicator table has one row
+    per holiday week of the calendar, so it is broadcast; the pivot is given
+    its values, so no extra pass discovers them.
+    """
+    from caskcast.functions.dates import week_start
+    weeks = (holidays.where(F.col("region") == region)
+             .select(week_start("holiday_date").alias("week_start"), "holiday_name").distinct())
+    wide = (weeks.groupBy("week_start").pivot("holiday_name", list(names))
+            .agg(F.lit(1)))
+    cols = holiday_columns(names)
+    wide = wide.select("week_start", *[F.col(f"`{n}`").alias(c) for n, c in zip(names, cols)])
+    out = df.join(F.broadcast(wide), "week_start", "left")
+    return out.fillna(0, subset=cols).select(
+        *df.columns, *[F.col(c).cast("int").alias(c) for c in cols])
+
+
 # ---------------------------------------------------------------- models
 
 def train(weekly: DataFrame, start: DateLike = TRAIN_START, end: DateLike = TRAIN_END,
           keys: Sequence[str] = SERIES_KEYS, regressors: Sequence[str] = REGRESSORS,
           horizon: int = HORIZON, order: tuple[int, int, int] | None = None,
-          holiday_region: str = "US", partitions: int | None = None) -> DataFrame:
-    """Fit one automatically ordered ARIMA model with regressors per series."""
-    return fitting.fit_models(window(weekly, start, end), keys, "week_start", "weekly_sales",
-                              regressors, horizon=horizon, order=order,
-                              holiday_region=holiday_region, partitions=partitions)
+          holiday_region: str = "US", partitions: int | None = None,
+          holidays: DataFrame | None = None) -> DataFrame:
+    """Fit one automatically ordered ARIMA model with regressors per series.
+
+    With a ``holidays`` calendar, one indicator per named holiday of
+    ``holiday_region`` joins the regressors (columns ``hol_<name>``);
+    indicators that duplicate ``has_holiday`` or never occur are dropped
+    per series by the rank check of the fit.
+    """
+    panel = window(weekly, start, end)
+    regs = list(regressors)
+    if holidays is not None:
+        names = holiday_names(holidays, holiday_region)
+        panel = with_holiday_indicators(panel, holidays, holiday_region, names)
+        regs += holiday_columns(names)
+    return fitting.fit_models(panel, keys, "week_start", "weekly_sales", regs, horizon=horizon,
+                              order=order, holiday_region=holiday_region, partitions=partitions)
 
 
 def public_models(models: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -61,8 +106,16 @@ def load_models(spark: SparkSession, path: str, keys: Sequence[str] = SERIES_KEY
 
 def forecast_from_models(models: DataFrame, regressor_rows: DataFrame, horizon: int = HORIZON,
                          confidence: float = 0.9, keys: Sequence[str] = SERIES_KEYS,
-                         regressors: Sequence[str] = REGRESSORS) -> DataFrame:
-    return fitting.forecast(models, regressor_rows, keys, regressors, horizon, confidence)
+                         regressors: Sequence[str] = REGRESSORS,
+                         holidays: DataFrame | None = None,
+                         holiday_region: str = "US") -> DataFrame:
+    """Forecast from saved models; pass the same ``holidays`` used for training."""
+    regs = list(regressors)
+    if holidays is not None:
+        names = holiday_names(holidays, holiday_region)
+        regressor_rows = with_holiday_indicators(regressor_rows, holidays, holiday_region, names)
+        regs += holiday_columns(names)
+    return fitting.forecast(models, regressor_rows, keys, regs, horizon, confidence)
 
 
 # ---------------------------------------------------------------- scoring

@@ -193,3 +193,37 @@ def test_reversed_ranges_are_rejected(spark):
     from caskcast.functions.dates import date_spine
     with pytest.raises(ValueError):
         date_spine(spark, "2024-01-02", "2024-01-01")
+
+
+def test_holiday_indicators_capture_a_thanksgiving_lift(spark):
+    import numpy as np
+    rng = np.random.default_rng(8)
+    holidays = spark.createDataFrame(
+        [(D(y, 11, d), "US", "thanksgiving", False)
+         for y, d in ((2017, 23), (2018, 22), (2019, 28), (2020, 26), (2021, 25), (2022, 24),
+                      (2023, 23), (2024, 28))]
+        + [(D(y, 12, 25), "US", "christmas_day", False) for y in range(2017, 2025)],
+        schemas.HOLIDAY_CALENDAR)
+    thanks = {D(y, 11, d) - dt.timedelta(days=D(y, 11, d).weekday())
+              for y, d in ((2017, 23), (2018, 22), (2019, 28), (2020, 26), (2021, 25),
+                           (2022, 24), (2023, 23), (2024, 28))}
+    rows = []
+    for i in range(405):
+        w = D(2017, 1, 2) + dt.timedelta(days=7 * i)
+        lift = 80 if w in thanks else 0
+        y = 200 + 20 * np.sin(2 * np.pi * i / 52.18) + lift + rng.normal(0, 3)
+        rows.append((w, "S", "C", Decimal(f"{y:.2f}"), 0, 0, 7))
+    weekly = spark.createDataFrame(rows, "week_start date, store_number string, category_name string, "
+                                         "weekly_sales decimal(18,2), has_holiday int, has_payday int, "
+                                         "days_in_week int")
+    model = fc.train(weekly, holidays=holidays).collect()[0]
+    coef = dict(zip(model.terms, model.beta))
+    assert coef["hol_thanksgiving"] == pytest.approx(80, abs=10)
+    future = spark.createDataFrame([(D(2024, 9, 30) + dt.timedelta(days=7 * h), "S", "C", 0, 0)
+                                    for h in range(1, 13)],
+                                   "week_start date, store_number string, category_name string, "
+                                   "has_holiday int, has_payday int")
+    models = fc.train(weekly, holidays=holidays)
+    out = {r.forecast_timestamp.date(): r.forecast_value
+           for r in fc.forecast_from_models(models, future, holidays=holidays).collect()}
+    assert out[D(2024, 11, 25)] - out[D(2024, 11, 18)] > 40
