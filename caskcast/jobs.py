@@ -380,6 +380,12 @@ def run_forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipe.run_end_to_end(spark, lines, directory, exclusions, holidays, config)
 
 
+def refresh_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, directory, exclusions, holidays = _inputs(spark, data_dir)
+    root = new_run_root(spark, "refresh_feature_tables")
+    return pipe.refresh_features(spark, lines, directory, exclusions, holidays, root)
+
+
 def resume_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_root(spark, "resume_model_training")
     weekly = _weekly_table(spark, data_dir, root)

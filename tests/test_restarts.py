@@ -124,3 +124,20 @@ def test_final_weeks_equal_their_totals_and_are_past_the_bound(spark, odd_dir):
     for r in final.where("lines > 0").collect():
         assert current[(r.store_number, r.category_name, r.week_start)] == (r.sales, r.lines)
         assert (bound - r.week_start).days > 6 + 28
+
+
+def test_feature_refresh_rebuilds_all_tables_and_reports(spark, small_dir):
+    from caskcast.plans import features as feat
+    lines, directory, exclusions, holidays = jobs._inputs(spark, small_dir)
+    root = fresh("refresh")
+    status = pipe.refresh_features(spark, lines, directory, exclusions, holidays, root).collect()
+    assert len(status) == 1
+    assert status[0].status.startswith("build_model_input completed at ")
+    weekly = rows(feat.read_weekly(spark, f"{root}/weekly"))
+    daily = feat.read_daily(spark, f"{root}/daily")
+    assert daily.count() == daily.select("store_number", "category_name").distinct().count() * 2922
+    assert "is_holiday" in daily.columns
+    pipe.refresh_features(spark, lines, directory, exclusions, holidays, root)
+    assert rows(feat.read_weekly(spark, f"{root}/weekly")) == weekly
+    direct = feat.weekly_direct(feat.stage(lines), exclusions, holidays)
+    assert rows(direct) == weekly
