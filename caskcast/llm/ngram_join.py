@@ -9,12 +9,13 @@ threshold.  The join finds every link between different sets:
 3. Each text's n-grams are ordered by rising frequency.  Two texts that link
    share one of their first few (the prefix), so texts meet on prefix n-grams
    only.  N-grams of one text alone are left out, and most texts with them.
-4. Pairs must pass the length filter, the positional filter and a suffix filter,
-   which compares how both sets spread over parts of the hash range.  What is
-   left is verified once on the whole sets.
+4. Pairs must pass the length filter, the positional filter and a suffix filter:
+   both sets are split into the same parts, and each part that is odd in one set
+   and even in the other shows at least one n-gram that they do not share.  What
+   is left is verified once on the whole sets.
 
 A large group of alike texts would meet in all pairs.  So at first each text is
-compared with one hub of its n-gram only, and the links found form groups.
+compared with a few hubs of its n-gram only, and the links found form groups.
 Then those pairs are compared whose two texts are still in different groups:
 all of them, so no link between groups is lost, while links inside a group, which
 change nothing, are not looked for.
@@ -37,7 +38,8 @@ from caskcast.llm.shared_arrays import map_array, write_array
 from caskcast.llm.text_arrays import column_bytes, hash_runs, hash_words, mix, row_blocks, text_function
 from caskcast.session import new_run_root, ship_package
 
-_PARTS = 8
+_PART_BITS = 9
+_HUBS = 8
 _KEPT = 3_000_000
 _PER_SHARD = 4_000_000
 
@@ -143,12 +145,18 @@ class _Frequencies:
         return out
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """One bit for each part of a set: whether it has an odd number of n-grams."""
+    parts = np.bincount((grams >> np.uint64(64 - _PART_BITS)).astype(np.int64), minlength=1 << _PART_BITS)
+    return np.packbits(parts & 1).view(np.int64)
+
+
 def prefixes(text: Column, n: int, threshold: int, folder: str, bits: int) -> Column:
     """What a text is joined by, or null if no other text can link with it.
 
     ``prefix`` holds its first n-grams by rising frequency that other texts hold
-    too, ``places`` their places in that order, ``spread`` the sizes of the set's
-    parts, and ``grams`` the whole set.
+    too, ``places`` their places in that order, ``parities`` whether each part of the
+    set is odd, and ``grams`` the whole set.
     """
     def start() -> Callable[[pa.Array], pa.Array]:
         frequencies = _Frequencies(folder, bits)
@@ -167,16 +175,16 @@ def prefixes(text: Column, n: int, threshold: int, folder: str, bits: int) -> Co
                     order = np.lexsort((own, counts[a:b]))[:length]
                     places = np.flatnonzero(counts[a:b][order] > 1)
                     rows.append({"prefix": own[order[places]].view(np.int64), "places": places.astype(np.int32),
-                                 "spread": np.bincount((own >> np.uint64(61)).astype(np.int64), minlength=_PARTS).astype(np.int32),
+                                 "parities": _parities(own),
                                  "grams": own.view(np.int64)})
             return pa.array(rows, _PREFIX_TYPE)
 
         return each
 
-    return text_function(start, "prefix array<long>, places array<int>, spread array<int>, grams array<long>")(text)
+    return text_function(start, "prefix array<long>, places array<int>, parities array<long>, grams array<long>")(text)
 
 
-_PREFIX_TYPE = pa.struct({"prefix": pa.list_(pa.int64()), "places": pa.list_(pa.int32()), "spread": pa.list_(pa.int32()),
+_PREFIX_TYPE = pa.struct({"prefix": pa.list_(pa.int64()), "places": pa.list_(pa.int32()), "parities": pa.list_(pa.int64()),
                           "grams": pa.list_(pa.int64())})
 
 
@@ -198,7 +206,7 @@ def components(links: DataFrame, save: Callable[[DataFrame], DataFrame]) -> Data
 def _filters(threshold: int) -> Column:
     """Whether a pair that meets on an n-gram can reach the threshold."""
     need = F.ceil(F.lit(threshold) * (F.col("l.size") + F.col("r.size")) / (100 + threshold))
-    apart = F.aggregate(F.zip_with("l.spread", "r.spread", lambda a, b: F.abs(a - b)), F.lit(0), lambda a, b: a + b)
+    apart = sum((F.bit_count(F.col("l.parities")[i].bitwiseXOR(F.col("r.parities")[i])) for i in range((1 << _PART_BITS) // 64)), F.lit(0))
     return ((F.least("l.size", "r.size") * 100 >= F.greatest("l.size", "r.size") * threshold)
             & (F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place")) >= need)
             & (apart <= F.col("l.size") + F.col("r.size") - 2 * need))
@@ -226,19 +234,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
                 .select("id", "p.*"))
     first = signed.where("size > 0").groupBy("size", "a", "b").agg(F.min("id").alias("first"))
     members = held.join(first.select(F.col("first").alias("id"), "size"), "id")
-    postings = save(members.select("id", "size", "spread", F.explode(F.arrays_zip("prefix", "places")).alias("x"))
-                    .select("id", "size", "spread", F.col("x.prefix").alias("gram"), F.col("x.places").alias("place")))
+    postings = save(members.select("id", "size", "parities", F.explode(F.arrays_zip("prefix", "places")).alias("x"))
+                    .select("id", "size", "parities", F.col("x.prefix").alias("gram"), F.col("x.places").alias("place")))
     grams = held.select("id", "grams")
 
     def verified(pairs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("lg", "rg"))
-        return (pairs.distinct().join(grams.toDF("left", "lg"), "left").join(grams.toDF("right", "rg"), "right")
+        return (pairs.join(grams.toDF("left", "lg"), "left").join(grams.toDF("right", "rg"), "right")
                 .where(common * 100 >= (F.size("lg") + F.size("rg") - common) * threshold).select("left", "right"))
 
-    order = F.struct(F.xxhash64("id"), F.struct("id", "size", "spread", "place"))
-    hubs = postings.groupBy("gram").agg(F.min(order)["col2"].alias("hub"), F.count("*").alias("n")).where("n > 1").select("gram", "hub.*")
-    links = save(verified(postings.alias("l").join(hubs.alias("r"), "gram").where((F.col("l.id") != F.col("r.id")) & _filters(threshold))
-                          .select(F.col("l.id").alias("left"), F.col("r.id").alias("right"))))
+    def pairs(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+        return (left.alias("l").join(right.alias("r"), "gram").where(condition & _filters(threshold))
+                .select(F.least("l.id", "r.id").alias("left"), F.greatest("l.id", "r.id").alias("right")).distinct())
+
+    order = F.struct(F.xxhash64("id"), F.struct("id", "size", "parities", "place"))
+    hubs = (postings.groupBy("gram", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(_HUBS)).alias("part"))
+            .agg(F.min(order)["col2"].alias("hub")).select("gram", "hub.*"))
+    compared = save(pairs(postings, hubs, F.col("l.id") != F.col("r.id")))
+    links = save(verified(compared))
     groups = components(links, save)
 
     # Texts in the largest group of an n-gram meet only those outside it.
@@ -246,9 +259,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     largest = (placed.groupBy("gram", "root").agg(F.count("*").alias("n")).groupBy("gram")
                .agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("groups")).where("groups > 1").drop("groups"))
     mixed = placed.join(largest, "gram")
-    rest = verified(mixed.where("root <> main").alias("l").join(mixed.alias("r"), "gram")
-                    .where((F.col("l.root") != F.col("r.root")) & ((F.col("r.root") == F.col("r.main")) | (F.col("l.id") < F.col("r.id"))) & _filters(threshold))
-                    .select(F.least("l.id", "r.id").alias("left"), F.greatest("l.id", "r.id").alias("right")))
+    apart = (F.col("l.root") != F.col("r.root")) & ((F.col("r.root") == F.col("r.main")) | (F.col("l.id") < F.col("r.id")))
+    rest = verified(pairs(mixed.where("root <> main"), mixed, apart).join(compared, ["left", "right"], "left_anti"))
     groups = components(save(links.union(rest)), save)
 
     named = first.join(groups.toDF("first", "root"), "first", "left").select("size", "a", "b", F.coalesce("root", "first").alias("root"))
