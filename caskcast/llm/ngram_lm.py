@@ -112,13 +112,15 @@ def _merge_pairs(table: pa.Table, folder: str, bits: int) -> pa.Table:
     keys = _pair_keys(before, own)
     order = np.argsort(keys)
     shard = table["shard"][0].as_py()
-    write_array(folder, f"pairs-{shard}", keys[order])
-    write_array(folder, f"counts-{shard}", counts[order].astype(np.uint32))
+    once, more = order[counts[order] == 1], order[counts[order] > 1]
+    write_array(folder, f"once-{shard}", keys[once])
+    write_array(folder, f"pairs-{shard}", keys[more])
+    write_array(folder, f"counts-{shard}", counts[more].astype(np.uint32))
     words, place = np.unique(np.concatenate([before, own]), return_inverse=True)
     first, second = place[:len(before)], place[len(before):]
 
     def total(at: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(at, values, minlength=len(words)).astype(np.int64)
+        return np.bincount(at, values, minlength=len(words)).astype(np.uint32)
 
     values = np.column_stack([total(first, counts), total(first[counts == 1]), total(first[counts == 2]), total(first[counts > 2]), total(second)])
     targets = (words >> np.uint64(64 - bits)).astype(np.int64)
@@ -131,7 +133,7 @@ def _merge_pairs(table: pa.Table, folder: str, bits: int) -> pa.Table:
 
 def _merge_words(table: pa.Table, folder: str) -> pa.Table:
     words = _joined(table, "words", np.uint64)
-    values = _joined(table, "values", np.int64).reshape(-1, len(_WORD_FIELDS))
+    values = _joined(table, "values", np.uint32).astype(np.int64).reshape(-1, len(_WORD_FIELDS))
     order = np.argsort(words, kind="stable")
     starts = _runs(words[order])
     words, values = words[order][starts], np.add.reduceat(values[order], starts)
@@ -187,20 +189,21 @@ class _Arrays:
         self.model = model
         shards = range(1 << model.bits)
         self.pairs = [self._open(("pairs", np.uint64), ("counts", np.uint32), s) for s in shards]
+        self.once = [(map_array(model.folder, f"once-{s}", np.uint64), None) for s in shards]
         self.words = [self._open(("words", np.uint64), ("values", np.int64), s) for s in shards]
 
     def _open(self, keys: tuple[str, type], values: tuple[str, type], shard: int) -> tuple[np.ndarray, np.ndarray]:
         return tuple(map_array(self.model.folder, f"{name}-{shard}", kind) for name, kind in (keys, values))
 
     def _find(self, tables: list, shards: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
-        """The values of sorted keys, shard by shard; 0 for unknown ones."""
+        """The values of sorted keys, shard by shard; 1 where a table has none, 0 for unknown keys."""
         out = np.zeros((len(keys), width), np.int64)
         bounds = np.searchsorted(shards, np.arange(len(tables) + 1))
         for (known, values), a, b in zip(tables, bounds[:-1], bounds[1:], strict=True):
             if b > a and len(known):
                 at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
                 hit = known[at] == keys[a:b]
-                out[a:b][hit] = values.reshape(-1, width)[at[hit]]
+                out[a:b][hit] = 1 if values is None else values.reshape(-1, width)[at[hit]]
         return out
 
     def word_values(self, words: np.ndarray) -> np.ndarray:
@@ -211,7 +214,7 @@ class _Arrays:
         shards, keys = _shards(before, own, self.model.bits), _pair_keys(before, own)
         order = np.lexsort((keys, shards))
         out = np.empty(len(keys), np.int64)
-        out[order] = self._find(self.pairs, shards[order], keys[order], 1)[:, 0]
+        out[order] = sum(self._find(tables, shards[order], keys[order], 1)[:, 0] for tables in (self.pairs, self.once))
         return out
 
     def log_probabilities(self, before: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
