@@ -32,7 +32,7 @@ from caskcast.llm.text_arrays import text_function, text_pieces
 UNKNOWN = "und"
 LONGEST = 5
 _WORD = regex.compile(r"\p{L}+")
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 100_000
 
 
 def word_grams(word: str, n: int) -> list[str]:
@@ -121,7 +121,7 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
     grams: dict[str, int] = {}
     tables = [np.zeros((0, len(languages)), np.float32)]
     for counts in by_gram.values():
-        items, table = _log_rates(counts, languages, 3)
+        items, table = _log_rates(counts, languages, 5)
         grams.update({g: len(grams) + i for g, i in items.items()})
         tables.append(table)
     return LanguageModel(languages, known_words, word_scores, grams, np.concatenate(tables))

@@ -1,14 +1,14 @@
 """Toxicity by a factorization machine over hashed terms.
 
 A text's terms are its words and the first four and five letters of each, so
-that unseen endings of a known insult still count.  Terms are hashed; one pass
-over all labelled texts counts the texts of either class that hold each hash,
-and the hashes that tell the classes apart best enter the machine.  It learns a
+that unseen endings of a known insult still count.  Terms are hashed; the texts of
+either class that hold each hash are counted, and the hashes that tell the classes
+apart best enter the machine.  It learns a
 weight for each and a short vector whose products weigh pairs, such as an
 insult beside the mention of a group.
 
-The machine itself is fitted on a bounded sample of labelled texts
-(``rows_per_class``); its input is only the few chosen terms that a text holds.
+Counts and machine come from a bounded sample of labelled texts
+(``rows_per_class``).
 
 Defined cases: a null, empty or wordless text holds no term and gets the score
 of the constant alone.  Rows whose label is null do not train.  Without any row
@@ -33,7 +33,7 @@ from caskcast.session import ship_package
 
 BUCKETS = 1 << 18
 _WORD = re.compile(r"[^\W\d_]+")
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 100_000
 
 
 def word_terms(word: str) -> tuple[int, ...]:
@@ -127,22 +127,26 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Fit on the texts of ``docs`` that have a 0 or 1 in ``labels``."""
     ship_package(docs.sparkSession)
     marks = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("mark"))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(marks, "key")
-    sizes = {r["mark"]: r["count"] for r in marks.join(docs.select(F.col(key).alias("key")), "key").groupBy("mark").count().collect()}
+    marks = marks.join(docs.select(F.col(key).alias("key")), "key")
+    sample = F.broadcast(bounded_sample(marks, "key", "mark", rows_per_class))  # of a fixed size, so no text is moved
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(sample, "key")
+    sizes = {r["mark"]: r["count"] for r in marks.groupBy("mark").count().collect()}
     if len(sizes) < 2:
         constant = np.log(sizes.get(1, 0) + 0.5) - np.log(sizes.get(0, 0) + 0.5)
         return ToxicityModel(np.zeros(0, np.int64), float(constant), np.zeros(0), np.zeros((0, 1)))
     counts = (rows.select("text", "mark").mapInArrow(_term_counts, "term long, clean long, toxic long")
               .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    clean, toxic = (F.col("clean") + 0.5) / (sizes[0] + 1), (F.col("toxic") + 0.5) / (sizes[1] + 1)
-    gap = F.abs(toxic - clean) / F.sqrt(clean * (1 - clean) / sizes[0] + toxic * (1 - toxic) / sizes[1] + 1e-12)
+    taken = {mark: min(size, rows_per_class) for mark, size in sizes.items()}
+    clean, toxic = (F.col("clean") + 0.5) / (taken[0] + 1), (F.col("toxic") + 0.5) / (taken[1] + 1)
+    gap = F.abs(toxic - clean) / F.sqrt(clean * (1 - clean) / taken[0] + toxic * (1 - toxic) / taken[1] + 1e-12)
     chosen = np.array(sorted(r["term"] for r in counts.where("clean + toxic > 2").orderBy(gap.desc(), "term").limit(n_terms).collect()), np.int64)
     places = {int(t): i for i, t in enumerate(chosen)}
 
     held = text_function(lambda: _chosen_terms(places), "array<int>")
-    sample = bounded_sample(rows, "key", "mark", rows_per_class).select(held("text").alias("terms"), "mark").collect()
-    constant, weights, vectors = train_machine([np.array(r["terms"], np.int64) for r in sample],
-                                               np.array([r["mark"] for r in sample], float), len(chosen))
+    found = rows.select(held("text").alias("terms"), "mark").collect()
+    constant, weights, vectors = train_machine([np.array(r["terms"], np.int64) for r in found],
+                                               np.array([r["mark"] for r in found], float), len(chosen))
+    constant += np.log(sizes[1] / taken[1]) - np.log(sizes[0] / taken[0])  # the classes' true shares
     return ToxicityModel(chosen, constant, weights, vectors)
 
 

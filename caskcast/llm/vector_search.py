@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskcast.llm.samples import bounded_sample
-from caskcast.session import ship_package
+from caskcast.session import new_run_root, ship_package
 
 SUBSTRING_BITS = 8
 _VALUES = np.arange(256, dtype=np.uint8)
@@ -125,7 +125,9 @@ def nearest(vectors: DataFrame, is_query: str, key: str = "vec_id", vector: str
         return found.groupBy("query_id").agg(best.alias("best"))
 
     queries = usable.where("asks")
-    first = search(queries, radius)
+    path = new_run_root(vectors.sparkSession, "neighbours")
+    search(queries, radius).write.parquet(path)
+    first = vectors.sparkSession.read.parquet(path)
     enough = min(k, sizes["n"] - 1)
     short = queries.join(first.where(F.size("best") >= enough).select(F.col("query_id").alias("id")), "id", "left_anti")
     return (first.where(F.size("best") >= enough).union(search(short, None))
