@@ -337,7 +337,7 @@ def fit_series(y: np.ndarray, x: np.ndarray, names: list[str], horizon: int = 12
             best = min(cands, key=lambda c: (round(c[0], 9), c[1] + c[2], c[1]))
             _, p, q, ar0, ma0 = best
         else:
-            p, q, ar0, ma0 = 0, 0, np.zeros(0), np.zeros(0)
+            return _mean_fallback(y, horizon, "fallback_short")  # too few weeks to compare orders
 
     beta, ar, ma, resid, sse = css_refine(w, z, beta0, np.asarray(ar0, float),
                                           np.asarray(ma0, float))

@@ -105,7 +105,7 @@ def fit_models(panel: DataFrame, keys: Sequence[str], time: str, value: str,
 
 
 def regressor_value(terms_col: str, beta_col: str, regressors: Sequence[str]) -> Column:
-    """Sum of beta times regressor value over a model's terms (intercept = 1)."""
+    """Sum of beta times regressor value over a model's terms (intercept = 1); a missing or null value is an error."""
     pairs = [F.lit("intercept"), F.lit(1.0)]
     for r in regressors:
         pairs += [F.lit(r), F.col(r).cast("double")]
@@ -113,7 +113,8 @@ def regressor_value(terms_col: str, beta_col: str, regressors: Sequence[str]) ->
     return F.aggregate(
         F.arrays_zip(F.col(terms_col).alias("t"), F.col(beta_col).alias("b")),
         F.lit(0.0),
-        lambda acc, x: acc + x["b"] * F.coalesce(F.element_at(values, x["t"]), F.lit(0.0)))
+        lambda acc, x: acc + x["b"] * F.coalesce(F.element_at(values, x["t"]), F.raise_error(
+            F.concat(F.lit("no value of regressor "), x["t"])).cast("double")))
 
 
 def model_steps(models: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:

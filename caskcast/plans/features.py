@@ -279,8 +279,8 @@ def weekly_direct(staged: DataFrame, exclusions: DataFrame, holidays: DataFrame,
     """
     spark = staged.sparkSession
     start, end = config.spine
-    cleaned = clean_lines(staged, exclusions).where(F.col("date").between(F.lit(start), F.lit(end)))
-    sums = (cleaned.groupBy("store_number", "category_name", week_start("date").alias("week_start"))
+    cleaned = clean_lines(staged, exclusions)
+    sums = (cleaned.where(F.col("date").between(F.lit(start), F.lit(end))).groupBy("store_number", "category_name", week_start("date").alias("week_start"))
             .agg(F.sum("sale_dollars").alias("_sales")))
     series = (cleaned.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("_n"))
               .select(*SERIES_KEYS))

@@ -2,15 +2,10 @@
 
 Three ways to absorb new and corrected lines without rebuilding everything:
 
-- ``merge_batches`` applies nightly load batches in load order as upserts
-  by line id.  Because an upsert keeps the version with the greater
-  ``loaded_at`` (copies being identical), applying several consecutive
-  batches at once gives the same target as applying them one by one; the
-  job therefore commits batches in rounds, each round writing a new
-  version of the target and recording the last batch it holds.
-- ``refresh_daily`` updates stored daily totals with the difference that
-  new line versions make (new contribution minus replaced contribution),
-  rewriting only the date partitions that difference touches.
+- ``merge_batches`` appends the load batches it has not seen and reads the
+  latest version of every line over all of them.
+- ``refresh_daily`` recomputes the stored daily totals of those days that new
+  line versions touch, and rewrites only their date partitions.
 - ``restate_partitions`` rebuilds only the date partitions of the staged
   table that a reload touches, from all rows of those dates.
 """
@@ -47,45 +42,32 @@ def _read_record(spark: SparkSession, path: str) -> str | None:
 
 # ---------------------------------------------------------------- batch upserts
 
-def merge_batches(spark: SparkSession, lines: DataFrame, root: str,
-                  days_per_round: int = 365) -> DataFrame:
-    """Upsert load batches in load order into a current-lines table, resumably.
-
-    Batches are ordered by their least ``loaded_at`` (ties by ``batch_id``)
-    and committed in rounds: round r holds the batches whose least
-    ``loaded_at`` falls in the r-th window of ``days_per_round`` days, so
-    every batch of a round precedes every batch of the next one.  The feed
-    is written once with its round as a partition, so a round reads only its
-    own rows.  Round r reads target version r - 1 plus its rows and writes
-    version r, the latest version per id of both.  A version is recorded
-    complete only after it is fully written; a restart continues after the
-    last complete version, and replaying a round changes nothing.
+def merge_batches(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Upsert the load batches that are not committed yet; return the current lines.
+
+    A run appends the rows of all new batches as one load and then records the
+    batch ids it holds, which commits them.  Earlier loads are never rewritten.  A
+    load without that record is not read, and the next run writes it again, so a
+    stop at any point leaves nothing twice and nothing out.  As an upsert keeps the
+    version with the greatest ``loaded_at``, the latest versions over all loads are
+    what applying the batches one at a time gives.
     """
-    span = days_per_round * 86400
-    first = lines.groupBy("batch_id").agg(
-        F.floor(F.unix_seconds(F.min("loaded_at")) / F.lit(span)).cast("bigint").alias("_round"))
-    feed_path = f"{root}/feed"
-    params = {"days_per_round": days_per_round}
-    if not sinks.is_complete(spark, feed_path, params):
-        (lines.join(first, "batch_id")
-         .write.mode("overwrite").partitionBy("_round").parquet(feed_path))
-        sinks.mark_complete(spark, feed_path, params)
-    feed = spark.read.parquet(feed_path)
-    rounds = [r["_round"] for r in feed.select("_round").distinct().orderBy("_round").collect()]
-    columns = [f.name for f in INVOICE_LINES.fields]
-    previous = None
-    for r in rounds:
-        out = f"{root}/target/v_{r:08d}"
-        if not sinks.is_complete(spark, out, {**params, "round": r}):
-            incoming = feed.where(F.col("_round") == r).select(*columns)
-            merged = incoming if previous is None else \
-                spark.read.schema(INVOICE_LINES).parquet(previous).unionByName(incoming)
-            sinks.replace_table(latest_versions(merged), out)
-            sinks.mark_complete(spark, out, {**params, "round": r})
-        previous = out
-    if previous is None:
+    loads, done = [], None
+    while sinks.is_complete(spark, path := f"{root}/loads/{len(loads):06d}", {"load": len(loads)}):
+        ids = spark.read.schema("batch_id bigint").parquet(f"{path}/batches")
+        done = ids if done is None else done.union(ids)
+        loads.append(f"{path}/lines")
+    new = lines if done is None else lines.join(done, "batch_id", "left_anti")
+    new = new.select(*[f.name for f in INVOICE_LINES.fields])
+    if not new.isEmpty():
+        sinks.replace_table(new, f"{path}/lines")
+        written = spark.read.schema(INVOICE_LINES).parquet(f"{path}/lines")
+        sinks.replace_table(written.select("batch_id").distinct(), f"{path}/batches")
+        sinks.mark_complete(spark, path, {"load": len(loads)})
+        loads.append(f"{path}/lines")
+    if not loads:
         return spark.createDataFrame([], INVOICE_LINES)
-    return spark.read.schema(INVOICE_LINES).parquet(previous)
+    return latest_versions(spark.read.schema(INVOICE_LINES).parquet(*loads))
 
 
 # ---------------------------------------------------------------- daily refresh
@@ -111,27 +93,21 @@ def read_daily_latest(spark: SparkSession, path: str) -> DataFrame:
             .where(F.col("lines") > 0).select(*DAILY_LATEST_COLUMNS))
 
 
-def _contributions(versions: DataFrame, sign: int) -> DataFrame:
+def _contributions(versions: DataFrame) -> DataFrame:
     keyed = versions.where(F.col("date").isNotNull() & F.col("store_number").isNotNull()
                            & F.col("category_name").isNotNull())
-    s = F.lit(sign)
-    return keyed.select("store_number", "category_name", "date",
-                        (F.coalesce(F.col("sale_dollars"), F.lit(0)) * s).alias("ds"),
-                        (F.coalesce(F.col("bottles_sold"), F.lit(0)) * s).alias("db"),
-                        (F.coalesce(F.col("volume_sold_liters"), F.lit(0)) * s).alias("dl"),
-                        s.cast("bigint").alias("dn"))
+    return keyed.select("store_number", "category_name", "date", F.coalesce("sale_dollars", F.lit(0)).alias("ds"),
+                        F.coalesce("bottles_sold", F.lit(0)).alias("db"), F.coalesce("volume_sold_liters", F.lit(0)).alias("dl"))
 
 
 def refresh_daily(spark: SparkSession, lines: DataFrame, path: str, staging: str) -> DataFrame:
     """Apply lines loaded since the table's recorded cut-off to stored daily totals.
 
-    Only ids with a new row matter: their previous current version (from
-    rows before the cut-off) is retracted and their new current version
-    added.  The keys that change are summed with the stored rows of the
-    same dates; the new date partitions are first written to ``staging``
-    (so the table is never read while it is rewritten) and then replace
-    exactly those partitions of the table.  The new cut-off is recorded
-    last, so rerunning the update finds nothing new and changes nothing.
+    The touched days are those of the current versions, before and after, of
+    every line with a new row.  Their totals are recomputed from current
+    versions, written to ``staging`` (so the table is never read while it is
+    rewritten), and replace exactly those partitions.  The new cut-off is
+    recorded last; a run stopped before that does the same again.
     """
     record = _read_record(spark, path)
     if record is None:
@@ -145,25 +121,18 @@ def refresh_daily(spark: SparkSession, lines: DataFrame, path: str, staging: str
     old = lines.where(F.col("loaded_at") < cutoff).join(ids, "invoice_line_id", "left_semi")
     before = latest_versions(old)
     after = latest_versions(old.unionByName(new))
-    delta = (_contributions(after, 1).unionByName(_contributions(before, -1))
-             .groupBy("store_number", "category_name", "date")
-             .agg(F.sum("ds").alias("ds"), F.sum("db").alias("db"), F.sum("dl").alias("dl"),
-                  F.sum("dn").alias("dn")))
-    dates = delta.select("date").distinct()
-    stored = read_daily_latest(spark, path).join(dates, "date", "left_semi")
+    dates = before.select("date").union(after.select("date")).where("date is not null").distinct()
+    on_dates = lines.join(dates, "date", "left_semi").select("invoice_line_id").distinct()
+    current = latest_versions(lines.join(on_dates, "invoice_line_id", "left_semi")).join(dates, "date", "left_semi")
     keys = ["store_number", "category_name", "date"]
-    merged = stored.join(delta, keys, "full")
-    zero = F.lit(0)
-    updated = merged.select(
-        *keys,
-        (F.coalesce(F.col("daily_sales"), zero) + F.coalesce(F.col("ds"), zero)).cast(MONEY)
-        .alias("daily_sales"),
-        (F.coalesce(F.col("daily_bottles"), zero) + F.coalesce(F.col("db"), zero)).cast("bigint")
-        .alias("daily_bottles"),
-        (F.coalesce(F.col("daily_liters"), zero) + F.coalesce(F.col("dl"), zero)).cast(MONEY)
-        .alias("daily_liters"),
-        (F.coalesce(F.col("lines"), zero) + F.coalesce(F.col("dn"), zero)).cast("bigint")
-        .alias("lines"))
+    totals = (_contributions(current).groupBy(*keys)
+              .agg(F.sum("ds").cast(MONEY).alias("daily_sales"), F.sum("db").alias("daily_bottles"),
+                   F.sum("dl").cast(MONEY).alias("daily_liters"), F.count("*").alias("lines")))
+    emptied = (spark.read.schema(DAILY_LATEST_SCHEMA).parquet(path).join(dates, "date", "left_semi")
+               .join(totals, keys, "left_anti")
+               .select(*keys, F.lit(0).cast(MONEY).alias("daily_sales"), F.lit(0).cast("bigint").alias("daily_bottles"),
+                       F.lit(0).cast(MONEY).alias("daily_liters"), F.lit(0).cast("bigint").alias("lines")))
+    updated = totals.unionByName(emptied)
     # Keys that lose their last line stay as zero-line rows, so a touched
     # date always has rows in the rewrite and its old files are replaced.
     sinks.replace_table(updated, staging, partition_by=["date"],

@@ -21,9 +21,13 @@ from caskcast.operators.relational import top_k
 # Categories checked for year coverage and used to scope the store ranking.
 DEFAULT_CATEGORIES = ("HOUSE VODKAS", "BLENDED WHISKIES", "SPICED RUMS")
 
-# Relative standard deviation of the distinct-count sketches; 2% error is
-# four standard deviations away.
-SKETCH_RSD = 0.005
+# Sketches of 2^16 registers: a standard error of 0.3%, and none for small counts.
+SKETCH_BITS = 16
+
+
+def sketched(values: F.Column | str) -> F.Column:
+    """An estimate of the number of distinct values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, SKETCH_BITS))
 
 
 def preview(lines: DataFrame, n: int = 5) -> DataFrame:
@@ -42,8 +46,7 @@ def profile(lines: DataFrame, approximate: bool = False) -> DataFrame:
     whose memory does not grow with the number of stores.
     """
     if approximate:
-        stores = F.approx_count_distinct("store_number", SKETCH_RSD)
-        cats = F.approx_count_distinct("category_name", SKETCH_RSD)
+        stores, cats = sketched("store_number"), sketched("category_name")
     else:
         stores = F.count_distinct("store_number")
         cats = F.count_distinct("category_name")
@@ -149,8 +152,7 @@ def category_year_coverage(lines: DataFrame,
     the two distinct counts come from sketches.
     """
     if approximate:
-        stores = F.approx_count_distinct("store_number", SKETCH_RSD)
-        days = F.approx_count_distinct("date", SKETCH_RSD)
+        stores, days = sketched("store_number"), sketched(F.unix_date("date"))
     else:
         stores = F.count_distinct("store_number")
         days = F.count_distinct("date")
@@ -251,12 +253,14 @@ def sampled_category_sales(lines: DataFrame, rate: float = 0.01, seed: int = 17)
     """Estimate each category's sales from an independent Bernoulli sample of lines.
 
     Each line is kept with probability ``rate``; the kept sales are scaled by
-    ``1 / rate``.  Spark samples inside each task, so nothing but the kept
-    rows moves; the same seed over the same files keeps the same rows.
+    ``1 / rate``.  A line is kept by a hash of the seed, its file and its row
+    there, so the same rows stay however the files are split.  ``lines`` must
+    be read from files.
     """
     if not 0 < rate <= 1:
         raise ValueError("rate must lie in (0, 1]")
-    kept = lines.select("category_name", "sale_dollars").sample(False, rate, seed)
+    place = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    kept = lines.where(place < int(rate * (1 << 40))).select("category_name", "sale_dollars")
     return (kept.groupBy("category_name")
             .agg(F.count(F.lit(1)).alias("sampled_lines"),
                  (F.coalesce(F.sum("sale_dollars"), F.lit(0)).cast("double") / F.lit(rate))

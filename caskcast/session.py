@@ -41,10 +41,6 @@ def build_session(app_name: str = "caskcast", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    if master and master.startswith("local"):
-        # One machine lists date folders faster itself than through a
-        # distributed listing job; clusters keep Spark's parallel listing.
-        conf["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "100000"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -44,14 +44,16 @@ KEYS = ["store_number", "category_name"]
 
 def line_stream(spark: SparkSession, folder: str, glob: str | None = None,
                 files_per_batch: int = 1) -> DataFrame:
-    """Line files arriving in ``folder`` (names matching ``glob``) as a stream.
+    """Line files arriving in ``folder``, or in its files and folders that match ``glob``, as a stream.
 
     Files are read with the declared schema, ``files_per_batch`` per
     micro-batch, in the order the file source discovers them.
     """
     reader = spark.readStream.schema(INVOICE_LINES).option("maxFilesPerTrigger", files_per_batch)
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        # In the path, the pattern matches a table's file as well as its folder of part files.
+        folder = f"{folder.rstrip('/')}/{glob}"
+        spark.read.schema(INVOICE_LINES).parquet(folder)  # fails when nothing matches
     return reader.parquet(folder)
 
 

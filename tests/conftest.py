@@ -27,6 +27,8 @@ def spark():
     session = build_session(
         "caskcast-tests", master="local[8]", shuffle_partitions=8,
         extra={"spark.checkpoint.dir": work, "spark.driver.memory": "8g",
+               # One machine lists date folders faster itself than through a job.
+               "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
                "spark.sql.warehouse.dir": os.path.join(work, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from caskcast import jobs
@@ -58,22 +61,64 @@ def test_replayed_micro_batch_changes_nothing(spark, odd_dir):
     assert rows(streams.read_totals(spark, root, "date"), drop=("applied_batch",)) == once
 
 
-def test_merge_resumes_after_a_stop(spark, odd_dir):
+def files_of(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_merge_takes_in_later_batches_and_resumes_after_a_stop(spark, odd_dir):
     lines = tables.invoice_lines(spark, odd_dir)
+    middle = lines.selectExpr("percentile(batch_id, 0.5)").first()[0]
     root = fresh("merge")
-    full = rows(inc.merge_batches(spark, lines, root, days_per_round=730))
+    early = lines.where(f"batch_id <= {middle}")
+    assert rows(inc.merge_batches(spark, early, root)) == rows(latest_versions(early))
+    first_load = files_of(os.path.join(root, "loads", "000000", "lines"))
+    full = rows(inc.merge_batches(spark, lines, root))
     assert full == rows(latest_versions(lines))
-    versions = sorted(os.listdir(os.path.join(root, "target")))
-    # Forget the last two commits, as if the run had stopped before them.
-    for v in versions[-2:]:
-        sinks.mark_complete(spark, os.path.join(root, "target", v), {"stopped": True})
-    assert rows(inc.merge_batches(spark, lines, root, days_per_round=730)) == full
-
-
-def test_daily_refresh_is_idempotent(spark, odd_dir):
-    first = rows(jobs.incremental_daily_refresh(spark, odd_dir))
+    assert first_load == files_of(os.path.join(root, "loads", "000000", "lines"))
+    # Forget the last commit, as if the run had stopped before it.
+    sinks.mark_complete(spark, os.path.join(root, "loads", "000001"), {"stopped": True})
+    assert rows(inc.merge_batches(spark, lines, root)) == full
+    assert rows(inc.merge_batches(spark, lines, root)) == full
+    assert len(os.listdir(os.path.join(root, "loads"))) == 2
+
+
+def test_daily_refresh_stopped_before_its_record_is_repeated_harmlessly(spark, odd_dir):
+    lines = tables.invoice_lines(spark, odd_dir).where("date >= '2024-05-01'")
+    want = rows(qual.daily_latest(latest_versions(lines)))
+    path, staging = fresh("daily") + "/table", fresh("staging") + "/days"
+    inc.write_daily_latest(qual.daily_latest(latest_versions(lines.where(F.col("loaded_at") < F.lit(inc.DEFAULT_CUTOFF)))),
+                           path, inc.DEFAULT_CUTOFF)
+    assert rows(inc.refresh_daily(spark, lines, path, staging)) == want
+    sinks.mark_complete(spark, path, {"loaded_before_micros": inc._micros(inc.DEFAULT_CUTOFF)})
+    kept = files_of(os.path.join(path, "date=2024-05-02"))
+    assert rows(inc.refresh_daily(spark, lines, path, staging)) == want
+    assert kept == files_of(os.path.join(path, "date=2024-05-02"))
+
+
+def test_streams_read_a_table_that_is_a_folder(spark, odd_dir):
+    folder = fresh("folder-table")
     lines = tables.invoice_lines(spark, odd_dir)
-    assert first == rows(qual.daily_latest(latest_versions(lines)))
+    lines.repartition(3).write.parquet(f"{folder}/invoice_lines.parquet")
+    assert jobs.stream_ingest_invoice_lines(spark, folder).count() == jobs.stream_ingest_invoice_lines(spark, odd_dir).count() > 0
+    with pytest.raises(AnalysisException):
+        jobs.stream_ingest_invoice_lines(spark, fresh("nothing"))
+
+
+def test_refresh_time_does_not_depend_on_the_session_zone(spark, small_dir, monkeypatch):
+    for name in ("write_staged", "write_daily", "write_weekly", "stage", "build_daily", "weekly_rollup", "read_staged", "read_daily"):
+        monkeypatch.setattr(pipe.feat, name, lambda *args, **more: None)
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        row = pipe.refresh_features(spark, None, None, None, None, fresh("zone")).selectExpr("unix_seconds(finished_at)").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert abs(row[0] - time.time()) < 600
+
+
+def test_bad_holdouts_fail_before_any_write():
+    for change in ({"horizon": 26}, {"holdout_start": dt.date(2024, 10, 14)}):
+        with pytest.raises(ValueError, match="holdout"):
+            pipe.RunConfig(root="unused", **change).validate()
 
 
 def test_grouped_training_resumes_only_missing_groups(spark, small_dir):
