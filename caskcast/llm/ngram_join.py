@@ -35,12 +35,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskcast.llm.shared_arrays import map_array, write_array
-from caskcast.llm.text_arrays import column_bytes, hash_runs, hash_words, mix, row_blocks, text_function
-from caskcast.session import new_run_root, ship_package
+from caskcast.llm.text_arrays import column_bytes, hash_runs, hash_words, mix, prepare_session, row_blocks, text_function
+from caskcast.session import new_run_root
 
 _PART_BITS = 9
 _HUBS = 8
-_KEPT = 3_000_000
+_KEPT = 2_000_000
 _PER_SHARD = 4_000_000
 
 
@@ -218,7 +218,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     ``threshold`` is the least Jaccard similarity in percent.  Keys must be whole numbers without repeats.
     """
     spark: SparkSession = docs.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     root, tables = new_run_root(spark, "near-duplicates"), iter(range(10 ** 6))
 
     def save(df: DataFrame) -> DataFrame:

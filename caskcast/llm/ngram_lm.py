@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskcast.llm.shared_arrays import map_array, write_array
-from caskcast.llm.text_arrays import column_bytes, hash_words, mix, row_blocks, text_function
-from caskcast.session import new_run_root, ship_package
+from caskcast.llm.text_arrays import column_bytes, hash_words, mix, prepare_session, row_blocks, text_function
+from caskcast.session import new_run_root
 
 START, END = np.uint64(1), np.uint64(2)
 _KEPT = 2_000_000
@@ -166,7 +166,7 @@ class PairModel:
 def fit(texts: DataFrame, text: str = "text") -> PairModel:
     """Count the word pairs of all texts and write the model's arrays."""
     texts = texts.select(F.col(text).cast("string").alias("text"))
-    ship_package(texts.sparkSession)
+    prepare_session(texts.sparkSession)
     folder = new_run_root(texts.sparkSession, "pair-model")
     sizes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     bits = min(16, max(4, int((sizes[1] or 0) // 6 // _PER_SHARD).bit_length() + 1))

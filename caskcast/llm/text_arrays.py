@@ -23,6 +23,8 @@ SPACES[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+ROWS_PER_BATCH = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _BLOCK = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -121,6 +123,16 @@ def text_pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
     yield text[start:]
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Let workers import this package, and send them at most ``ROWS_PER_BATCH`` rows at a time.
+
+    Texts may be long, and both sides of the exchange hold whole batches in memory.
+    """
+    ship_package(spark)
+    if int(spark.conf.get(_BATCH_SETTING)) not in range(1, ROWS_PER_BATCH + 1):
+        spark.conf.set(_BATCH_SETTING, str(ROWS_PER_BATCH))
+
+
 def text_function(start: Callable[[], Callable[[pa.Array], pa.Array]], kind: str) -> Callable[[Column | str], Column]:
     """A column function of texts.  ``start`` runs once in a task; what it returns maps each batch."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -128,5 +140,5 @@ def text_function(start: Callable[[], Callable[[pa.Array], pa.Array]], kind: str
         for texts in batches:
             yield each(texts)
 
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
     return F.arrow_udf(run, kind)

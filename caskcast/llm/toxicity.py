@@ -28,8 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskcast.llm.samples import bounded_sample
-from caskcast.llm.text_arrays import text_function, text_pieces
-from caskcast.session import ship_package
+from caskcast.llm.text_arrays import prepare_session, text_function, text_pieces
 
 BUCKETS = 1 << 18
 _WORD = re.compile(r"[^\W\d_]+")
@@ -125,7 +124,7 @@ def train_machine(rows: list[np.ndarray], marks: np.ndarray, n_terms: int, rank:
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
         n_terms: int = 1024, rows_per_class: int = 8_000) -> ToxicityModel:
     """Fit on the texts of ``docs`` that have a 0 or 1 in ``labels``."""
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     marks = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("mark"))
     marks = marks.join(docs.select(F.col(key).alias("key")), "key")
     sample = F.broadcast(bounded_sample(marks, "key", "mark", rows_per_class))  # of a fixed size, so no text is moved
