@@ -1,9 +1,10 @@
 """Toxicity by a factorization machine over hashed terms.
 
-A text's terms are its words and the first four and five letters of each, so
-that unseen endings of a known insult still count.  Terms are hashed; the texts of
-either class that hold each hash are counted, and the hashes that tell the classes
-apart best enter the machine.  It learns a
+A text's terms are its words and the first four to six letters of the longer ones,
+so that unseen endings of a known insult still count.  A beginning that two or four
+different words share gives a further term each, as one such word may be chance and
+many are not.  Terms are hashed; the texts of either class that hold each hash are
+counted, and the hashes that tell the classes apart best enter the machine.  It learns a
 weight for each and a short vector whose products weigh pairs, such as an
 insult beside the mention of a group.
 
@@ -19,8 +20,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,26 +34,29 @@ from caskcast.llm.samples import bounded_sample
 from caskcast.llm.text_arrays import prepare_session, text_function, text_pieces
 
 BUCKETS = 1 << 18
+#: Terms that so many words of a text share count again, each time as another term.
+SHARED_BY = (1, 2, 4)
 _WORD = re.compile(r"[^\W\d_]+")
 _CACHED_WORDS = 100_000
 
 
 def word_terms(word: str) -> tuple[int, ...]:
     """The hashes of a word and of its beginnings."""
-    terms = {"=" + word, word[:4], word[:5]} if len(word) > 3 else {"=" + word}
-    return tuple(sorted(zlib.crc32(t.encode()) % BUCKETS for t in terms))
+    terms = {"=" + word, word[:4], word[:5], word[:6]} if len(word) > 4 else {"=" + word}
+    return tuple(sorted({zlib.crc32(t.encode()) % BUCKETS for t in terms}))
 
 
 class _Terms(dict):
-    """Words to their terms, of which only ``chosen`` ones are kept if given."""
+    """Words to their terms; of a text's terms only ``chosen`` ones are kept, if given."""
 
     def __init__(self, chosen: dict[int, int] | None = None):
         self.chosen = chosen
+        self.useful = None if chosen is None else {t % BUCKETS for t in chosen}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         terms = word_terms(word)
-        if self.chosen is not None:
-            terms = tuple(self.chosen[t] for t in terms if t in self.chosen)
+        if self.useful is not None:
+            terms = tuple(t for t in terms if t in self.useful)
         if len(self) > _CACHED_WORDS:
             self.clear()
         self[word] = terms
@@ -60,7 +66,9 @@ class _Terms(dict):
         words: set[str] = set()
         for piece in text_pieces(text or ""):
             words.update(_WORD.findall(piece.lower()))
-        return set().union(*map(self.__getitem__, words))
+        held = Counter(chain.from_iterable(map(self.__getitem__, words)))
+        terms = {t + k * BUCKETS for t, n in held.items() for k, least in enumerate(SHARED_BY) if n >= least}
+        return terms if self.chosen is None else {self.chosen[t] for t in terms if t in self.chosen}
 
 
 @dataclass(frozen=True)
@@ -81,7 +89,7 @@ class ToxicityModel:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    terms, counts = _Terms(), np.zeros((2, BUCKETS), np.int64)
+    terms, counts = _Terms(), np.zeros((2, BUCKETS * len(SHARED_BY)), np.int64)
     for batch in batches:
         for text, mark in zip(batch.column("text"), batch.column("mark").to_pylist(), strict=True):
             counts[mark, list(terms.of(text.as_py()))] += 1
@@ -96,14 +104,15 @@ def _chosen_terms(places: dict[int, int]) -> Callable[[pa.Array], pa.Array]:
 
 
 def train_machine(rows: list[np.ndarray], marks: np.ndarray, n_terms: int, rank: int = 8, epochs: int = 30,
-                  step: float = 0.05, decay: float = 1e-4) -> tuple[float, np.ndarray, np.ndarray]:
-    """Constant, weights and vectors that lower the logistic loss, by Adam over small batches."""
+                  step: float = 0.05, decay: float = 1e-3) -> tuple[float, np.ndarray, np.ndarray]:
+    """Constant, weights and vectors that lower the logistic loss, by Adam over small batches with a falling step."""
     rng = np.random.default_rng(7)
     theta = np.concatenate([np.zeros((n_terms + 1, 1)), rng.normal(0, 0.01, (n_terms + 1, rank))], axis=1)
     theta[-1, 1:] = 0
     mean, square, t = np.zeros_like(theta), np.zeros_like(theta), 0
+    n_parts = max(1, len(rows) // 256)
     for _ in range(epochs):
-        for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 256)):
+        for part in np.array_split(rng.permutation(len(rows)), n_parts):
             x = np.zeros((len(part), n_terms + 1))
             for i, k in enumerate(part):
                 x[i, rows[k]] = 1
@@ -113,11 +122,11 @@ def train_machine(rows: list[np.ndarray], marks: np.ndarray, n_terms: int, rank:
             z = x @ theta[:, 0] + 0.5 * (s ** 2 - x @ v ** 2).sum(axis=1)
             error = (1 / (1 + np.exp(-np.clip(z, -60, 60))) - marks[part]) / len(part)
             grad = np.column_stack([x.T @ error, x.T @ (error[:, None] * s) - v * (x.T @ error)[:, None]]) + decay * theta
-            grad[-1, 1:] = 0
+            grad[-1] = [error.sum(), *np.zeros(rank)]
             t += 1
             mean = 0.9 * mean + 0.1 * grad
             square = 0.999 * square + 0.001 * grad ** 2
-            theta = theta - step * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.999 ** t)) + 1e-8)
+            theta = theta - step * (1 - t / (epochs * n_parts + 1)) * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.999 ** t)) + 1e-8)
     return float(theta[-1, 0]), theta[:-1, 0], theta[:-1, 1:]
 
 
