@@ -111,8 +111,9 @@ def daily_model_input(spark: SparkSession, data_dir: str,
 
 def weekly_model_input(spark: SparkSession, data_dir: str,
                        config: feat.FeatureConfig = feat.FeatureConfig()) -> DataFrame:
-    """The weekly table as a lazy plan, through the daily table."""
-    return feat.weekly_rollup(daily_model_input(spark, data_dir, config))
+    """The weekly table as a lazy plan, straight from the lines: no dense daily rows are made."""
+    lines, _, exclusions, holidays = _inputs(spark, data_dir)
+    return feat.weekly_direct(feat.stage(lines, config), exclusions, holidays, config)
 
 
 def audit_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +127,8 @@ def build_weekly_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_panel_direct(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, _, exclusions, holidays = _inputs(spark, data_dir)
     path = new_run_root(spark, "weekly_panel_direct") + "/weekly"
-    feat.write_weekly(feat.weekly_direct(feat.stage(lines), exclusions, holidays), path)
+    feat.write_weekly(weekly_model_input(spark, data_dir), path)
     return feat.read_weekly(spark, path)
 
 
