@@ -1,7 +1,10 @@
 """License notices in texts: phrases, and an exact set-similarity join with templates.
 
-A text's blocks are its lines.  A block matches a template when it holds at least
-``CONTAINMENT`` percent of the template's distinct words.  The join is exact:
+A text matches a template when at least ``CONTAINMENT`` percent of the template's
+distinct words stand in a run of words at most twice as long as the template.  Line
+breaks do not matter, so wrapped notices are found, and words scattered over a long
+text are none.  A text's blocks start every ``STEP`` words and overlap, so that each
+run lies whole in the block where it starts.  The join is exact:
 
 - all template words are ordered by how many blocks of the whole corpus hold them,
   the rarest first;
@@ -9,7 +12,8 @@ A text's blocks are its lines.  A block matches a template when it holds at leas
   prefix), so blocks and templates meet on these words only;
 - the length filter drops blocks with too few template words, and the positional
   filter those with too few from the shared word on;
-- a pair is verified once, at the first word that both have.
+- a pair is verified once, at the first word that both have, over all runs that
+  start in the block's own ``STEP`` words.
 
 Everything is built from DataFrame functions.  The templates are constants, so the
 side that is broadcast never grows.
@@ -40,6 +44,7 @@ TEMPLATES = [
     ("proprietary", "copyright all rights reserved"),
 ]
 CONTAINMENT = 90
+STEP = 200
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 _GAP = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -73,12 +78,20 @@ def find_phrases(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         F.array_compact(F.array(*[F.when(F.col(n)["n"] > 0, F.lit(n)) for n in names])).alias("base_labels"))
 
 
+def fullest_run(block: Column, own: Column, span: Column) -> Column:
+    """The most words of ``own`` in one run of ``span`` words that starts in the block's first ``STEP`` words."""
+    return F.array_max(F.transform(F.slice(block, 1, STEP), lambda word, at: F.when(
+        F.array_contains(own, word), F.size(F.array_intersect(own, F.slice(block, at + 1, span))))))
+
+
 def match_templates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every block and template that match: ``id``, ``block`` (the line's number), ``label`` and ``containment``."""
+    """Every block and template that match: ``id``, ``block`` (its number), ``label`` and ``containment``."""
     spark = docs.sparkSession
     vocabulary = sorted({w for _, t in TEMPLATES for w in t.split()})
-    blocks = (docs.select(F.col(key).alias("id"), F.posexplode(F.split(F.lower(F.col(text).cast("string")), "\n")).alias("block", "line"))
-              .select("id", "block", F.split("line", _GAP).alias("words")))
+    longest = max(2 * len(t.split()) for _, t in TEMPLATES)
+    texts = docs.select(F.col(key).alias("id"), words(F.lower(F.col(text).cast("string"))).alias("words"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(STEP))
+    blocks = texts.select("id", F.posexplode(F.transform(starts, lambda at: F.slice("words", at + 1, STEP + longest - 1))).alias("block", "words"))
     counts = dict.fromkeys(vocabulary, 0)
     counts.update((r["word"], r["count"]) for r in
                   blocks.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), "words")).alias("word")).groupBy("word").count().collect())
@@ -88,18 +101,20 @@ def match_templates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     for number, (label, wording) in enumerate(TEMPLATES):
         own = sorted(set(wording.split()), key=place.__getitem__)
         need = -(-CONTAINMENT * len(own) // 100)
-        rows += [(number, label, own, need, i, w) for i, w in enumerate(own[:len(own) - need + 1])]
-    prefixes = F.broadcast(spark.createDataFrame(rows, "template int, label string, own array<string>, need int, place int, word string"))
-    prefix_words = [w for w in ordered if any(w == r[5] for r in rows)]
-    known = blocks.select("id", "block", F.array_intersect(F.array(*map(F.lit, ordered)), "words").alias("known"))
+        rows += [(number, label, own, 2 * len(wording.split()), need, i, w) for i, w in enumerate(own[:len(own) - need + 1])]
+    prefixes = F.broadcast(spark.createDataFrame(rows, "template int, label string, own array<string>, span int, need int, place int, word string"))
+    prefix_words = [w for w in ordered if any(w == r[6] for r in rows)]
+    known = blocks.select("id", "block", "words", F.array_intersect(F.array(*map(F.lit, ordered)), "words").alias("known"))
     common = F.array_intersect("own", "known")
-    return (known.where(F.size("known") >= min(r[3] for r in rows))
+    return (known.where(F.size("known") >= min(r[4] for r in rows))
             .select("*", F.explode(F.array_intersect(F.array(*map(F.lit, prefix_words)), "known")).alias("word"))
             .join(prefixes, "word")
             .where((F.size("known") - F.array_position("known", F.col("word")) + 1 >= F.col("need"))
                    & (F.size("own") - F.col("place") >= F.col("need")))
             .where((common[0] == F.col("word")) & (F.size(common) >= F.col("need")))
-            .select("id", "block", "label", (F.size(common) / F.size("own")).alias("containment")))
+            .select("id", "block", "label", "own", "need", fullest_run(F.col("words"), F.col("own"), F.col("span")).alias("held"))
+            .where(F.col("held") >= F.col("need"))
+            .select("id", "block", "label", (F.col("held") / F.size("own")).alias("containment")))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

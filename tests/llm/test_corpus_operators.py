@@ -181,6 +181,22 @@ def test_template_join_equals_comparing_every_block(spark):
     assert Counter((r["id"], r["label"]) for r in license_scan.match_templates(docs).collect()) == +want
 
 
+def test_notices_match_across_line_breaks_but_not_scattered(spark):
+    rng = np.random.default_rng(8)
+    notices = [(label, wording.split()) for label, wording in license_scan.TEMPLATES]
+    texts = []
+    for _, own in notices:
+        for before in (0, license_scan.STEP - 3, license_scan.STEP + 1):
+            half = len(own) // 2
+            texts.append(made_up_text(rng, before) + "\n# " + " ".join(own[:half]) + "\n# " + " ".join(own[half:]) + "\n" + made_up_text(rng, 300))
+    scattered = [" ".join(word + " " + made_up_text(rng, 9) for word in own) for _, own in notices]
+    docs = spark.createDataFrame(list(enumerate(texts + scattered)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in license_scan.scan_licenses(docs).collect()}
+    for i in range(len(texts)):
+        assert notices[i // 3][0] in found[i]["labels"] and found[i]["score"] == 1
+    assert not any(found[len(texts) + i]["labels"] for i in range(len(scattered)))
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = np.repeat(rng.normal(size=(60, 16)), 5, axis=0) + rng.normal(0, 0.05, (300, 16))
