@@ -42,6 +42,7 @@ TEMPLATES = [
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
     ("proprietary", "copyright all rights reserved"),
+    ("proprietary", "all rights reserved"),
 ]
 CONTAINMENT = 90
 STEP = 200

@@ -181,6 +181,18 @@ def test_template_join_equals_comparing_every_block(spark):
     assert Counter((r["id"], r["label"]) for r in license_scan.match_templates(docs).collect()) == +want
 
 
+@pytest.mark.parametrize(("notice", "label"), [
+    ("This work is licensed under the GNU General Public License, version 3.", "gpl"),
+    ("All rights reserved.", "proprietary"),
+    ("Licensed under CC BY-NC 4.0.", "cc-by-nc"),
+    ("Released under the MIT License.", "mit"),
+    ("Licensed under the Apache License, Version 2.0.", "apache"),
+])
+def test_short_notices_get_their_label(spark, notice, label):
+    docs = spark.createDataFrame([(1, notice), (2, f"Some text.\n{notice}\nMore text.")], "doc_id long, text string")
+    assert [(r["labels"], r["score"]) for r in license_scan.scan_licenses(docs).collect()] == [([label], 1.0)] * 2
+
+
 def test_notices_match_across_line_breaks_but_not_scattered(spark):
     rng = np.random.default_rng(8)
     notices = [(label, wording.split()) for label, wording in license_scan.TEMPLATES]
