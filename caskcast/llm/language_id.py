@@ -9,6 +9,9 @@ The model is fitted on a bounded sample of labelled texts
 (``rows_per_language``), so its size does not grow with the corpus; the number
 of languages is taken to be small.
 
+A run of more than ``PIECE`` letters, as in scripts without spaces, is taken as
+several words of up to ``PIECE`` letters, so every letter counts.
+
 Defined cases: a null text or one without a letter is ``und`` with score 0.
 Rows whose language is null do not train.  Equal sums go to the language that
 sorts first.  Without training rows every text is ``und``.
@@ -31,13 +34,15 @@ from caskcast.llm.text_arrays import text_function, text_pieces
 
 UNKNOWN = "und"
 LONGEST = 5
-_WORD = regex.compile(r"\p{L}+")
+PIECE = 50
+_LETTERS = rf"\p{{L}}{{1,{PIECE}}}"
+_WORD = regex.compile(_LETTERS)
 _CACHED_WORDS = 100_000
 
 
 def word_grams(word: str, n: int) -> list[str]:
     """The word's character n-grams, its edges marked; single letters go without marks."""
-    padded = f"^{word[:200]}$" if n > 1 else word[:200]
+    padded = f"^{word}$" if n > 1 else word
     return [padded[i:i + n] for i in range(len(padded) - n + 1)]
 
 
@@ -105,8 +110,8 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
     """Fit on texts whose language is given."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     words = (bounded_sample(known, key, lang, rows_per_language)
-             .select(F.col(lang).alias("lang"), F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word"))
-             .where("word <> ''").groupBy("lang", "word").count())
+             .select(F.col(lang).alias("lang"), F.explode(F.regexp_extract_all(F.lower(text), F.lit(_LETTERS), F.lit(0))).alias("word"))
+             .groupBy("lang", "word").count())
     by_word: dict[str, Counter] = defaultdict(Counter)
     by_gram: dict[int, dict[str, Counter]] = {n: defaultdict(Counter) for n in range(1, LONGEST + 1)}
     for r in words.toLocalIterator():

@@ -103,6 +103,8 @@ def test_language_backs_off_for_unseen_words(spark, odd, empty):
     unseen = spark.createDataFrame([("thoo thuu",), ("schoo",), ("12 34",), (None,)], "text string")
     found = [r[0] for r in unseen.select(language_id.identify(F.col("text"), model)["lang_pred"]).collect()]
     assert found == ["en", "de", "und", "und"]
+    unspaced = spark.createDataFrame([("schoo" * 50 + "thoo" * 200,), ("thoo" * 60 + "schoo" * 200,)], "text string")
+    assert [r[0] for r in unspaced.select(language_id.identify(F.col("text"), model)["lang_pred"]).collect()] == ["en", "de"]
     assert odd.select(language_id.identify(F.col("text"), model).alias("x")).where("x.score between 0 and 1").count() == odd.count()
     nothing = language_id.fit(empty.withColumn("lang", F.lit("en")))
     assert {r[0] for r in odd.select(language_id.identify(F.col("text"), nothing)["lang_pred"]).collect()} == {"und"}
