@@ -19,11 +19,14 @@ from caskcast.llm import (
     ngram_join,
     ngram_lm,
     quality,
+    token_alignment,
     token_count,
     toxicity,
     vector_search,
+    warc,
 )
 from caskcast.llm.samples import fold
+from caskcast.session import new_run_root
 
 MAX_TOKENS = 4096
 GOOD_SCORE = 0.7
@@ -113,3 +116,23 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 nearest neighbours of every twentieth embedding among all others."""
     return vector_search.nearest(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers on every document, and weigh its links by how usual they are in the corpus."""
+    found = token_alignment.align(F.col("text"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("found.n_a") > 0, F.sha2("found.groups", 256)).otherwise("")
+    return token_alignment.weigh_links(
+        read_table(spark, data_dir, "documents").select("doc_id", found.alias("found"))
+        .select("doc_id", "found.n_a", "found.n_b", "found.n_groups", "found.n_links", digest.alias("groups_sha256"), "found.links"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back, and list the records."""
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"), new_run_root(spark, "archives"))
+    def key(name: str) -> Column:
+        return F.substring_index(name, ":", -1).cast("long")
+
+    return (warc.read_archives(archives, payloads=False).where(F.col("record_type").isin("response", "revisit"))
+            .select(key("record_id").alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+                    "record_type", key("refers_to").alias("refers_to"), "verified"))
