@@ -19,13 +19,18 @@ from caskcast.plans import features as feat
 from caskcast.plans import profiling as prof
 from caskcast.plans import quality as qual
 from caskcast.plans import forecasting as fc
+from caskcast.plans import holiday_models as hol
 from caskcast.plans import incremental as inc
+from caskcast.plans import panel as pan
 from caskcast.plans import pipeline as pipe
+from caskcast.plans import reconciliation as rec
+from caskcast.plans import scheduled_runs as runs
+from caskcast.plans import selection as sel
 from caskcast.operators import fitting
 from caskcast.operators.relational import latest_versions
 from caskcast.session import new_run_root
 from caskcast.streaming import lines as streams
-from caskcast.sources import tables
+from caskcast.sources import sinks, tables
 
 
 # ---------------------------------------------------------------- profiling
@@ -132,6 +137,19 @@ def weekly_panel_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.read_weekly(spark, path)
 
 
+def checked_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the weekly panel that models may trust and check that no week is missing or repeated."""
+    return _checked_panel(spark, data_dir, new_run_root(spark, "checked_weekly_panel"))
+
+
+def _checked_panel(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    lines, _, exclusions, holidays = _inputs(spark, data_dir)
+    pan.write_panel(pan.build_panel(lines, exclusions, holidays), f"{root}/panel")
+    panel = pan.read_panel(spark, f"{root}/panel")
+    pan.check_panel(panel)
+    return panel
+
+
 def build_future_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, _, exclusions, holidays = _inputs(spark, data_dir)
     path = new_run_root(spark, "build_future_regressors") + "/future"
@@ -319,6 +337,64 @@ def published_forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame
     return fc.tracking(published, actuals, "2025-01-06", "2025-03-03")
 
 
+def _fit_with_holidays(spark: SparkSession, data_dir: str, root: str, fits):
+    """Fit, save and load the chosen fits; returns the weekly rows with all terms, models, names and forecasts."""
+    holidays = tables.holiday_calendar(spark, data_dir)
+    names = hol.trained_holidays(holidays)
+    weekly = hol.with_terms(_weekly_table(spark, data_dir, root), holidays, names)
+    held_out = fc.window(weekly, fc.HOLDOUT_START, hol.LAST_FORECAST)
+    models, forecasts = {}, {}
+    for fit in fits:
+        terms = hol.fit_terms(names)[fit]
+        fc.save_models(fc.train(weekly, hol.FIRST_WEEK, regressors=terms), f"{root}/models_{fit}")
+        models[fit] = fc.load_models(spark, f"{root}/models_{fit}")
+        forecasts[fit] = fc.forecast_from_models(models[fit], held_out, regressors=terms)
+    return weekly, names, models, forecasts
+
+
+def holiday_indicator_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the two-flag models with ones that know named holidays and the time of year."""
+    root = new_run_root(spark, "holiday_indicator_model")
+    weekly, names, _, forecasts = _fit_with_holidays(spark, data_dir, root, ("flags", "holidays", "seasonal"))
+    return hol.compare_fits(weekly, forecasts, names)
+
+
+def explain_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the holdout forecasts of the named-holiday models into their parts."""
+    root = new_run_root(spark, "explain_holdout_forecast")
+    weekly, names, models, _ = _fit_with_holidays(spark, data_dir, root, ("holidays",))
+    held_out = fc.window(weekly, fc.HOLDOUT_START, hol.LAST_FORECAST)
+    return hol.explain(models["holidays"], held_out, tables.holiday_calendar(spark, data_dir), names)
+
+
+def best_method_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw lines to a published forecast by each series' best method."""
+    root = new_run_root(spark, "best_method_forecast")
+    panel = _checked_panel(spark, data_dir, root)
+    return sel.publish_best(spark, panel, tables.holiday_calendar(spark, data_dir), root)
+
+
+def weekly_forecast_runs(spark: SparkSession, data_dir: str, run_dates=runs.RUN_DATES) -> DataFrame:
+    """Replay the weekly runs as they would have gone, and put what was sold beside their forecasts."""
+    root = new_run_root(spark, "weekly_forecast_runs")
+    lines, _, exclusions, holidays = _inputs(spark, data_dir)
+    history = runs.continue_runs(spark, lines, exclusions, holidays, root, run_dates)
+    return runs.with_actuals(history, _checked_panel(spark, data_dir, root))
+
+
+def forecast_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every series, store and category, and make the totals equal the sums of their series."""
+    root = new_run_root(spark, "forecast_reconciliation")
+    weekly = _weekly_table(spark, data_dir, root, feat.extended_config("2025-01-05"))
+    sinks.replace_table(rec.level_panel(weekly), f"{root}/levels")
+    levels = spark.read.parquet(f"{root}/levels")
+    fc.save_models(fc.train(levels, "2017-01-02", "2024-12-30", keys=rec.LEVEL_KEYS), f"{root}/models")
+    models = fc.load_models(spark, f"{root}/models", rec.LEVEL_KEYS)
+    future = feat.future_regressors(levels, tables.holiday_calendar(spark, data_dir), keys=rec.LEVEL_KEYS)
+    sinks.replace_table(rec.base_forecasts(fc.forecast_from_models(models, future, keys=rec.LEVEL_KEYS)), f"{root}/base")
+    return rec.reconcile(spark.read.schema(rec.BASE_SCHEMA).parquet(f"{root}/base"), f"{root}/equations")
+
+
 # ---------------------------------------------------------------- calendars and diagnostics
 
 def daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

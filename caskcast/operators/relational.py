@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskcast.functions.dates import DateLike, check_range
+from caskcast.functions.dates import DateLike, check_range, date_lit
 
 
 def top_k(df: DataFrame, metric: str, k: int, tie_cols: Sequence[str]) -> DataFrame:
@@ -64,6 +64,58 @@ def densify(sparse: DataFrame, series: DataFrame, keys: Sequence[str], time: str
                          *[expr.alias(name) for name, expr in measures.items()])
 
 
+def fill_gaps(sparse: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str],
+              start: DateLike, end: DateLike, step_days: int = 1) -> DataFrame:
+    """Give every series one row per period from ``start`` to ``end``, with 0 where it has none.
+
+    ``sparse`` holds at most one row per series and period.  Each row is
+    repeated for the empty periods up to the series' next row, so only sparse
+    rows are shuffled and no grid is joined.  A series without a period in
+    the range keeps its place by a row whose ``time`` is null.  Columns other
+    than ``measures`` must be constant per series.
+    """
+    s, e = check_range(start, end)
+    w = Window.partitionBy(*keys).orderBy(F.col(time).asc_nulls_first())
+    first = F.when(F.row_number().over(w) == 1, F.lit(s)).otherwise(F.col(time))
+    last = F.coalesce(F.date_sub(F.lead(time).over(w), step_days), F.lit(e))
+    periods = F.when(F.col("_first") <= F.col("_last"), F.sequence(
+        "_first", "_last", F.expr(f"INTERVAL {step_days} DAYS")))
+    spread = (sparse.withColumns({"_first": first, "_last": last})
+              .withColumn("_period", F.explode(periods)))
+    types = {f.name: f.dataType for f in sparse.schema.fields}
+    own = F.col("_period") == F.col(time)
+    filled = {m: F.coalesce(F.when(own, F.col(m)), F.lit(0)).cast(types[m]) for m in measures}
+    return spread.select(*[F.col("_period").alias(c) if c == time else
+                           filled[c].alias(c) if c in filled else F.col(c) for c in sparse.columns])
+
+
+def check_periods(df: DataFrame, keys: Sequence[str], time: str, step_days: int,
+                  first: DateLike | None = None, last: DateLike | None = None) -> None:
+    """Raise ValueError naming a series and period that is missing or stands twice.
+
+    Without ``first`` and ``last`` a series may start and end anywhere.
+    """
+    w = Window.partitionBy(*keys).orderBy(time)
+    at, before, after = F.col(time), F.lag(time).over(w), F.lead(time).over(w)
+    next_due = F.date_add(before, step_days)
+
+    def named(period: Column, what: str) -> Column:
+        return F.struct(period.alias("period"), F.lit(what).alias("what"))
+
+    fault = (F.when(at == before, named(at, "stands twice"))
+             .when(at != next_due, named(next_due, "is missing")))
+    if first is not None:
+        fault = fault.when(before.isNull() & (at != date_lit(first)),
+                           named(date_lit(first), "is missing"))
+    if last is not None:
+        fault = fault.when(after.isNull() & (at != date_lit(last)),
+                           named(F.date_add(at, step_days), "is missing"))
+    found = df.select(*keys, fault.alias("_fault")).where("_fault IS NOT NULL").limit(1).collect()
+    if found:
+        *series, (period, what) = found[0]
+        raise ValueError(f"series {tuple(series)}: {time} {period} {what}")
+
+
 def exclude_listed_names(lines: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Drop lines of a listed store whose name is null or equals a listed raw name.
 

@@ -321,10 +321,11 @@ def model_series(staged: DataFrame, exclusions: DataFrame) -> DataFrame:
 def future_regressors(weekly: DataFrame, holidays: DataFrame,
                       first_monday: DateLike = "2025-01-06",
                       last_monday: DateLike = "2025-03-31",
-                      stores: Sequence[str] | None = None) -> DataFrame:
+                      stores: Sequence[str] | None = None,
+                      keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Future Monday weeks for every modelled series with holiday and payday flags.
 
-    ``weekly`` is any table holding the series keys (the weekly table, or
+    ``weekly`` is any table holding the series ``keys`` (the weekly table, or
     just its series).
 
     Every series gets the same flags, tested on the Monday itself.  The
@@ -332,7 +333,7 @@ def future_regressors(weekly: DataFrame, holidays: DataFrame,
     generating the weeks per series, so no cross join is planned.
     """
     spark = weekly.sparkSession
-    series = weekly.select(*SERIES_KEYS)
+    series = weekly.select(*keys)
     if stores is not None:
         series = series.where(F.col("store_number").isin(list(stores)))
     series = series.distinct()
@@ -341,7 +342,7 @@ def future_regressors(weekly: DataFrame, holidays: DataFrame,
     grid = series.withColumn(
         "week_start", F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("INTERVAL 7 DAYS"))))
     return (grid.join(F.broadcast(flags), "week_start")
-            .select("week_start", *SERIES_KEYS, "has_holiday", "has_payday"))
+            .select("week_start", *keys, "has_holiday", "has_payday"))
 
 
 BUILD_FUTURE_REGRESSORS_SQL = """

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from caskcast.functions.dates import DateLike, as_date, date_lit
 from caskcast.functions.text import round2
 from caskcast.operators import fitting
+from caskcast.operators.relational import check_periods
 from caskcast.sources import sinks
 from caskcast.sources.schemas import SERIES_KEYS
 
@@ -80,8 +81,15 @@ def train(weekly: DataFrame, start: DateLike = TRAIN_START, end: DateLike = TRAI
     ``holiday_region`` joins the regressors (columns ``hol_<name>``);
     indicators that duplicate ``has_holiday`` or never occur are dropped
     per series by the rank check of the fit.
+
+    A series with a missing or repeated week is an error, since its other
+    weeks would be fitted as neighbours.  A table that says which series are
+    ``modelled`` has only those fitted.
     """
     panel = window(weekly, start, end)
+    if "modelled" in panel.columns:
+        panel = panel.where("modelled")
+    check_periods(panel, keys, "week_start", 7)
     regs = list(regressors)
     if holidays is not None:
         names = holiday_names(holidays, holiday_region)
@@ -120,7 +128,7 @@ def forecast_from_models(models: DataFrame, regressor_rows: DataFrame, horizon:
 
 # ---------------------------------------------------------------- scoring
 
-def _mape(actual: Column, predicted: Column) -> Column:
+def mape(actual: Column, predicted: Column) -> Column:
     return round2(F.avg(F.abs(actual - predicted) / F.when(actual != 0, actual)) * F.lit(100))
 
 
@@ -140,7 +148,7 @@ def evaluate(matched: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame
     """
     a, f = F.col("actual"), F.col("forecast_value")
     return (matched.groupBy(*keys)
-            .agg(_mape(a, f).alias("mape_pct"),
+            .agg(mape(a, f).alias("mape_pct"),
                  round2(F.avg(a)).alias("avg_actual_sales"),
                  round2(F.avg(f)).alias("avg_predicted_sales"),
                  F.count(F.lit(1)).alias("weeks_evaluated"))
@@ -359,7 +367,7 @@ def baseline_comparison(model_mape: DataFrame, weekly: DataFrame, rw: DataFrame,
     def mape_of(fc: DataFrame, name: str) -> DataFrame:
         j = fc.select(*keys, "forecast_date", "forecast_value").join(
             actual, list(keys) + ["forecast_date"])
-        return j.groupBy(*keys).agg(_mape(F.col("actual"), F.col("forecast_value")).alias(name))
+        return j.groupBy(*keys).agg(mape(F.col("actual"), F.col("forecast_value")).alias(name))
 
     m = model_mape.select(*keys, F.col("mape_pct").alias("mape_model"))
     out = (m.join(mape_of(rw, "mape_random_walk"), list(keys), "full")

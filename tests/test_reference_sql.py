@@ -11,6 +11,7 @@ from caskcast.functions import calendar as cal
 from caskcast.plans import analysis as an
 from caskcast.plans import features as feat
 from caskcast.plans import forecasting as fc
+from caskcast.plans import panel as pan
 from caskcast.plans import profiling as prof
 from caskcast.plans import quality as qual
 from caskcast.streaming import lines as streams
@@ -51,6 +52,7 @@ WRITING = [
     ("ingest_invoice_lines", qual.VALID_LINES_SQL),
     ("build_weekly_model_input", feat.BUILD_WEEKLY_MODEL_INPUT_SQL),
     ("weekly_panel_direct", feat.BUILD_WEEKLY_MODEL_INPUT_SQL),
+    ("checked_weekly_panel", pan.CHECKED_WEEKLY_PANEL_SQL),
     ("build_future_regressors", feat.BUILD_FUTURE_REGRESSORS_SQL),
     ("series_sparsity_report", an.SERIES_SPARSITY_REPORT_SQL),
     ("intermittency_classes", an.INTERMITTENCY_CLASSES_SQL),
