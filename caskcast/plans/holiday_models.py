@@ -91,13 +91,13 @@ def explain(models: DataFrame, rows: DataFrame, holidays: DataFrame, names: Sequ
 
     effects = {t: coefficient(t) * F.col(t) for t in terms}
     payday = effects.pop("has_payday")
+    holiday = sum(effects.values(), F.lit(0.0))
+    baseline = F.col("noise") + coefficient("intercept")
     weeks = (holidays.where(F.col("region") == region)
              .groupBy(F.trunc("holiday_date", "week").alias("week_start"))
              .agg(F.sort_array(F.collect_set("holiday_name")).alias("holidays")))
     return (steps.join(F.broadcast(weeks), "week_start", "left")
             .select(F.col("week_start").alias("forecast_date"), *keys,
-                    (F.col("noise") + fitting.regressor_value("terms", "beta", terms)).alias("forecast_value"),
-                    (F.col("noise") + coefficient("intercept")).alias("baseline"),
-                    sum(effects.values(), F.lit(0.0)).alias("holiday_effect"),
-                    payday.alias("payday_effect"),
+                    (baseline + holiday + payday).alias("forecast_value"), baseline.alias("baseline"),
+                    holiday.alias("holiday_effect"), payday.alias("payday_effect"),
                     F.coalesce("holidays", F.array().cast("array<string>")).alias("holidays")))
