@@ -230,8 +230,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     total = signed.agg(F.sum("size")).first()[0] or 0
     bits = min(16, max(4, int(total // _PER_SHARD).bit_length() + 1))
     count_grams(docs.select("text"), n, bits, f"{root}/counts")
-    held = save(docs.select("id", prefixes(F.col("text"), n, threshold, f"{root}/counts", bits).alias("p")).where("p is not null")
-                .select("id", "p.*"))
+    # Filtered after it is stored: Spark would work out the prefixes once more to filter by them.
+    held = (save(docs.select("id", prefixes(F.col("text"), n, threshold, f"{root}/counts", bits).alias("p")))
+            .where("p is not null").select("id", "p.*"))
     first = signed.where("size > 0").groupBy("size", "a", "b").agg(F.min("id").alias("first"))
     members = held.join(first.select(F.col("first").alias("id"), "size"), "id")
     postings = save(members.select("id", "size", "parities", F.explode(F.arrays_zip("prefix", "places")).alias("x"))
