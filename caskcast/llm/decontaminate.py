@@ -8,8 +8,11 @@ counts as leaked when some stretch of ``STRETCH`` words, or the whole of a short
 item, agrees in at least 80 % of its words.  The masks are chosen so that each
 such stretch has a hit, wherever its other words are.
 
-Defined cases: a null or empty text has no leak.  Items under ``SHORTEST`` words
-are not searched for, as so few words meet by chance.  Benchmarks of any size
+Items under ``SHORTEST`` words are too short for the masks and count as leaked
+only where all their words stand in a row.
+
+Defined cases: a null or empty text has no leak, and an item without words is in no
+text.  Benchmarks of any size
 work: each ``words_at_once`` words of items are sent to the workers on their own.
 """
 
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskcast.llm.text_arrays import column_bytes, hash_words, row_blocks, text_function
+from caskcast.llm.text_arrays import column_bytes, hash_runs, hash_words, row_blocks, text_function
 
 MASKS = ((0, 1, 2, 3, 5), (0, 1, 2, 5, 6), (0, 1, 3, 6, 7))
 STRETCH = 13
@@ -54,6 +57,7 @@ class BenchmarkIndex:
     first: np.ndarray
     words: np.ndarray
     seeds: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: the items' hashes and places
 
     @staticmethod
     def build(ids: list[int], texts: list[str]) -> BenchmarkIndex:
@@ -68,19 +72,32 @@ class BenchmarkIndex:
             known = np.zeros(1 << _FILTER_BITS, bool)
             known[hashes[order] & np.uint64((1 << _FILTER_BITS) - 1)] = True
             seeds.append((hashes[order], order, known))
-        return BenchmarkIndex(np.array(ids, np.int64), first, words, seeds)
+        sizes, short = np.diff(first), {}
+        for n in range(1, SHORTEST):
+            if len(places := first[:-1][sizes == n]):
+                hashes = hash_runs(words, n)[places]
+                order = np.argsort(hashes, kind="stable")
+                short[n] = hashes[order], places[order]
+        return BenchmarkIndex(np.array(ids, np.int64), first, words, seeds, short)
 
     def leaks(self, words: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
         """The best line-up of each leaked item with each text, sorted by text and item."""
         lines = [np.zeros((0, 3), np.int64)]
-        for mask, (hashes, places, known) in zip(MASKS, self.seeds, strict=True):
-            own = _seeds(words, mask)
-            at = np.flatnonzero(known[own & np.uint64((1 << _FILTER_BITS) - 1)])
-            low, high = np.searchsorted(hashes, own[at], "left"), np.searchsorted(hashes, own[at], "right")
+
+        def line_up(at: np.ndarray, own: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> None:
+            low, high = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
             place = places[_spans(low, high - low)]
             item = np.searchsorted(self.first, place, "right") - 1
             row = np.searchsorted(first, at, "right") - 1
             lines.append(np.column_stack([item, np.repeat(at, high - low) - (place - self.first[item]), np.repeat(row, high - low)]))
+
+        for mask, (hashes, places, known) in zip(MASKS, self.seeds, strict=True):
+            own = _seeds(words, mask)
+            at = np.flatnonzero(known[own & np.uint64((1 << _FILTER_BITS) - 1)])
+            line_up(at, own[at], hashes, places)
+        for n, (hashes, places) in self.short.items():
+            own = hash_runs(words, n)
+            line_up(np.arange(len(own)), own, hashes, places)
         item, start, row = np.unique(np.concatenate(lines), axis=0).T
         sizes = np.diff(self.first)[item]
         ends = np.cumsum(sizes)
@@ -96,6 +113,7 @@ class BenchmarkIndex:
         found = np.zeros(len(item), bool)
         np.logical_or.at(found, line, best * 10 >= stretch * 8)
         total = sums[ends] - sums[ends - sizes]
+        found &= (sizes >= SHORTEST) | (total == sizes)
         item, start, row, total, sizes = (x[found] for x in (item, start, row, total, sizes))
         order = np.lexsort((start, -total, item, row))
         item, start, row, total, sizes = (x[order] for x in (item, start, row, total, sizes))
