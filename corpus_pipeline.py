@@ -42,8 +42,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its bytes again."""
     path = vocabulary_file("byte_bpe_multi_50k.tiktoken")
-    text = F.coalesce("text", F.lit(""))
-    return (docs.select("doc_id", "lang", "source", F.sha2(text.cast("binary"), 256).alias("digest"), byte_bpe.encode(text, path).alias("ids"))
+    text, folder = F.coalesce("text", F.lit("")), new_run_root(spark, "token-ids")
+    # Stored before they are decoded, so that no task runs two Python workers at once.
+    (docs.select("doc_id", "lang", "source", F.sha2(text.cast("binary"), 256).alias("digest"), byte_bpe.encode(text, path).alias("ids"))
+     .write.parquet(folder))
+    return (spark.read.parquet(folder)
             .select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
                     (F.sha2(byte_bpe.decode(F.col("ids"), path), 256) == F.col("digest")).alias("lossless")))
 
