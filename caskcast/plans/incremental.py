@@ -2,7 +2,7 @@
 
 Three ways to absorb new and corrected lines without rebuilding everything:
 
-- ``merge_batches`` appends the load batches it has not seen and reads the
+- ``merge_batches`` commits the load batches it has not seen in order and reads the
   latest version of every line over all of them.
 - ``refresh_daily`` recomputes the stored daily totals of those days that new
   line versions touch, and rewrites only their date partitions.
@@ -42,27 +42,36 @@ def _read_record(spark: SparkSession, path: str) -> str | None:
 
 # ---------------------------------------------------------------- batch upserts
 
-def merge_batches(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+def merge_batches(spark: SparkSession, lines: DataFrame, root: str,
+                  batches_per_commit: int = 500) -> DataFrame:
     """Upsert the load batches that are not committed yet; return the current lines.
 
-    A run appends the rows of all new batches as one load and then records the
-    batch ids it holds, which commits them.  Earlier loads are never rewritten.  A
-    load without that record is not read, and the next run writes it again, so a
-    stop at any point leaves nothing twice and nothing out.  As an upsert keeps the
-    version with the greatest ``loaded_at``, the latest versions over all loads are
-    what applying the batches one at a time gives.
+    Batches are applied in the order of their first row's ``loaded_at``.  A
+    commit appends the rows of the next ``batches_per_commit`` batches as one
+    load and then records their ids; a nightly run has one new batch, and only
+    the first run has thousands.  Earlier loads are never rewritten.  A load
+    without its record is not read and is written again, so a stop keeps all
+    commits before it and leaves nothing twice and nothing out.  As an upsert
+    keeps the version with the greatest ``loaded_at``, the latest versions over
+    all loads are what applying the batches one at a time gives.
     """
-    loads, done = [], None
-    while sinks.is_complete(spark, path := f"{root}/loads/{len(loads):06d}", {"load": len(loads)}):
-        ids = spark.read.schema("batch_id bigint").parquet(f"{path}/batches")
-        done = ids if done is None else done.union(ids)
+    loads, done = [], spark.createDataFrame([], "batch_id bigint")
+    while sinks.is_complete(spark, _load_path(root, len(loads)), {"load": len(loads)}):
+        path = _load_path(root, len(loads))
+        done = done.union(spark.read.schema("batch_id bigint").parquet(f"{path}/batches"))
         loads.append(f"{path}/lines")
-    new = lines if done is None else lines.join(done, "batch_id", "left_anti")
-    new = new.select(*[f.name for f in INVOICE_LINES.fields])
-    if not new.isEmpty():
-        sinks.replace_table(new, f"{path}/lines")
-        written = spark.read.schema(INVOICE_LINES).parquet(f"{path}/lines")
-        sinks.replace_table(written.select("batch_id").distinct(), f"{path}/batches")
+    # One row per nightly load.
+    arrived = lines.groupBy("batch_id").agg(F.min("loaded_at").alias("first"))
+    new = [r["batch_id"] for r in (
+        arrived.join(done.toDF("known"), F.col("batch_id").eqNullSafe(F.col("known")), "left_anti")
+        .orderBy("first", "batch_id").collect())]
+    for at in range(0, len(new), batches_per_commit):
+        path, ids = _load_path(root, len(loads)), new[at:at + batches_per_commit]
+        held = F.col("batch_id").isin([i for i in ids if i is not None])
+        if None in ids:
+            held = held | F.col("batch_id").isNull()
+        sinks.replace_table(lines.where(held).select(*[f.name for f in INVOICE_LINES.fields]), f"{path}/lines")
+        sinks.replace_table(spark.createDataFrame([(i,) for i in ids], "batch_id bigint"), f"{path}/batches")
         sinks.mark_complete(spark, path, {"load": len(loads)})
         loads.append(f"{path}/lines")
     if not loads:
@@ -70,6 +79,10 @@ def merge_batches(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame
     return latest_versions(spark.read.schema(INVOICE_LINES).parquet(*loads))
 
 
+def _load_path(root: str, number: int) -> str:
+    return f"{root}/loads/{number:06d}"
+
+
 # ---------------------------------------------------------------- daily refresh
 
 def _micros(t: dt.datetime) -> int:

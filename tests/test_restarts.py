@@ -71,15 +71,44 @@ def test_merge_takes_in_later_batches_and_resumes_after_a_stop(spark, odd_dir):
     root = fresh("merge")
     early = lines.where(f"batch_id <= {middle}")
     assert rows(inc.merge_batches(spark, early, root)) == rows(latest_versions(early))
+    loads = len(os.listdir(os.path.join(root, "loads")))
     first_load = files_of(os.path.join(root, "loads", "000000", "lines"))
     full = rows(inc.merge_batches(spark, lines, root))
     assert full == rows(latest_versions(lines))
     assert first_load == files_of(os.path.join(root, "loads", "000000", "lines"))
     # Forget the last commit, as if the run had stopped before it.
-    sinks.mark_complete(spark, os.path.join(root, "loads", "000001"), {"stopped": True})
+    after = len(os.listdir(os.path.join(root, "loads")))
+    assert after > loads
+    sinks.mark_complete(spark, os.path.join(root, "loads", f"{after - 1:06d}"), {"stopped": True})
     assert rows(inc.merge_batches(spark, lines, root)) == full
     assert rows(inc.merge_batches(spark, lines, root)) == full
-    assert len(os.listdir(os.path.join(root, "loads"))) == 2
+    assert len(os.listdir(os.path.join(root, "loads"))) == after
+
+
+def test_merge_stopped_between_two_commits_keeps_the_first(spark, odd_dir, monkeypatch):
+    lines = tables.invoice_lines(spark, odd_dir).where("loaded_at < '2017-06-01'")
+    lines = lines.withColumn("batch_id", F.when(F.col("batch_id") % 50 != 0, F.col("batch_id")))  # some ids are null
+    root, commits, mark = fresh("merge-stop"), [], sinks.mark_complete
+
+    def stop_at_second(*args):
+        commits.append(args)
+        if len(commits) == 2:
+            raise RuntimeError("stopped")
+        mark(*args)
+
+    monkeypatch.setattr(sinks, "mark_complete", stop_at_second)
+    with pytest.raises(RuntimeError):
+        inc.merge_batches(spark, lines, root, batches_per_commit=150)
+    kept = files_of(os.path.join(root, "loads", "000000"))
+    want = rows(latest_versions(lines))
+    assert rows(inc.merge_batches(spark, lines, root, batches_per_commit=150)) == want
+    assert kept == files_of(os.path.join(root, "loads", "000000"))
+    made = len(os.listdir(os.path.join(root, "loads")))
+    assert made > 2 and rows(inc.merge_batches(spark, lines, root)) == want
+    assert len(os.listdir(os.path.join(root, "loads"))) == made
+    first = spark.read.parquet(f"{root}/loads/000000/lines").groupBy("batch_id").agg(F.min("loaded_at")).agg(F.max("min(loaded_at)")).first()[0]
+    second = spark.read.parquet(f"{root}/loads/000001/lines").groupBy("batch_id").agg(F.min("loaded_at")).agg(F.min("min(loaded_at)")).first()[0]
+    assert first <= second
 
 
 def test_daily_refresh_stopped_before_its_record_is_repeated_harmlessly(spark, odd_dir):
