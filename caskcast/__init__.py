@@ -10,7 +10,7 @@ Sub-packages:
 
 - ``sources``   table schemas, validated readers and table writers
 - ``functions`` column expressions (dates, calendar flags, text, money)
-- ``operators`` reusable DataFrame operators (densify, latest versions,
+- ``operators`` reusable DataFrame operators (gap filling, latest versions,
                 top-k, the ARIMA kernel and its grouped fit)
 - ``plans``     the analytical jobs, one module per stage of the workflow
 - ``streaming`` Structured Streaming versions of the ingest and totals jobs

@@ -12,7 +12,6 @@ model steps to regressor rows plus ``beta . x``, all in JVM expressions.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from statistics import NormalDist
 
@@ -204,7 +203,3 @@ def fit_ar1_models(panel: DataFrame, keys: Sequence[str], time: str, value: str,
 
     ship_package(panel.sparkSession)
     return data.repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
-
-
-def weekly_dates(start: dt.date, steps: int) -> list[dt.date]:
-    return [start + dt.timedelta(days=7 * i) for i in range(steps)]

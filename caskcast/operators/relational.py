@@ -47,23 +47,6 @@ def with_series_dates(series: DataFrame, start: DateLike, end: DateLike,
         name, F.explode(F.sequence(F.lit(s), F.lit(e), F.expr(f"INTERVAL {step_days} DAYS"))))
 
 
-def densify(sparse: DataFrame, series: DataFrame, keys: Sequence[str], time: str,
-            measures: dict[str, Column], start: DateLike, end: DateLike,
-            step_days: int = 1, carry: Sequence[str] = ()) -> DataFrame:
-    """Left-join sparse per-period sums onto every period of every series.
-
-    ``measures`` maps an output column to the zero-filled expression over the
-    joined row, e.g. ``{"daily_sales": coalesce(col("s"), lit(0))}``.
-    ``carry`` names per-series columns of ``series`` copied onto each period.
-    Periods outside the range drop out.
-    """
-    grid = with_series_dates(series.select(*keys, *carry), start, end, name=time,
-                             step_days=step_days)
-    joined = grid.join(sparse, list(keys) + [time], "left")
-    return joined.select(*keys, *carry, time,
-                         *[expr.alias(name) for name, expr in measures.items()])
-
-
 def fill_gaps(sparse: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str],
               start: DateLike, end: DateLike, step_days: int = 1) -> DataFrame:
     """Give every series one row per period from ``start`` to ``end``, with 0 where it has none.

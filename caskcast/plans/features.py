@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from caskcast.functions.calendar import daily_calendar, future_week_flags, weekly_calendar
 from caskcast.functions.dates import DateLike, as_date, monday_of, week_start, year_bounds
 from caskcast.functions.text import money_sum, round_money
-from caskcast.operators.relational import densify, exclude_listed_names
+from caskcast.operators.relational import exclude_listed_names, fill_gaps
 from caskcast.sources.schemas import MONEY, SERIES_KEYS, STAGED_COLUMNS
 from caskcast.sources import sinks
 
@@ -166,28 +166,29 @@ def build_daily(staged: DataFrame, directory: DataFrame, exclusions: DataFrame,
 
     Exclusions are applied to raw names before any renaming; the name of a
     series is its store's directory name (null when absent).  Each series
-    gets every date of the spine, even before its first sale.  Days are
-    summed before the grid is built, so the only wide join is one sparse
-    table against the grid; store names join the series list, not the grid,
-    and the calendar (bounded by the spine) is broadcast.
+    gets every date of the spine, even before its first sale.  The lines are
+    read once: days are summed and named while they are sparse, and each row
+    is then repeated for the empty days after it, so the dense rows are never
+    joined to a grid or shuffled.  The calendar (bounded by the spine) is
+    broadcast.
     """
-    spark = staged.sparkSession
     start, end = config.spine
-    sums = daily_sums(clean_lines(staged, exclusions))
-    # Names are joined to the series list, one row per series, before the
-    # grid multiplies it by the number of days.
     names = directory.select("store_number", "store_name").dropDuplicates(["store_number"])
-    series = sums.select(*SERIES_KEYS).distinct().join(names, "store_number", "left")
-    dense = densify(
-        sums, series, SERIES_KEYS, "date",
-        {"daily_sales": F.coalesce(F.col("_sales"), F.lit(0)).cast(MONEY),
-         "daily_bottles": F.coalesce(F.col("_bottles"), F.lit(0)).cast("bigint"),
-         "daily_liters": F.coalesce(F.col("_liters"), F.lit(0)).cast(MONEY)},
-        start, end, carry=["store_name"])
-    cal = daily_calendar(spark, holidays, start, end, region=config.holiday_region)
+    sums = daily_sums(on_spine(clean_lines(staged, exclusions), start, end)).select(
+        *SERIES_KEYS, "date", F.col("_sales").cast(MONEY).alias("daily_sales"),
+        F.col("_bottles").alias("daily_bottles"), F.col("_liters").cast(MONEY).alias("daily_liters"))
+    dense = fill_gaps(sums.join(names, "store_number", "left"), SERIES_KEYS, "date",
+                      ["daily_sales", "daily_bottles", "daily_liters"], start, end)
+    cal = daily_calendar(staged.sparkSession, holidays, start, end, region=config.holiday_region)
     return dense.join(F.broadcast(cal), "date").select(*DAILY_COLUMNS)
 
 
+def on_spine(cleaned: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """Lines with their date, or null outside the range: they still show that their series exists."""
+    inside = F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end)))
+    return cleaned.withColumn("date", F.when(inside, F.col("date")))
+
+
 BUILD_DAILY_MODEL_INPUT_SQL = """
 WITH staged AS (
   SELECT * FROM invoice_lines
@@ -272,22 +273,16 @@ def weekly_direct(staged: DataFrame, exclusions: DataFrame, holidays: DataFrame,
                   config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """The weekly table straight from staged lines, without the dense daily table.
 
-    Lines are summed per series and week first; the grid then has one row
-    per series and week (7 times fewer than the daily grid) and the weekly
-    calendar, bounded by the spine, supplies the flags and day counts of
-    weeks without sales.
+    Lines are summed per series and week first, and only weekly gaps are
+    filled (7 times fewer rows than the daily table has).  The weekly calendar,
+    bounded by the spine, supplies the flags and day counts.
     """
-    spark = staged.sparkSession
     start, end = config.spine
-    cleaned = clean_lines(staged, exclusions)
-    sums = (cleaned.where(F.col("date").between(F.lit(start), F.lit(end))).groupBy("store_number", "category_name", week_start("date").alias("week_start"))
-            .agg(F.sum("sale_dollars").alias("_sales")))
-    series = (cleaned.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-              .select(*SERIES_KEYS))
-    dense = densify(sums, series, SERIES_KEYS, "week_start",
-                    {"weekly_sales": F.coalesce(F.col("_sales"), F.lit(0)).cast(MONEY)},
-                    monday_of(start), monday_of(end), step_days=7)
-    cal = weekly_calendar(spark, holidays, start, end, region=config.holiday_region)
+    sums = (on_spine(clean_lines(staged, exclusions), start, end)
+            .groupBy(*SERIES_KEYS, week_start("date").alias("week_start"))
+            .agg(F.sum("sale_dollars").cast(MONEY).alias("weekly_sales")))
+    dense = fill_gaps(sums, SERIES_KEYS, "week_start", ["weekly_sales"], monday_of(start), monday_of(end), 7)
+    cal = weekly_calendar(staged.sparkSession, holidays, start, end, region=config.holiday_region)
     return dense.join(F.broadcast(cal), "week_start").select(*WEEKLY_COLUMNS)
 
 

@@ -20,30 +20,19 @@ PARAMS_FOLDER = "_caskcast_params"
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  cluster_by: list[str] | None = None,
-                  partitions: int | None = None, balanced: bool = False) -> None:
+                  cluster_by: list[str] | None = None) -> None:
     """Create or wholly replace a Parquet table.
 
-    With ``partition_by`` the rows are range-partitioned on the partition
-    columns followed by ``cluster_by`` before writing.  A large date therefore
-    spreads over several tasks instead of landing in one, and every file
-    holds rows sorted by the cluster keys, so row-group statistics let
-    readers skip data on those keys.  ``balanced`` says every partition
-    value holds about the same number of rows (a dense grid has one row per
-    series and date); the rows are then hash-partitioned on the partition
-    columns, which needs no sampling pass over the input.
+    With ``partition_by`` the rows are rebalanced by the partition columns in
+    one shuffle, without a sampling pass: adaptive execution joins small dates
+    in one task and splits a large one over several.  Every file holds rows
+    sorted by the cluster keys, so row-group statistics let readers skip data
+    on those keys.
     """
     writer_df = df
     if partition_by:
-        order = list(partition_by) + list(cluster_by or [])
-        if balanced:
-            writer_df = (writer_df.repartition(partitions, *partition_by) if partitions
-                         else writer_df.repartition(*partition_by))
-        elif partitions:
-            writer_df = writer_df.repartitionByRange(partitions, *order)
-        else:
-            writer_df = writer_df.repartitionByRange(*order)
-        writer_df = writer_df.sortWithinPartitions(*order)
+        writer_df = (df.hint("rebalance", *partition_by)
+                     .sortWithinPartitions(*partition_by, *(cluster_by or [])))
     elif cluster_by:
         writer_df = writer_df.sortWithinPartitions(*cluster_by)
     writer = writer_df.write.mode("overwrite")
@@ -68,10 +57,3 @@ def is_complete(spark: SparkSession, path: str, params: dict) -> bool:
     except AnalysisException:
         return False
     return len(rows) == 1 and rows[0]["params"] == record
-
-
-def read_back(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

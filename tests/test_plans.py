@@ -57,3 +57,10 @@ def test_fit_is_a_grouped_map_after_an_explicit_repartition(spark, small_dir):
     plan = plan_of(fc.train(weekly))
     assert "FlatMapGroupsInPandas" in plan
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_daily_table_reads_the_lines_once_and_shuffles_only_sparse_rows(spark, small_dir):
+    plan = jobs.daily_model_input(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("invoice_lines.parquet") == 1
+    after_filling = plan[:plan.index("Generate explode(CASE WHEN")]
+    assert "Exchange hashpartitioning" not in after_filling and "SortMergeJoin" not in after_filling
