@@ -122,7 +122,9 @@ def weekly_model_input(spark: SparkSession, data_dir: str,
 
 
 def audit_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.audit_daily(daily_model_input(spark, data_dir))
+    lines, directory, exclusions, _ = _inputs(spark, data_dir)
+    config = feat.FeatureConfig()
+    return feat.audit_sums(feat.named_sums(feat.stage(lines, config), directory, exclusions, config), *config.spine)
 
 
 def build_weekly_model_input(spark: SparkSession, data_dir: str) -> DataFrame:

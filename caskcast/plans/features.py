@@ -173,16 +173,25 @@ def build_daily(staged: DataFrame, directory: DataFrame, exclusions: DataFrame,
     broadcast.
     """
     start, end = config.spine
-    names = directory.select("store_number", "store_name").dropDuplicates(["store_number"])
-    sums = daily_sums(on_spine(clean_lines(staged, exclusions), start, end)).select(
-        *SERIES_KEYS, "date", F.col("_sales").cast(MONEY).alias("daily_sales"),
-        F.col("_bottles").alias("daily_bottles"), F.col("_liters").cast(MONEY).alias("daily_liters"))
-    dense = fill_gaps(sums.join(names, "store_number", "left"), SERIES_KEYS, "date",
+    dense = fill_gaps(named_sums(staged, directory, exclusions, config), SERIES_KEYS, "date",
                       ["daily_sales", "daily_bottles", "daily_liters"], start, end)
     cal = daily_calendar(staged.sparkSession, holidays, start, end, region=config.holiday_region)
     return dense.join(F.broadcast(cal), "date").select(*DAILY_COLUMNS)
 
 
+def named_sums(staged: DataFrame, directory: DataFrame, exclusions: DataFrame,
+               config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """The rows of the daily table that have lines, with the directory's store names.
+
+    A series with lines outside the spine also has a row without a date.
+    """
+    names = directory.select("store_number", "store_name").dropDuplicates(["store_number"])
+    return (daily_sums(on_spine(clean_lines(staged, exclusions), *config.spine))
+            .select(*SERIES_KEYS, "date", F.col("_sales").cast(MONEY).alias("daily_sales"),
+                    F.col("_bottles").alias("daily_bottles"), F.col("_liters").cast(MONEY).alias("daily_liters"))
+            .join(names, "store_number", "left"))
+
+
 def on_spine(cleaned: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Lines with their date, or null outside the range: they still show that their series exists."""
     inside = F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end)))
@@ -253,6 +262,18 @@ def audit_daily(daily: DataFrame) -> DataFrame:
                  F.count_if(F.col("daily_sales") == 0).alias("zero_sales_days")))
 
 
+def audit_sums(sums: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """The same audit from the daily table's sparse rows alone: every other day is a zero-sales day."""
+    first, last = as_date(start), as_date(end)
+    days = (last - first).days + 1
+    sales = F.when(F.col("date").isNotNull(), F.col("daily_sales"))
+    return (sums.groupBy("store_number", "store_name", "category_name")
+            .agg(round_money(F.coalesce(F.sum(sales), F.lit(0))).alias("total_sales"),
+                 (F.lit(days) - F.count_if(sales != 0)).alias("zero_sales_days"))
+            .select("store_number", "store_name", "category_name", F.lit(days).cast("bigint").alias("total_rows"),
+                    F.lit(first).alias("earliest"), F.lit(last).alias("latest"), "total_sales", "zero_sales_days"))
+
+
 # ---------------------------------------------------------------- weekly
 
 def weekly_rollup(daily: DataFrame) -> DataFrame:

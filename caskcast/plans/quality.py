@@ -27,10 +27,9 @@ def _opposite_sign(measure: str) -> Column:
             & ((F.col(measure) * F.col("bottles_sold")) < F.lit(0)))
 
 
-def first_broken_rule(prefix: str = "") -> Column:
+def first_broken_rule() -> Column:
     """The first validation rule a line breaks, or null for a valid line."""
-    def c(name: str) -> Column:
-        return F.col(prefix + name)
+    c = F.col
     checks = [
         ("null_date", c("date").isNull()),
         ("null_store", c("store_number").isNull()),

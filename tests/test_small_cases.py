@@ -74,6 +74,8 @@ def test_dirty_sales_daily_and_weekly(dirty):
     audit = {(r.store_number, r.category_name): r.zero_sales_days
              for r in feat.audit_daily(daily).collect()}
     assert audit == {("A", "X"): 11, ("B", "Y"): 13}
+    sparse = feat.audit_sums(feat.named_sums(staged, directory, exclusions, CONFIG), *CONFIG.spine)
+    assert sorted(map(tuple, sparse.collect())) == sorted(map(tuple, feat.audit_daily(daily).collect()))
     names = {r.store_number: r.store_name for r in daily.select("store_number", "store_name").distinct().collect()}
     assert names == {"A": "Alpha", "B": "Beta"}
     weekly = {(r.store_number, r.category_name, r.week_start): r
