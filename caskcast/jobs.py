@@ -21,9 +21,14 @@ from caskcast.plans import quality as qual
 from caskcast.plans import forecasting as fc
 from caskcast.plans import holiday_models as hol
 from caskcast.plans import incremental as inc
+from caskcast.plans import late_lines as late
+from caskcast.plans import outlook as out
 from caskcast.plans import panel as pan
 from caskcast.plans import pipeline as pipe
+from caskcast.plans import pooled
+from caskcast.plans import purchasing as buy
 from caskcast.plans import reconciliation as rec
+from caskcast.plans import refits
 from caskcast.plans import scheduled_runs as runs
 from caskcast.plans import selection as sel
 from caskcast.operators import fitting
@@ -397,6 +402,61 @@ def forecast_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.reconcile(spark.read.schema(rec.BASE_SCHEMA).parquet(f"{root}/base"), f"{root}/equations")
 
 
+def twelve_week_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the total sales of the coming twelve weeks per series and store, with a 90% range."""
+    root = new_run_root(spark, "twelve_week_outlook")
+    panel = _checked_panel(spark, data_dir, root)
+    fc.save_models(fc.train(panel, pan.FIRST_WEEK, pan.LAST_WEEK), f"{root}/models")
+    return out.total_outlook(fc.load_models(spark, f"{root}/models"), panel, tables.holiday_calendar(spark, data_dir))
+
+
+def complete_recent_weeks(spark: SparkSession, data_dir: str, as_of=late.AS_OF) -> DataFrame:
+    """Estimate the full sales of the latest weeks, and write the panel that a forecast of that date starts from."""
+    root = new_run_root(spark, "complete_recent_weeks")
+    lines, _, exclusions, holidays = _inputs(spark, data_dir)
+    sinks.replace_table(late.seen_by_age(lines, exclusions, as_of), f"{root}/first_seen")
+    seen = spark.read.parquet(f"{root}/first_seen")
+    sinks.replace_table(late.estimate_recent(seen, as_of), f"{root}/estimates")
+    estimates = spark.read.parquet(f"{root}/estimates")
+    pan.write_panel(late.complete_panel(pan.panel_on(seen, as_of, holidays), estimates), f"{root}/panel")
+    return estimates
+
+
+def refresh_stale_models(spark: SparkSession, data_dir: str, models_as_of=refits.MODELS_AS_OF) -> DataFrame:
+    """Fit models to the lines loaded before a date, then refit those that later loads made stale."""
+    root = new_run_root(spark, "refresh_stale_models")
+    lines, _, exclusions, holidays = _inputs(spark, data_dir)
+    sinks.replace_table(pan.first_seen(lines, exclusions, [models_as_of, pan.ALL_LOADED], last=fc.TRAIN_END),
+                        f"{root}/first_seen")
+    seen = spark.read.parquet(f"{root}/first_seen")
+    pan.write_panel(pan.panel_on(seen, models_as_of, holidays, last=fc.TRAIN_END), f"{root}/panel")
+    fc.save_models(fc.train(pan.read_panel(spark, f"{root}/panel"), pan.FIRST_WEEK, fc.TRAIN_END), f"{root}/models")
+    sinks.replace_table(refits.history_changes(seen, models_as_of), f"{root}/changes")
+    changes = spark.read.parquet(f"{root}/changes")
+    refits.refresh_models(spark, seen, changes, holidays, f"{root}/models", f"{root}/refresh")
+    return changes
+
+
+def pooled_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the holdout weeks by one model of all series, beside what was sold."""
+    root = new_run_root(spark, "pooled_series_forecast")
+    panel = _checked_panel(spark, data_dir, root)
+    pooled.train(panel, f"{root}/model")
+    held_out = fc.window(panel.where("modelled"), fc.HOLDOUT_START, fc.TRAIN_END + fc.HORIZON * pan.WEEK)
+    return pooled.forecast(spark, f"{root}/model", held_out)
+
+
+def item_purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the published forecast into bottles and cases per store and item."""
+    root = new_run_root(spark, "item_purchase_plan")
+    totals = buy.forecast_totals(best_method_forecast(spark, data_dir))
+    sinks.replace_table(buy.item_mix(tables.invoice_lines(spark, data_dir)), f"{root}/item_mix")
+    mix = spark.read.parquet(f"{root}/item_mix")
+    sinks.replace_table(buy.series_without_items(totals, mix), f"{root}/series_without_items")
+    sinks.replace_table(buy.purchase_plan(totals, mix, tables.products(spark, data_dir)), f"{root}/purchase_plan")
+    return spark.read.parquet(f"{root}/purchase_plan")
+
+
 # ---------------------------------------------------------------- calendars and diagnostics
 
 def daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,31 @@ def regressor_value(terms_col: str, beta_col: str, regressors: Sequence[str]) ->
             F.concat(F.lit("no value of regressor "), x["t"])).cast("double")))
 
 
+def total_standard_error(horizon: int) -> Column:
+    """Standard error of the sum of a model's first ``horizon`` forecasts, coefficients taken as known.
+
+    The innovation of a step enters every later step with the weights of the
+    model's moving-average form, so it enters the sum with their running total.
+    Summing once more for each difference turns the ARMA weights into those of
+    the undifferenced series.
+    """
+    zero = F.lit(0.0)
+
+    def running(values: Column) -> Column:
+        return F.aggregate(values, F.array().cast("array<double>"), lambda done, v: F.concat(
+            done, F.array(v + F.coalesce(F.get(done, F.size(done) - 1), zero))))
+
+    def next_weight(weights: Column, k: Column) -> Column:
+        products = F.zip_with("ar", F.reverse(weights), lambda a, w: F.coalesce(a * w, zero))
+        return F.concat(weights, F.array(F.coalesce(F.get("ma", k), zero)
+                                         + F.aggregate(products, zero, lambda total, x: total + x)))
+
+    later = F.sequence(F.lit(0), F.lit(horizon - 2)) if horizon > 1 else F.array().cast("array<int>")
+    arma = F.aggregate(later, F.array(F.lit(1.0)), next_weight)
+    weights = F.aggregate(F.sequence(F.lit(0), F.col("d")), arma, lambda w, _: running(w))
+    return F.sqrt(F.col("sigma2") * F.aggregate(weights, zero, lambda total, w: total + w * w))
+
+
 def model_steps(models: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
     """One row per model and forecast step with the stored noise path and error."""
     too_far = models.where(F.col("horizon") < horizon).select(*keys).limit(1).collect()
