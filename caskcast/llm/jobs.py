@@ -91,9 +91,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the benchmark items that occur in documents, with the place and the number of equal words."""
-    indexes = decontaminate.build_indexes(read_table(spark, data_dir, "benchmark"))
-    return (read_table(spark, data_dir, "documents")
-            .select("doc_id", F.explode(decontaminate.find_leaks(F.col("text"), indexes)).alias("leak")).select("doc_id", "leak.*"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return (decontaminate.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+            .select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*"))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    indexes = decontaminate.build_indexes(read_table(spark, data_dir, "benchmark"))
-    return docs.where(F.size(decontaminate.find_leaks(F.col("text"), indexes)) == 0)
+    found = decontaminate.find_leaks(docs, read_table(spark, data_dir, "benchmark"), name="_leaks")
+    return found.where(F.size("_leaks") == 0).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

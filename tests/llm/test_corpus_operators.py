@@ -267,13 +267,12 @@ def test_every_leak_within_tolerance_is_found(spark, odd, empty):
     rows.append((len(rows), " ".join(items[3][10:24]), 3))
     clean = [" ".join(items[3][:6]), " ".join(items[4][:4]), made_up_text(rng, 300)]
     docs = spark.createDataFrame([r[:2] for r in rows] + [(1000 + i, t) for i, t in enumerate(clean)], "doc_id long, text string")
-    indexes = decontaminate.build_indexes(benchmark, words_at_once=10)
-    assert len(indexes) > 1
-    found = docs.select("doc_id", F.explode(decontaminate.find_leaks(F.col("text"), indexes)).alias("leak")).collect()
+    found = decontaminate.find_leaks(docs, benchmark.unionAll(benchmark)).select("doc_id", F.explode("leaks").alias("leak")).collect()
     assert sorted((r["doc_id"], r["leak"]["item_id"]) for r in found) == [(i, item) for i, _, item in rows]
-    assert odd.where(F.size(decontaminate.find_leaks(F.col("text"), indexes)) > 0).count() == 0
-    nothing = decontaminate.build_indexes(benchmark.limit(0))
-    assert docs.where(F.size(decontaminate.find_leaks(F.col("text"), nothing)) > 0).count() == 0
+    kept = decontaminate.find_leaks(odd, benchmark)
+    assert kept.columns == [*odd.columns, "leaks"] and kept.where(F.size("leaks") == 0).count() == odd.count()
+    assert decontaminate.find_leaks(docs, benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
+    assert decontaminate.find_leaks(empty, benchmark).count() == 0
 
 
 def test_short_items_leak_only_whole_and_in_order(spark):
@@ -281,5 +280,5 @@ def test_short_items_leak_only_whole_and_in_order(spark):
     texts = ["x one TWO three y", "one two", "three one two four", "a b c d e f", "a b c d e f g", "g yes", None, "", "one two x three"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
-    found = docs.select("doc_id", F.explode(decontaminate.find_leaks(F.col("text"), decontaminate.build_indexes(benchmark))).alias("leak"))
+    found = decontaminate.find_leaks(docs, benchmark).select("doc_id", F.explode("leaks").alias("leak"))
     assert sorted((r["doc_id"], r["leak"]["item_id"], r["leak"]["first_word"]) for r in found.collect()) == [(0, 0, 1), (0, 5, 1), (4, 2, 0), (5, 1, 1)]
