@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskcast.llm.text_arrays import column_bytes, hash_runs, hash_words, prepare_session, row_blocks, text_function
@@ -181,7 +181,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     lines.write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines").select(F.col("key").alias("_text_key"), F.col("lines").alias("_lines"))
 
-    # Texts without a line-up are not sent to Python again.
-    needed: Column = F.when(F.col("_lines").isNotNull(), F.col(text))
-    return (docs.join(lines, key == F.col("_text_key"), "left")
-            .select(*[docs[c] for c in docs.columns], F.arrow_udf(_compare, _kind(_LEAK))(needed, F.col("_lines")).alias(name)))
+    # Only texts that may have a line-up are joined with them; the others stay where they are.
+    # The table that tells them apart has at most 2 ** FILTER_BITS rows as well.
+    low = F.broadcast(lines.select(F.col("_text_key").bitwiseAND(int(_LOW_BITS)).alias("_low")).distinct())
+    same_low = key.bitwiseAND(int(_LOW_BITS)) == F.col("_low")
+    checked = (docs.join(low, same_low, "left_semi").join(lines, key == F.col("_text_key"), "left")
+               .withColumn(name, F.arrow_udf(_compare, _kind(_LEAK))(F.col(text), F.col("_lines")))
+               .drop("_text_key", "_lines"))
+    return checked.unionByName(docs.join(low, same_low, "left_anti").withColumn(name, F.array().cast(_kind(_LEAK))))
