@@ -1,45 +1,45 @@
 """Structured Streaming jobs over the invoice-line feed.
 
-All three jobs read the delivered line files with ``readStream`` and a
-declared schema, and process each micro-batch in ``foreachBatch`` with
-batch DataFrame operations.  Progress is tracked by the stream checkpoint;
-every sink is written so that replaying a micro-batch after a failure
-changes nothing:
-
-- per-line state (the counted version of each line id) lives in a table
-  partitioned by a hash bucket of the id, so a micro-batch rewrites only
-  the buckets its ids fall in;
-- totals live in a table partitioned by sale date or week, and every row of
-  a rewritten partition carries the id of the micro-batch that wrote it, so
-  a replayed micro-batch skips partitions it already updated;
-- totals are written before the line state, so a failure between the two
-  leaves the state unchanged and the replay recomputes the same changes.
-
-A correction retracts the contribution of the version it replaces and
-adds its own; an exact repeat has the same ``loaded_at`` as the counted
-version and changes nothing.  The state is bounded by the number of line
-ids, and each micro-batch touches only the partitions of its own rows.
+All jobs read the delivered line files with ``readStream`` and a declared
+schema.  What has to be remembered between micro-batches lies in Spark's own
+streaming state, keyed by line id or by total:
+
+- the current lines are an aggregation by line id that keeps the greatest
+  ``loaded_at``;
+- for the totals, the state of a line id is its counted version.  A newer one
+  emits two changes, which take the old version out of its total and put the new
+  one into its own.  A second stream adds the changes up per series and period.
+
+Both aggregations emit the whole new row of each key that a micro-batch touches,
+so writing it twice does no harm.  ``upsert_days`` puts these rows into tables with
+one folder per day or week and rewrites only the folders of the touched keys.
+Rows that only need to be kept, such as invalid and late ones, go to plain file sinks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from functools import reduce
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from caskcast.functions.dates import utc_date, week_start
-from caskcast.operators.relational import latest_versions
 from caskcast.plans import quality as qual
+from caskcast.session import ship_package
+from caskcast.sources import sinks
 from caskcast.sources.schemas import INVOICE_LINES, MONEY
 
-# Hash buckets of the per-line state.  A micro-batch rewrites the buckets
-# its ids fall in, so at scale this should grow with the number of line ids
-# (each bucket a few hundred megabytes).
-BUCKETS = 64
 KEYS = ["store_number", "category_name"]
+LINE_COLUMNS = [f.name for f in INVOICE_LINES.fields]
+
+#: A line version as it counts in totals: money and liters in hundredths, dates as days since 1970.
+#: ``lines`` is 1, or 0 for a version without a date, store or category, which is in no total.
+VERSION = ("version long, store_number string, category_name string, day int, "
+           "cents long, bottles long, centilitres long, lines long, load_day int")
 
 
 def line_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -57,194 +57,174 @@ def line_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.parquet(folder)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None while nothing has been written there."""
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
 
+# ---------------------------------------------------------------- sinks
 
-def _overwrite_partitions(df: DataFrame, path: str, staging: str, partition: str) -> None:
-    """Replace the partitions of ``path`` present in ``df`` via a staging copy."""
-    spark = df.sparkSession
-    cols = [c for c in df.columns if c != partition] + [partition]
-    df.select(*cols).write.mode("overwrite").partitionBy(partition).parquet(staging)
-    (spark.read.schema(df.select(*cols).schema).parquet(staging).select(*cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+def append_rows(rows: DataFrame, path: str, checkpoint: str) -> None:
+    """Append everything available to a Parquet table, each row exactly once, and stop."""
+    (rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def _bucket(col: str = "invoice_line_id", buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def upsert_rows(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand the changed rows of everything available to ``handle``, and stop."""
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the state is read and updated once, however often the rows are used
+        if not batch.isEmpty():
+            handle(batch, batch_id)
+        batch.unpersist()
 
+    (rows.writeStream.outputMode("update").foreachBatch(once).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
-def upsert_lines(batch: DataFrame, path: str, staging: str) -> None:
-    """Upsert rows into a current-lines table: the greater ``loaded_at`` wins per id.
 
-    Replaying the same rows gives the same table, so no batch record is needed.
+def upsert_days(changed: DataFrame, batch_id: int, path: str, keys: list[str], day: str) -> None:
+    """Put rows into a table with one folder per ``day``, in place of the rows with their keys.
+
+    ``changed`` must name every day on which its keys have stood.  The new folders are
+    first written aside and recorded as complete.  A micro-batch that is repeated after a
+    stop copies them again, so folders that the stop left half replaced lose no row.
     """
-    spark = batch.sparkSession
-    incoming = latest_versions(batch).withColumn("_bucket", _bucket())
-    schema = T.StructType(INVOICE_LINES.fields + [T.StructField("_bucket", T.IntegerType())])
-    touched = incoming.select("_bucket").distinct()
-    current = _read_or_empty(spark, path, schema).join(touched, "_bucket", "left_semi")
-    merged = latest_versions(current.unionByName(incoming))
-    _overwrite_partitions(merged, path, staging, "_bucket")
+    spark, staged, record = changed.sparkSession, f"{path}_staged", {"batch": batch_id}
+    stored = _stored(spark, path)
+    if stored is not None:
+        if not sinks.is_complete(spark, staged, record):
+            days = [r[0] for r in changed.select(day).distinct().collect()]  # at most one per day of the calendar
+            mine = changed.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+            same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+            kept = stored.where(F.col(day).isin(days)).join(mine, same, "left_anti")
+            sinks.replace_table(kept.unionByName(changed), staged, [day])
+            sinks.mark_complete(spark, staged, record)
+        changed = spark.read.schema(changed.schema).parquet(staged)
+    else:
+        changed = changed.hint("rebalance", day)
+    (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path))
+
+
+# ---------------------------------------------------------------- current lines
 
+def ingest_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
+                  files_per_batch: int = 1) -> DataFrame:
+    """Validate the stream, quarantine invalid rows, upsert valid rows by line id.
 
-def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
-    cols = [f.name for f in INVOICE_LINES.fields]
-    schema = T.StructType(INVOICE_LINES.fields + [T.StructField("_bucket", T.IntegerType())])
-    return _read_or_empty(spark, path, schema).select(*cols)
+    A correction may move a line to another date.  The state therefore keeps the dates on
+    which a line has stood, and the folders of its earlier dates keep a row that is not current.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("line.*", F.explode("days").alias("day")).withColumn("is_current", F.col("day") == F.col("date"))
+        upsert_days(rows, batch_id, f"{root}/current_lines", ["invoice_line_id"], "day")
+
+    lines = qual.with_reason(line_stream(spark, source, glob, files_per_batch))
+    append_rows(lines.where("reason IS NOT NULL"), f"{root}/quarantine", f"{root}/checkpoints/quarantine")
+    current = (lines.where("reason IS NULL").groupBy(F.col("invoice_line_id").alias("id"))
+               .agg(F.max_by(F.struct(*LINE_COLUMNS), "loaded_at").alias("line"), F.collect_set("date").alias("days")))
+    upsert_rows(current, handle, f"{root}/checkpoints/current_lines")
+    return read_current_lines(spark, root)
+
+
+def read_current_lines(spark: SparkSession, root: str) -> DataFrame:
+    stored = _stored(spark, f"{root}/current_lines")
+    return spark.createDataFrame([], INVOICE_LINES) if stored is None else stored.where("is_current").select(*LINE_COLUMNS)
 
 
 # ---------------------------------------------------------------- counted totals
 
-STATE_FIELDS = [
-    T.StructField("invoice_line_id", T.StringType()), T.StructField("loaded_at", T.TimestampType()),
-    T.StructField("store_number", T.StringType()), T.StructField("category_name", T.StringType()),
-    T.StructField("period", T.DateType()), T.StructField("sales", MONEY),
-    T.StructField("bottles", T.LongType()), T.StructField("liters", MONEY),
-    T.StructField("_bucket", T.IntegerType()),
-]
-STATE_SCHEMA = T.StructType(STATE_FIELDS)
-
-
-def totals_schema(period: str) -> T.StructType:
-    return T.StructType([
-        T.StructField("store_number", T.StringType()), T.StructField("category_name", T.StringType()),
-        T.StructField("sales", MONEY), T.StructField("bottles", T.LongType()),
-        T.StructField("liters", MONEY), T.StructField("lines", T.LongType()),
-        T.StructField("applied_batch", T.LongType()), T.StructField(period, T.DateType())])
-
-
-def _versions(rows: DataFrame, period: Callable[[], Column]) -> DataFrame:
-    return rows.select("invoice_line_id", "loaded_at", "store_number", "category_name",
-                       period().alias("period"),
-                       F.coalesce(F.col("sale_dollars"), F.lit(0)).cast(MONEY).alias("sales"),
-                       F.coalesce(F.col("bottles_sold"), F.lit(0)).cast("bigint").alias("bottles"),
-                       F.coalesce(F.col("volume_sold_liters"), F.lit(0)).cast(MONEY)
-                       .alias("liters"))
-
-
-def apply_counted(batch: DataFrame, batch_id: int, root: str, period_col: str,
-                  period: Callable[[], Column]) -> None:
-    """Fold one micro-batch of counted line versions into per-line state and totals."""
-    spark = batch.sparkSession
-    state_path, totals_path = f"{root}/line_state", f"{root}/totals"
-    incoming = latest_versions(_versions(batch, period)).withColumn("_bucket", _bucket())
-    old = (_read_or_empty(spark, state_path, STATE_SCHEMA)
-           .join(incoming.select("_bucket").distinct(), "_bucket", "left_semi"))
-    new_state = latest_versions(old.unionByName(incoming))
-    # Lines of the touched buckets whose counted version moved forward
-    # (or appeared); the rest of the bucket compares equal and drops out.
-    changed = (new_state.alias("n")
-               .join(old.alias("o"), "invoice_line_id", "left")
-               .where(F.col("o.loaded_at").isNull() | (F.col("n.loaded_at") > F.col("o.loaded_at"))))
-
-    def contribution(side: str, sign: int) -> DataFrame:
-        c = changed.select(*[F.col(f"{side}.{k}").alias(k) for k in KEYS],
-                           F.col(f"{side}.period").alias(period_col),
-                           (F.col(f"{side}.sales") * sign).alias("ds"),
-                           (F.col(f"{side}.bottles") * sign).alias("db"),
-                           (F.col(f"{side}.liters") * sign).alias("dl"),
-                           F.lit(sign).cast("bigint").alias("dn"))
-        return c.where(F.col("store_number").isNotNull() & F.col("category_name").isNotNull()
-                       & F.col(period_col).isNotNull())
-
-    delta = (contribution("n", 1).unionByName(contribution("o", -1))
-             .groupBy(*KEYS, period_col)
-             .agg(F.sum("ds").alias("ds"), F.sum("db").alias("db"), F.sum("dl").alias("dl"),
-                  F.sum("dn").alias("dn")))
-    touched = delta.select(period_col).distinct()
-    stored = (_read_or_empty(spark, totals_path, totals_schema(period_col))
-              .join(touched, period_col, "left_semi"))
-    done = stored.groupBy(period_col).agg(F.max("applied_batch").alias("_last"))
-    pending = (touched.join(done, period_col, "left")
-               .where(F.col("_last").isNull() | (F.col("_last") < batch_id)).select(period_col))
-    keys = KEYS + [period_col]
-    base = stored.join(pending, period_col, "left_semi")
-    d = delta.join(pending, period_col, "left_semi")
-    z = F.lit(0)
-    merged = base.join(d, keys, "full").select(
-        *keys,
-        (F.coalesce("sales", z) + F.coalesce("ds", z)).cast(MONEY).alias("sales"),
-        (F.coalesce("bottles", z) + F.coalesce("db", z)).cast("bigint").alias("bottles"),
-        (F.coalesce("liters", z) + F.coalesce("dl", z)).cast(MONEY).alias("liters"),
-        (F.coalesce("lines", z) + F.coalesce("dn", z)).cast("bigint").alias("lines"),
-        F.lit(batch_id).cast("bigint").alias("applied_batch"))
-    _overwrite_partitions(merged, totals_path, f"{root}/staging/totals_{batch_id}", period_col)
-    _overwrite_partitions(new_state, state_path, f"{root}/staging/state_{batch_id}", "_bucket")
-
-
-def read_totals(spark: SparkSession, root: str, period_col: str) -> DataFrame:
-    """Current totals; keys whose last counted line was retracted are left out."""
-    return (_read_or_empty(spark, f"{root}/totals", totals_schema(period_col))
-            .where(F.col("lines") > 0))
-
-
-# ---------------------------------------------------------------- jobs
-
-def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Drain everything available through ``handle`` and stop (restartable)."""
-    query = (stream.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def replace_counted(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count a line's newest version: take the one counted so far out, and put the newest in."""
+    newest = max((row for part in rows for row in part.drop(columns="invoice_line_id").itertuples(index=False, name=None)),
+                 key=lambda row: row[0])
+    counted = state.get if state.exists else None
+    if counted and counted[0] >= newest[0]:
+        return
+    state.update(newest)
+    changes = [(*newest[1:4], *newest[4:8], newest[8])] if newest[7] else []
+    if counted and counted[7]:
+        changes.append((*counted[1:4], *(-value for value in counted[4:8]), newest[8]))
+    if changes:
+        yield pd.DataFrame(changes, columns=["store_number", "category_name", "day", "cents", "bottles", "centilitres", "lines", "load_day"])
 
 
-def ingest_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
-                  files_per_batch: int = 1) -> DataFrame:
-    """Validate the stream, quarantine invalid rows, upsert valid rows by line id."""
+def line_changes(lines: DataFrame, period: Column) -> DataFrame:
+    """What each new line version adds to the total of its series and period, and takes from another."""
+    ship_package(lines.sparkSession)
+
+    def hundredths(name: str) -> Column:
+        return (F.coalesce(F.col(name), F.lit(0)).cast(MONEY) * 100).cast("long")
+
+    counts = F.col("store_number").isNotNull() & F.col("category_name").isNotNull() & period.isNotNull()
+    versions = lines.select(
+        "invoice_line_id", F.unix_micros("loaded_at").alias("version"),
+        *[F.coalesce(k, F.lit("")).alias(k) for k in KEYS], F.coalesce(F.unix_date(period), F.lit(0)).alias("day"),
+        hundredths("sale_dollars").alias("cents"), F.coalesce("bottles_sold", F.lit(0)).cast("long").alias("bottles"),
+        hundredths("volume_sold_liters").alias("centilitres"), counts.cast("long").alias("lines"),
+        F.unix_date(utc_date("loaded_at")).alias("load_day"))
+    return versions.groupBy("invoice_line_id").applyInPandasWithState(
+        replace_counted, VERSION.removeprefix("version long, "), VERSION, "append", "NoTimeout")
+
+
+def maintain_totals(lines: DataFrame, root: str, period_name: str, period: Column,
+                    after: Callable[[DataFrame], None] = lambda batch: None) -> DataFrame:
+    """Drain a stream of lines into the table of totals per series and period; return the table."""
+    spark = lines.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = qual.with_reason(batch).persist()
-        (labelled.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(f"{root}/quarantine/batch_{batch_id:09d}"))
-        upsert_lines(labelled.where(F.col("reason").isNull()).drop("reason"),
-                     f"{root}/current_lines", f"{root}/staging/lines_{batch_id}")
-        labelled.unpersist()
-    run_stream(line_stream(spark, source, glob, files_per_batch), handle, f"{root}/checkpoint")
-    return read_lines_table(spark, f"{root}/current_lines")
+        upsert_days(batch.drop("load_day"), batch_id, f"{root}/totals", KEYS + [period_name], period_name)
+        after(batch)
+
+    def money(name: str) -> Column:
+        return (F.sum(name).cast("decimal(20,0)") / 100).cast(MONEY)
+
+    changes = line_changes(lines, period)
+    append_rows(changes, f"{root}/changes", f"{root}/checkpoints/changes")
+    totals = (spark.readStream.schema(changes.schema).parquet(f"{root}/changes")
+              .groupBy(*KEYS, F.date_from_unix_date("day").alias(period_name))
+              .agg(money("cents").alias("sales"), F.sum("bottles").alias("bottles"), money("centilitres").alias("liters"),
+                   F.sum("lines").alias("lines"), F.max("load_day").alias("load_day")))
+    upsert_rows(totals, handle, f"{root}/checkpoints/totals")
+    return read_totals(spark, root, period_name)
+
+
+def read_totals(spark: SparkSession, root: str, period_name: str) -> DataFrame:
+    """Current totals; keys whose last counted line was taken out are left out."""
+    stored = _stored(spark, f"{root}/totals")
+    if stored is None:
+        stored = spark.createDataFrame([], f"store_number string, category_name string, sales decimal(18,2), "
+                                           f"bottles long, liters decimal(18,2), lines long, {period_name} date")
+    return stored.where("lines > 0")
 
 
 def daily_totals_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
                         files_per_batch: int = 1) -> DataFrame:
     """Per-series daily totals where each line id counts once, with its latest version."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_counted(batch, batch_id, root, "date", lambda: F.col("date"))
-    run_stream(line_stream(spark, source, glob, files_per_batch), handle, f"{root}/checkpoint")
-    t = read_totals(spark, root, "date")
-    return t.select(*KEYS, "date", F.col("sales").alias("daily_sales"),
-                    F.col("bottles").alias("daily_bottles"), F.col("liters").alias("daily_liters"),
-                    "lines")
+    totals = maintain_totals(line_stream(spark, source, glob, files_per_batch), root, "date", F.col("date"))
+    return totals.select(*KEYS, "date", F.col("sales").alias("daily_sales"), F.col("bottles").alias("daily_bottles"),
+                         F.col("liters").alias("daily_liters"), "lines")
 
 
 def finalise_weeks(batch: DataFrame, root: str, max_lag_days: int) -> None:
     """Copy weeks that can no longer change into the final weekly table.
 
-    A week is final once the feed has reached a load date more than
-    ``max_lag_days`` after its Sunday: any later line for it would be late.
-    The feed's load date so far is the greatest UTC load date seen, kept
-    in a small record per micro-batch; each final week is written once, as
-    its own partition, so a replay rewrites the same rows.
+    Lines arrive in the order of their load dates.  A week is final once a line was
+    loaded more than ``max_lag_days`` after its Sunday: any later line for it would be
+    late.  Each final week is written once, as its own folder.
     """
-    spark = batch.sparkSession
-    seen_path = f"{root}/load_dates"
-    batch.select(F.max(utc_date("loaded_at")).alias("load_date")).write.mode("append").parquet(
-        seen_path)
-    reached = spark.read.schema("load_date date").parquet(seen_path).agg(F.max("load_date"))
-    bound = reached.collect()[0][0]
-    if bound is None:
-        return
-    final_path = f"{root}/final_weeks"
-    done = _read_or_empty(spark, final_path, totals_schema("week_start")).select("week_start")
-    ready = (read_totals(spark, root, "week_start")
-             .where(F.date_add("week_start", 6 + max_lag_days) < F.lit(bound))
-             .join(done.distinct(), "week_start", "left_anti"))
-    if ready.limit(1).count():
-        cols = [c for c in ready.columns if c != "week_start"] + ["week_start"]
-        (ready.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week_start").parquet(final_path))
+    spark, final = batch.sparkSession, f"{root}/final_weeks"
+    reached = batch.agg(F.date_from_unix_date(F.max("load_day"))).first()[0]
+    ready = read_totals(spark, root, "week_start").where(F.date_add("week_start", 6 + max_lag_days) < F.lit(reached))
+    done = _stored(spark, final)
+    if done is not None:
+        ready = ready.join(done.select("week_start").distinct(), "week_start", "left_anti")
+    (ready.hint("rebalance", "week_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("week_start").parquet(final))
 
 
 def weekly_late_cutoff_stream(spark: SparkSession, source: str, root: str,
@@ -257,21 +237,13 @@ def weekly_late_cutoff_stream(spark: SparkSession, source: str, root: str,
     on-time lines for it may arrive, i.e. until ``max_lag_days`` after its
     Sunday; after that its totals are final.
     """
+    valid = qual.valid_lines(line_stream(spark, source, glob, files_per_batch))
     late = F.datediff(utc_date("loaded_at"), F.col("date")) > max_lag_days
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = qual.valid_lines(batch).withColumn("_late", late).persist()
-        (valid.where("_late").drop("_late")
-         .write.mode("overwrite").parquet(f"{root}/late_lines/batch_{batch_id:09d}"))
-        apply_counted(valid.where(~F.col("_late")).drop("_late"), batch_id, root, "week_start",
-                      lambda: week_start("date"))
-        finalise_weeks(batch, root, max_lag_days)
-        valid.unpersist()
-    run_stream(line_stream(spark, source, glob, files_per_batch), handle, f"{root}/checkpoint")
-    t = read_totals(spark, root, "week_start")
-    return t.select(*KEYS, "week_start", F.col("sales").alias("weekly_sales"),
-                    F.col("bottles").alias("weekly_bottles"),
-                    F.col("lines").alias("counted_lines"))
+    append_rows(valid.where(late), f"{root}/late_lines", f"{root}/checkpoints/late_lines")
+    totals = maintain_totals(valid.where(~late), root, "week_start", week_start("date"),
+                             lambda batch: finalise_weeks(batch, root, max_lag_days))
+    return totals.select(*KEYS, "week_start", F.col("sales").alias("weekly_sales"), F.col("bottles").alias("weekly_bottles"),
+                         F.col("lines").alias("counted_lines"))
 
 
 STREAM_INGEST_SQL = """

@@ -8,7 +8,7 @@ import tempfile
 import time
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from caskcast import jobs
@@ -49,16 +49,36 @@ def test_stream_resumes_and_replays_without_loss_or_doubling(spark, odd_dir):
     assert rows(again) == rows(expected)
 
 
-def test_replayed_micro_batch_changes_nothing(spark, odd_dir):
-    lines = tables.invoice_lines(spark, odd_dir)
-    root = fresh("replay")
-    first = lines.where(F.col("batch_id") % 2 == 0)
-    second = lines.where(F.col("batch_id") % 2 == 1)
-    streams.apply_counted(first, 0, root, "date", lambda: F.col("date"))
-    streams.apply_counted(second, 1, root, "date", lambda: F.col("date"))
-    once = rows(streams.read_totals(spark, root, "date"), drop=("applied_batch",))
-    streams.apply_counted(second, 1, root, "date", lambda: F.col("date"))
-    assert rows(streams.read_totals(spark, root, "date"), drop=("applied_batch",)) == once
+@pytest.mark.parametrize("stop_before_copy", [True, False])
+def test_stopped_micro_batches_are_repeated_without_loss_or_doubling(spark, odd_dir, monkeypatch, stop_before_copy):
+    """Corrections arrive in a later micro-batch, which stops once before and once after its table is changed."""
+    lines = tables.invoice_lines(spark, odd_dir).where("date >= '2024-06-01' OR date IS NULL")
+    feed, root, upsert, mark = fresh("replay-feed"), fresh("replay"), streams.upsert_days, sinks.mark_complete
+    again = lines.where("crc32(invoice_line_id) % 5 = 0").withColumns({  # made up: later versions, half of them on another date
+        "loaded_at": F.col("loaded_at") + F.expr("INTERVAL 40 DAYS"), "bottles_sold": F.col("bottles_sold") * 2,
+        "date": F.when(F.expr("crc32(invoice_line_id) % 2 = 0"), F.date_sub("date", 1)).otherwise(F.col("date"))})
+
+    def drain():
+        return (streams.ingest_stream(spark, f"{feed}/*", f"{root}/lines"), streams.daily_totals_stream(spark, f"{feed}/*", f"{root}/daily"))
+
+    lines.coalesce(1).write.parquet(f"{feed}/first")
+    drain()
+    again.coalesce(1).write.parquet(f"{feed}/second")
+
+    def stopped(*args):
+        (mark if stop_before_copy else upsert)(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(*((sinks, "mark_complete") if stop_before_copy else (streams, "upsert_days")), stopped)
+    for stream, name in ((streams.ingest_stream, "lines"), (streams.daily_totals_stream, "daily")):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            stream(spark, f"{feed}/*", f"{root}/{name}")
+    monkeypatch.undo()
+    current, daily = drain()
+    everything = lines.unionByName(again)
+    assert rows(current) == rows(latest_versions(qual.valid_lines(everything)))
+    assert rows(daily) == rows(qual.daily_latest(latest_versions(everything)))
+    assert rows(spark.read.parquet(f"{root}/lines/quarantine")) == rows(qual.invalid_lines(everything))
 
 
 def files_of(folder):
