@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskcast.functions import calendar as cal
+from caskcast.plans import adjusted_history as adj
 from caskcast.plans import analysis as an
 from caskcast.plans import features as feat
 from caskcast.plans import profiling as prof
@@ -374,6 +375,27 @@ def explain_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return hol.explain(models["holidays"], held_out, tables.holiday_calendar(spark, data_dir), names)
 
 
+def adjusted_history_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find one-off weeks and level shifts, and fit models to the histories without them.
+
+    The models, and each series' holdout error with and without the adjustment, are saved
+    beside the events (``models_adjusted`` and ``holdout_errors``).
+    """
+    root = new_run_root(spark, "adjusted_history_models")
+    panel = _checked_panel(spark, data_dir, root).where("modelled")
+    history = fc.window(panel, pan.FIRST_WEEK, fc.TRAIN_END)
+    sinks.replace_table(adj.history_events(history), f"{root}/events")
+    events = spark.read.schema(adj.EVENT_SCHEMA).parquet(f"{root}/events")
+    forecasts = {}
+    for name, weeks in (("plain", history), ("adjusted", adj.adjust_history(history, events))):
+        sinks.replace_table(weeks, f"{root}/history_{name}")
+        fc.save_models(fc.train(pan.read_panel(spark, f"{root}/history_{name}")), f"{root}/models_{name}")
+        forecasts[name] = fc.forecast_from_models(fc.load_models(spark, f"{root}/models_{name}"),
+                                                  fc.window(panel, fc.HOLDOUT_START, hol.LAST_FORECAST))
+    sinks.replace_table(adj.compare_errors(panel, forecasts["plain"], forecasts["adjusted"]), f"{root}/holdout_errors")
+    return events
+
+
 def best_method_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw lines to a published forecast by each series' best method."""
     root = new_run_root(spark, "best_method_forecast")
