@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ _KEPT = 2_000_000
 _PER_SHARD = 2_000_000
 #: The first bits of the second word join in choosing a shard, so that the pairs of one very common word are spread.
 _SPREAD = np.uint64(60)
+_LARGEST = 2 ** 32 - 1
 _WORD_FIELDS = ("count", "once", "twice", "more", "before")
 
 
@@ -66,10 +68,10 @@ def _runs(*sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _blobs(shards: np.ndarray, bits: int, **columns: np.ndarray) -> pa.RecordBatch:
+def _blobs(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per shard with its part of each array; ``shards`` is sorted."""
-    bounds = np.searchsorted(shards, np.arange((1 << bits) + 1))
-    spans = [(s, bounds[s], bounds[s + 1]) for s in range(1 << bits) if bounds[s + 1] > bounds[s]]
+    starts = _runs(shards)
+    spans = list(zip(shards[starts], starts, np.append(starts[1:], len(shards)), strict=True))
     return pa.RecordBatch.from_arrays(
         [pa.array([s for s, _, _ in spans], pa.int32()),
          *(pa.array([c[a:b].tobytes() for _, a, b in spans], pa.binary()) for c in columns.values())],
@@ -80,6 +82,19 @@ def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_py(), kind) for x in table[name])])
 
 
+def _narrow(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values in 32 bits, sorted by word.  Larger ones are spread over several rows of their word."""
+    parts = []
+    while not parts or len(words):
+        part = np.minimum(values, _LARGEST)
+        parts.append((words, part.astype(np.uint32)))
+        more = (values > part).any(axis=1)
+        words, values = words[more], (values - part)[more]
+    words, values = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(words, kind="stable")
+    return words[order], values[order]
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -91,7 +106,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
         before, own, shards = before[order], own[order], shards[order]
         starts = _runs(before, own)
         counts = np.diff(np.append(starts, len(own))).astype(np.uint32)
-        return _blobs(shards[starts], bits, before=before[starts], own=own[starts], counts=counts)
+        return _blobs(shards[starts], before=before[starts], own=own[starts], counts=counts)
 
     for batch in batches:
         data, offsets = column_bytes(batch.column(0))
@@ -115,17 +130,17 @@ def _merge_pairs(table: pa.Table, folder: str, bits: int) -> pa.Table:
     once, more = order[counts[order] == 1], order[counts[order] > 1]
     write_array(folder, f"once-{shard}", keys[once])
     write_array(folder, f"pairs-{shard}", keys[more])
-    write_array(folder, f"counts-{shard}", counts[more].astype(np.uint32))
+    write_array(folder, f"counts-{shard}", counts[more].astype(np.uint32 if counts.max() <= _LARGEST else np.uint64))
     words, place = np.unique(np.concatenate([before, own]), return_inverse=True)
     first, second = place[:len(before)], place[len(before):]
 
     def total(at: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(at, values, minlength=len(words)).astype(np.uint32)
+        return np.bincount(at, values, minlength=len(words)).astype(np.int64)
 
-    values = np.column_stack([total(first, counts), total(first[counts == 1]), total(first[counts == 2]), total(first[counts > 2]), total(second)])
-    targets = (words >> np.uint64(64 - bits)).astype(np.int64)
+    per_word = np.column_stack([total(first, counts), total(first[counts == 1]), total(first[counts == 2]), total(first[counts > 2]), total(second)])
+    words, values = _narrow(words, per_word)
     sizes = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=5)
-    part = _blobs(targets, bits, words=words, values=values)
+    part = _blobs((words >> np.uint64(64 - bits)).astype(np.int64), words=words, values=values)
     sums = {"n1": sizes[1], "n2": sizes[2], "n3": sizes[3], "n4": sizes[4], "pairs": len(keys)}
     columns = [pa.array([int(total), *[0] * (len(part) - 1)], pa.int64()) for total in sums.values()]  # the first row carries them
     return pa.table([*part.columns, *columns], names=[*part.schema.names, *sums])
@@ -169,7 +184,7 @@ def fit(texts: DataFrame, text: str = "text") -> PairModel:
     prepare_session(texts.sparkSession)
     folder = new_run_root(texts.sparkSession, "pair-model")
     sizes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    bits = min(16, max(4, int((sizes[1] or 0) // 6 // _PER_SHARD).bit_length() + 1))
+    bits = max(4, int((sizes[1] or 0) // 6 // _PER_SHARD).bit_length() + 1)
     words = (texts.mapInArrow(lambda batches: _count_pairs(batches, bits), "shard int, before binary, own binary, counts binary")
              .groupBy("shard").applyInArrow(lambda t: _merge_pairs(t, folder, bits),
                                             "shard int, words binary, values binary, n1 long, n2 long, n3 long, n4 long, pairs long"))
@@ -183,24 +198,33 @@ def fit(texts: DataFrame, text: str = "text") -> PairModel:
 
 
 class _Arrays:
-    """The mapped arrays of a model."""
+    """The arrays of a model, mapped as texts ask for them."""
 
     def __init__(self, model: PairModel):
         self.model = model
-        shards = range(1 << model.bits)
-        self.pairs = [self._open(("pairs", np.uint64), ("counts", np.uint32), s) for s in shards]
-        self.once = [(map_array(model.folder, f"once-{s}", np.uint64), None) for s in shards]
-        self.words = [self._open(("words", np.uint64), ("values", np.int64), s) for s in shards]
-
-    def _open(self, keys: tuple[str, type], values: tuple[str, type], shard: int) -> tuple[np.ndarray, np.ndarray]:
-        return tuple(map_array(self.model.folder, f"{name}-{shard}", kind) for name, kind in (keys, values))
-
-    def _find(self, tables: list, shards: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
-        """The values of sorted keys, shard by shard; 1 where a table has none, 0 for unknown keys."""
+        self.opened: dict[tuple[str, int], tuple[np.ndarray, np.ndarray | None]] = {}
+
+    def _open(self, name: str, shard: int) -> tuple[np.ndarray, np.ndarray | None]:
+        if (name, shard) not in self.opened:
+            folder = self.model.folder
+            keys = map_array(folder, f"{name}-{shard}", np.uint64)
+            if name == "words":
+                values = map_array(folder, f"values-{shard}", np.int64)
+            elif name == "pairs":
+                values = map_array(folder, f"counts-{shard}", np.uint8)
+                values = values.view(np.uint64 if len(values) == 8 * len(keys) else np.uint32)
+            else:
+                values = None
+            self.opened[name, shard] = keys, values
+        return self.opened[name, shard]
+
+    def _find(self, name: str, shards: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
+        """The values of sorted keys, shard by shard; 1 where the arrays have none, 0 for unknown keys."""
         out = np.zeros((len(keys), width), np.int64)
-        bounds = np.searchsorted(shards, np.arange(len(tables) + 1))
-        for (known, values), a, b in zip(tables, bounds[:-1], bounds[1:], strict=True):
-            if b > a and len(known):
+        starts = _runs(shards)
+        for a, b in zip(starts, np.append(starts[1:], len(keys)), strict=True):
+            known, values = self._open(name, int(shards[a]))
+            if len(known):
                 at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
                 hit = known[at] == keys[a:b]
                 out[a:b][hit] = 1 if values is None else values.reshape(-1, width)[at[hit]]
@@ -208,13 +232,13 @@ class _Arrays:
 
     def word_values(self, words: np.ndarray) -> np.ndarray:
         found, place = np.unique(words, return_inverse=True)
-        return self._find(self.words, (found >> np.uint64(64 - self.model.bits)).astype(np.int64), found, len(_WORD_FIELDS))[place]
+        return self._find("words", (found >> np.uint64(64 - self.model.bits)).astype(np.int64), found, len(_WORD_FIELDS))[place]
 
     def pair_counts(self, before: np.ndarray, own: np.ndarray) -> np.ndarray:
         shards, keys = _shards(before, own, self.model.bits), _pair_keys(before, own)
         order = np.lexsort((keys, shards))
         out = np.empty(len(keys), np.int64)
-        out[order] = sum(self._find(tables, shards[order], keys[order], 1)[:, 0] for tables in (self.pairs, self.once))
+        out[order] = sum(self._find(name, shards[order], keys[order], 1)[:, 0] for name in ("pairs", "once"))
         return out
 
     def log_probabilities(self, before: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -235,6 +259,12 @@ class _Arrays:
         return np.log10((pair - taken) / total + rest * low), count
 
 
+@lru_cache(maxsize=1)
+def _arrays(model: PairModel) -> _Arrays:
+    """A worker's arrays, kept from task to task, so that a remote store is read once."""
+    return _Arrays(model)
+
+
 def score(text: Column, model: PairModel) -> Column:
     """Each text's ``n_tokens``, ``n_known`` (tokens that training has), ``base_score`` and ``score``.
 
@@ -242,7 +272,7 @@ def score(text: Column, model: PairModel) -> Column:
     single tokens with one added to every count.
     """
     def start() -> Callable[[pa.Array], pa.Array]:
-        arrays = _Arrays(model)
+        arrays = _arrays(model)
 
         def each(texts: pa.Array) -> pa.Array:
             data, offsets = column_bytes(texts)
