@@ -1,10 +1,12 @@
-"""Regression with ARIMA errors for one series, in NumPy.
+"""Regression with ARIMA errors for many series at once, in NumPy.
 
     y[t] = x[t] . beta + n[t],   phi(B) (1 - B)^d n[t] = theta(B) e[t]
 
-The fit runs once per series inside a grouped Spark job, so it is written
-for short series (hundreds of points) and must never raise on odd input:
-constant and very short series fall back to their mean and say so.
+The fit runs on batches of series inside a Spark job.  It is written for short
+series (hundreds of points) of the same weeks: every step of the procedure works on
+all series of a batch together, so that NumPy's cost per call is shared.  It must
+never raise on odd input: constant and very short series fall back to their mean
+and say so.
 
 Order selection follows the usual automatic procedure:
 
@@ -81,158 +83,219 @@ def independent_columns(x: np.ndarray, names: list[str], tol: float = 1e-9) -> l
     return keep
 
 
-def kpss(u: np.ndarray) -> float:
-    """KPSS level-stationarity statistic with a Bartlett long-run variance."""
-    n = len(u)
-    e = u - u.mean()
-    s = np.cumsum(e)
+def kpss(u: np.ndarray) -> np.ndarray:
+    """KPSS level-stationarity statistic of each row, with a Bartlett long-run variance."""
+    n = u.shape[1]
+    e = u - u.mean(axis=1, keepdims=True)
+    s = np.cumsum(e, axis=1)
     lags = int(math.trunc(4.0 * (n / 100.0) ** 0.25))
-    lrv = e @ e / n
+    lrv = _dot(e, e) / n
     for k in range(1, min(lags, n - 1) + 1):
-        lrv += 2.0 * (1.0 - k / (lags + 1.0)) * (e[k:] @ e[:-k]) / n
-    if lrv <= 0:
-        return 0.0
-    return float(s @ s / (n * n * lrv))
+        lrv += 2.0 * (1.0 - k / (lags + 1.0)) * _dot(e[:, k:], e[:, :-k]) / n
+    positive = lrv > 0
+    return np.where(positive, _dot(s, s) / (n * n * np.where(positive, lrv, 1.0)), 0.0)
 
 
-def _roots_outside(poly_tail: np.ndarray, sign: float) -> bool:
-    """Whether 1 + sign * (c1 z + ... + ck z^k) has every root outside the unit circle."""
-    k = len(poly_tail)
-    if k == 0 or not np.any(poly_tail):
-        return True
-    if k == 1:
-        return abs(poly_tail[0]) < 1.0 / ROOT_MARGIN
-    roots = np.roots(np.r_[sign * poly_tail[::-1], 1.0])
-    return bool(np.all(np.abs(roots) > ROOT_MARGIN))
+def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner product of each row of ``a`` with the same row of ``b``."""
+    return np.einsum("ij,ij->i", a, b)
 
 
-def is_stationary(ar: np.ndarray) -> bool:
-    return _roots_outside(np.asarray(ar, float), -1.0)
+def _roots_outside(coefs: np.ndarray) -> np.ndarray:
+    """Per row: whether 1 - c1 z - ... - ck z^k has every root beyond ``ROOT_MARGIN``.
+
+    The coefficients are scaled so that the margin becomes the unit circle, and the
+    order is then stepped down one by one: all partial autocorrelations must stay
+    within (-1, 1).
+    """
+    c = coefs * ROOT_MARGIN ** np.arange(1, coefs.shape[1] + 1)
+    inside = np.all(np.isfinite(c), axis=1)
+    for k in range(c.shape[1], 0, -1):
+        last = c[:, k - 1]
+        inside = inside & (np.abs(last) < 1)
+        last = np.where(inside, last, 0.0)[:, None]
+        c = (c[:, :k - 1] + last * c[:, :k - 1][:, ::-1]) / (1 - last * last)
+    return inside
+
+
+def is_stationary(ar: np.ndarray) -> np.ndarray:
+    """Whether the AR coefficients, or each row of them, are those of a stationary process."""
+    found = _roots_outside(np.atleast_2d(np.asarray(ar, float)))
+    return found if np.ndim(ar) > 1 else found[0]
 
 
-def is_invertible(ma: np.ndarray) -> bool:
-    return _roots_outside(np.asarray(ma, float), 1.0)
+def is_invertible(ma: np.ndarray) -> np.ndarray:
+    """Whether the MA coefficients, or each row of them, are those of an invertible process."""
+    return is_stationary(-np.asarray(ma, float))
 
 
-def ma_filter(v: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Solve e[t] = v[t] - sum_j ma[j] e[t - j] with pre-sample e = 0.
+def _unwind_ma(v: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Solve e[t] = v[t] - sum_j ma[j] e[t - j] for each row, with e = 0 before the first point.
 
-    A short recursion over plain floats: q is at most a handful and series
-    are a few hundred points, so this beats any array formulation.
+    The series is cut into stretches that run side by side as if nothing came before them.
+    What the last values of a stretch add to the next one follows from ``q`` more stretches,
+    which hold the answer to a single earlier value of 1.
     """
-    th = [float(m) for m in ma]
-    q = len(th)
-    vals = v.tolist()
-    e = [0.0] * len(vals)
-    for t, acc in enumerate(vals):
+    rows, n = v.shape
+    q = ma.shape[1]
+    length = max(q, math.isqrt(n - 1) + 1)
+    count = -(-n // length)
+    e = np.zeros((length, count + q, rows))
+    padded = np.zeros((rows, count * length))
+    padded[:, :n] = v
+    e[:, :count] = padded.reshape(rows, count, length).transpose(2, 1, 0)
+    coef = np.ascontiguousarray(ma.T)
+    for j in range(q):
+        e[:q - j, count + j] = -coef[j:]
+    for t in range(1, length):
         for j in range(1, min(t, q) + 1):
-            acc -= th[j - 1] * e[t - j]
-        e[t] = acc
-    return np.asarray(e)
+            e[t] -= coef[j - 1] * e[t - j]
+    for k in range(1, count):
+        for j in range(q):
+            e[:, k] += e[:, count + j] * e[length - 1 - j, k - 1]
+    return e[:, :count].transpose(2, 1, 0).reshape(rows, -1)[:, :n]
+
+
+def innovations(u: np.ndarray, ar: np.ndarray, ma: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Conditional residuals e[t], t >= p, of each row of ARMA noise u (earlier e = 0)."""
+    v = u.copy()
+    for i in range(1, ar.shape[1] + 1):
+        has = np.flatnonzero(ar[:, i - 1])
+        v[has, i:] -= ar[has, i - 1:i] * u[has, :-i]
+    v[np.arange(u.shape[1]) < p[:, None]] = 0.0
+    q = np.where(ma != 0, np.arange(1, ma.shape[1] + 1), 0).max(axis=1, initial=0)
+    moving = np.argsort(q, kind="stable")[int((q == 0).sum()):]
+    for start in range(0, len(moving), 256):  # rows of like order, few enough for the processor's cache
+        rows = moving[start:start + 256]
+        v[rows] = _unwind_ma(v[rows], ma[rows, :q[rows[-1]]])
+    return v
+
+
+def aicc(sse: np.ndarray, n: int, k: int) -> np.ndarray:
+    sse = np.asarray(sse, float)
+    if n - k - 1 <= 0:
+        return np.where(sse > 0, np.inf, -np.inf)
+    fitted = n * np.log(np.where(sse > 0, sse, 1.0) / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
+    return np.where(sse > 0, fitted, -np.inf)
 
 
-def innovations(u: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Conditional residuals e[t], t >= p, of ARMA noise u (pre-sample e = 0)."""
-    p = len(ar)
-    v = u[p:].copy()
-    for i in range(1, p + 1):
-        v -= ar[i - 1] * u[p - i:len(u) - i]
-    if len(ma) == 0 or not np.any(ma):
-        return v
-    return ma_filter(v, ma)
-
+# ---------------------------------------------------------------- estimation
 
-def aicc(sse: float, n: int, k: int) -> float:
-    if n - k - 1 <= 0 or sse <= 0:
-        return float("inf") if sse > 0 else -float("inf")
-    return n * math.log(sse / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
+def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Solve each system of a stack; singular ones by least squares."""
+    try:
+        return np.linalg.solve(a, b[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        return np.stack([np.linalg.lstsq(m, c, rcond=None)[0] for m, c in zip(a, b)])
+
+
+def _regress_on_lags(u: np.ndarray, m: int) -> np.ndarray:
+    """Residuals of each row's regression on its own last ``m`` values, 0 for the first ``m``."""
+    n = u.shape[1]
+    lag = np.stack([u[:, m - i:n - i] for i in range(1, m + 1)], axis=1)
+    target = u[:, m:]
+    gram = lag @ lag.transpose(0, 2, 1)
+    size = np.linalg.eigvalsh(gram)
+    sound = size[:, 0] > 1e-9 * size[:, -1]
+    coef = np.empty((len(u), m))
+    coef[sound] = _solve(gram[sound], (lag[sound] @ target[sound][..., None])[..., 0])
+    for i in np.flatnonzero(~sound):  # nearly dependent lags need the exact decomposition
+        coef[i] = lstsq(lag[i].T, target[i])
+    out = np.zeros_like(u)
+    out[:, m:] = target - (coef[:, None, :] @ lag)[:, 0]
+    return out
 
 
-# ---------------------------------------------------------------- estimation
+def hannan_rissanen(u: np.ndarray, terms: int, orders: list[tuple[int, int]], max_order: int):
+    """The best (p, q) of each row of u by AICc on one common sample.
 
-def hannan_rissanen(u: np.ndarray, z: np.ndarray, w: np.ndarray, orders: list[tuple[int, int]],
-                    max_order: int):
-    """Score every (p, q) on one common sample; returns [(aicc, p, q, ar, ma)]."""
-    n = len(u)
+    Returns p, q and the AR and MA coefficients, padded with zeros to ``max_order``, or None
+    when there are too few points.  p is -1 where no order gives a sound model.
+    """
+    s, n = u.shape
     m = int(min(max(max_order + 5, round(10 * math.log10(max(n, 10)))), n // 3))
     if m < 1 or n - m - max_order < 8:
-        return []
-    lag = np.column_stack([u[m - i:n - i] for i in range(1, m + 1)])
-    coef = lstsq(lag, u[m:])
-    ehat = np.zeros(n)
-    ehat[m:] = u[m:] - lag @ coef
+        return None
+    ehat = _regress_on_lags(u, m)
     t0 = m + max_order
-    target = u[t0:]
-    ne = len(target)
+    target = u[:, t0:]
+    ne = n - t0
     # One Gram matrix of every lag column serves all candidates.
-    cols = [u[t0 - i:n - i] for i in range(1, max_order + 1)]
-    cols += [ehat[t0 - j:n - j] for j in range(1, max_order + 1)]
-    lags = np.column_stack(cols)
-    gram = lags.T @ lags
-    cross = lags.T @ target
-    tt = float(target @ target)
-    out = []
-    for p, q in orders:
+    lags = np.stack([u[:, t0 - i:n - i] for i in range(1, max_order + 1)]
+                    + [ehat[:, t0 - j:n - j] for j in range(1, max_order + 1)], axis=1)
+    gram = lags @ lags.transpose(0, 2, 1)
+    cross = (lags @ target[..., None])[..., 0]
+    tt = _dot(target, target)
+    best = np.full(s, np.inf)
+    p_best, q_best = np.full(s, -1), np.zeros(s, int)
+    coefs = np.zeros((s, 2 * max_order))
+    for p, q in sorted(orders, key=lambda o: (o[0] + o[1], o[0])):  # the first of equals wins
         idx = list(range(p)) + [max_order + j for j in range(q)]
-        if idx:
-            g, c = gram[np.ix_(idx, idx)], cross[idx]
-            try:
-                coef = np.linalg.solve(g, c)
-            except np.linalg.LinAlgError:
-                coef = np.linalg.lstsq(g, c, rcond=None)[0]
-            sse = tt - 2 * float(coef @ c) + float(coef @ g @ coef)
-        else:
-            coef, sse = np.zeros(0), tt
-        ar, ma = coef[:p], coef[p:]
-        if not (is_stationary(ar) and is_invertible(ma)):
-            continue
-        k = p + q + z.shape[1] + 1
-        out.append((aicc(max(sse, 0.0), ne, k), p, q, ar, ma))
-    return out
+        g, c = gram[:, idx][:, :, idx], cross[:, idx]
+        coef = _solve(g, c) if idx else c
+        sse = tt - 2 * _dot(coef, c) + _dot(coef, (g @ coef[..., None])[..., 0])
+        score = np.round(aicc(np.maximum(sse, 0.0), ne, p + q + terms + 1), 9)
+        wins = ((score < best) | (p_best < 0)) & is_stationary(coef[:, :p]) & is_invertible(coef[:, p:])
+        best[wins], p_best[wins], q_best[wins] = score[wins], p, q
+        coefs[wins] = 0.0
+        coefs[np.ix_(wins, idx)] = coef[wins]
+    return p_best, q_best, coefs[:, :max_order], coefs[:, max_order:]
 
 
 def css_refine(w: np.ndarray, z: np.ndarray, beta: np.ndarray, ar: np.ndarray, ma: np.ndarray,
-               iters: int = 40, rtol: float = 1e-8):
-    """Levenberg-Marquardt on the conditional sum of squares of (beta, ar, ma)."""
-    nb, p, q = len(beta), len(ar), len(ma)
-
-    def resid(theta):
-        b, a, m = theta[:nb], theta[nb:nb + p], theta[nb + p:]
-        u = w - z @ b if nb else w
-        return innovations(u, a, m)
-
-    theta = np.r_[beta, ar, ma].astype(float)
-    r = resid(theta)
-    sse = float(r @ r)
-    lam = 1e-3
+               p: np.ndarray, q: np.ndarray, iters: int = 40, rtol: float = 1e-8):
+    """Levenberg-Marquardt on each row's conditional sum of squares of (beta, ar, ma).
+
+    ``ar`` and ``ma`` are padded with zeros; each row's own orders are ``p`` and ``q``.  Rows
+    leave the search as they converge.
+    """
+    nb, na = beta.shape[1], ar.shape[1]
+    theta = np.concatenate([beta, ar, ma], axis=1)
+    free = np.concatenate([np.ones(beta.shape, bool), np.arange(na) < p[:, None],
+                           np.arange(ma.shape[1]) < q[:, None]], axis=1)
+
+    def resid(rows: np.ndarray, th: np.ndarray) -> np.ndarray:
+        u = w[rows] - th[:, :nb] @ z.T
+        return innovations(u, th[:, nb:nb + na], th[:, nb + na:], p[rows])
+
+    r = resid(np.arange(len(w)), theta)
+    sse = _dot(r, r)
+    lam = np.full(len(w), 1e-3)
+    active = np.arange(len(w))
+    diagonal = np.arange(theta.shape[1])
     for _ in range(iters):
-        jac = np.empty((len(r), len(theta)))
-        for i in range(len(theta)):
-            h = 1e-6 * max(1.0, abs(theta[i]))
-            t2 = theta.copy()
-            t2[i] += h
-            jac[:, i] = (resid(t2) - r) / h
-        g = jac.T @ r
-        hess = jac.T @ jac
-        improved = False
-        for _ in range(8):
-            step = np.linalg.solve(hess + lam * np.diag(np.maximum(np.diag(hess), 1e-12)), -g) \
-                if len(theta) else np.zeros(0)
-            cand = theta + step
-            a, m = cand[nb:nb + p], cand[nb + p:]
-            if is_stationary(a) and is_invertible(m):
-                rc = resid(cand)
-                sc = float(rc @ rc)
-                if sc < sse:
-                    rel = (sse - sc) / max(sse, 1e-300)
-                    theta, r, sse = cand, rc, sc
-                    lam = max(lam / 10, 1e-12)
-                    improved = True
-                    break
-            lam *= 10
-        if not improved or rel < rtol:
+        if not len(active):
             break
-    return theta[:nb], theta[nb:nb + p], theta[nb + p:], r, sse
+        at, i = np.nonzero(free[active])
+        h = 1e-6 * np.maximum(1.0, np.abs(theta[active[at], i]))
+        moved = theta[active[at]]
+        moved[np.arange(len(at)), i] += h
+        jac = np.zeros((len(active), theta.shape[1], w.shape[1]))
+        jac[at, i] = (resid(active[at], moved) - r[active[at]]) / h[:, None]
+        g = (jac @ r[active][..., None])[..., 0]
+        hess = jac @ jac.transpose(0, 2, 1)
+        scale = np.maximum(hess[:, diagonal, diagonal], 1e-12)
+        gain = np.zeros(len(active))
+        trying = np.arange(len(active))
+        for _ in range(8):
+            rows = active[trying]
+            damped = hess[trying]
+            damped[:, diagonal, diagonal] += np.where(free[rows], lam[rows, None] * scale[trying], 1.0)
+            cand = theta[rows] + _solve(damped, -g[trying])
+            sound = np.flatnonzero(is_stationary(cand[:, nb:nb + na]) & is_invertible(cand[:, nb + na:]))
+            rc = resid(rows[sound], cand[sound])
+            sc = _dot(rc, rc)
+            less = sc < sse[rows[sound]]
+            won, better = sound[less], rows[sound[less]]
+            gain[trying[won]] = (sse[better] - sc[less]) / np.maximum(sse[better], 1e-300)
+            theta[better], r[better], sse[better] = cand[won], rc[less], sc[less]
+            lam[better] = np.maximum(lam[better] / 10, 1e-12)
+            trying = np.delete(trying, won)
+            if not len(trying):
+                break
+            lam[active[trying]] *= 10
+        active = active[np.isin(np.arange(len(active)), trying, invert=True) & (gain >= rtol)]
+    return theta[:, :nb], theta[:, nb:nb + na], theta[:, nb + na:], r, sse
 
 
 # ---------------------------------------------------------------- forecasting
@@ -281,77 +344,95 @@ def _mean_fallback(y: np.ndarray, horizon: int, status: str) -> Fit:
                forecast_se=[math.sqrt(var * (1 + 1 / max(n, 1)))] * horizon)
 
 
-def fit_series(y: np.ndarray, x: np.ndarray, names: list[str], horizon: int = 12,
-               order: tuple[int, int, int] | None = None, max_d: int = 2,
-               max_order: int = 5, min_points: int = 16) -> Fit:
-    """Fit one series; ``x`` holds the regressors (no intercept column)."""
+def fit_series(y: np.ndarray, x: np.ndarray, names: list[str], **options) -> Fit:
+    """Fit one series; the options are those of ``fit_many``."""
     y = np.asarray(y, float)
-    x = np.asarray(x, float).reshape(len(y), -1)
-    n = len(y)
-    if n == 0 or not np.all(np.isfinite(y)):
-        return _mean_fallback(y[np.isfinite(y)], horizon, "fallback_invalid")
-    if np.ptp(y) == 0:
-        fit = _mean_fallback(y, horizon, "fallback_constant")
-        fit.sigma2 = 0.0
-        fit.forecast_se = [0.0] * horizon
-        return fit
+    return fit_many(y[None], np.asarray(x, float).reshape(len(y), -1), names, **options)[0]
+
+
+def fit_many(y: np.ndarray, x: np.ndarray, names: list[str], horizon: int = 12,
+             order: tuple[int, int, int] | None = None, max_d: int = 2,
+             max_order: int = 5, min_points: int = 16) -> list[Fit]:
+    """Fit each row of ``y``; ``x`` holds the regressors of their common weeks (no intercept column)."""
+    n = y.shape[1]
     if order is not None:
         needed = order[0] + order[1] + order[2] + x.shape[1] + (1 if order[1] == 0 else 0) + 2
     else:
         needed = min_points
-    if n < needed:
-        return _mean_fallback(y, horizon, "fallback_short")
+    fits: list[Fit | None] = [None] * len(y)
+    open_rows = []
+    for i, row in enumerate(y):
+        if n == 0 or not np.all(np.isfinite(row)):
+            fits[i] = _mean_fallback(row[np.isfinite(row)], horizon, "fallback_invalid")
+        elif np.ptp(row) == 0:
+            fits[i] = _mean_fallback(row, horizon, "fallback_constant")
+            fits[i].sigma2 = 0.0
+            fits[i].forecast_se = [0.0] * horizon
+        elif n < needed:
+            fits[i] = _mean_fallback(row, horizon, "fallback_short")
+        else:
+            open_rows.append(i)
 
     # Choose d on regression residuals.
-    if order is not None:
-        d = order[1]
-    else:
-        d = 0
-        while d < max_d:
-            w, z = diff(y, d), diff(x, d)
-            zc = np.column_stack([np.ones(len(w)), z]) if d == 0 else z
-            u = w - zc @ lstsq(zc, w) if zc.shape[1] else w - w.mean()
-            if np.ptp(u) == 0 or kpss(u) <= KPSS_CRITICAL_5PCT:
-                break
-            d += 1
-    w = diff(y, d)
-    zfull = diff(x, d)
+    left = np.array(open_rows, int)
+    for d in range(max_d + 1) if order is None else [order[1]]:
+        if not len(left):
+            break
+        w, z = diff(y[left].T, d).T, diff(x, d)
+        chosen = np.ones(len(left), bool)
+        if order is None and d < max_d:
+            zc = np.column_stack([np.ones(w.shape[1]), z]) if d == 0 else z
+            u = w - (zc @ lstsq(zc, w.T)).T if zc.shape[1] else w - w.mean(axis=1, keepdims=True)
+            chosen = (np.ptp(u, axis=1) == 0) | (kpss(u) <= KPSS_CRITICAL_5PCT)
+        rows = left[chosen]
+        if len(rows):
+            for i, fit in zip(rows, _fit_differenced(y[rows], w[chosen], x, z, names, d, horizon, order, max_order)):
+                fits[i] = fit
+        left = left[~chosen]
+    return fits
+
+
+def _fit_differenced(y: np.ndarray, w: np.ndarray, x: np.ndarray, z: np.ndarray, names: list[str], d: int,
+                     horizon: int, order: tuple[int, int, int] | None, max_order: int) -> list[Fit]:
+    """Fit the rows of ``y`` that are differenced ``d`` times to ``w``, as the regressors ``x`` are to ``z``."""
+    s, n = y.shape
     all_names = list(names)
     if d == 0:
-        zfull = np.column_stack([np.ones(len(w)), zfull])
+        x = z = np.column_stack([np.ones(n), x])
         all_names = ["intercept"] + all_names
-    keep = independent_columns(zfull, all_names)
-    z = zfull[:, keep]
+    keep = independent_columns(z, all_names)
+    x, z = x[:, keep], z[:, keep]
     terms = [all_names[i] for i in keep]
-    beta0 = lstsq(z, w)
-    u = w - z @ beta0
+    beta = lstsq(z, w.T).T if keep else np.zeros((s, 0))
+    u = w - beta @ z.T
 
     if order is not None:
-        p, q = order[0], order[2]
-        cands = hannan_rissanen(u, z, w, [(p, q)], max(p + q, 1))
-        ar0, ma0 = (cands[0][3], cands[0][4]) if cands else (np.zeros(p), np.zeros(q))
+        orders, max_order = [(order[0], order[2])], max(order[0] + order[2], 1)
     else:
         orders = [(p, q) for p in range(max_order + 1) for q in range(max_order + 1 - p)]
-        cands = hannan_rissanen(u, z, w, orders, max_order)
-        if cands:
-            best = min(cands, key=lambda c: (round(c[0], 9), c[1] + c[2], c[1]))
-            _, p, q, ar0, ma0 = best
-        else:
-            return _mean_fallback(y, horizon, "fallback_short")  # too few weeks to compare orders
-
-    beta, ar, ma, resid, sse = css_refine(w, z, beta0, np.asarray(ar0, float),
-                                          np.asarray(ma0, float))
-    ne = len(resid)
-    k = len(beta) + p + q
-    sigma2 = sse / max(ne - k, 1)
-    noise = y - (np.column_stack([np.ones(n), x])[:, keep] if d == 0 else x[:, keep]) @ beta
-    path, se = forecast_path(noise, resid, ar, ma, d, sigma2, horizon)
-    if not (np.all(np.isfinite(path)) and np.all(np.isfinite(se))):
-        return _mean_fallback(y, horizon, "fallback_unstable")
-    return Fit(p=p, d=d, q=q, terms=terms, beta=[float(b) for b in beta],
-               ar=[float(a) for a in ar], ma=[float(m) for m in ma], sigma2=float(sigma2),
-               aicc=float(aicc(sse, ne, k + 1)), n_obs=n, status="ok",
-               noise_forecast=[float(v) for v in path], forecast_se=[float(s) for s in se])
+    found = hannan_rissanen(u, z.shape[1], orders, max_order)
+    if found is None and order is None:  # too few weeks to compare orders
+        return [_mean_fallback(row, horizon, "fallback_short") for row in y]
+    p, q, ar, ma = found or (np.full(s, -1), np.zeros(s, int), np.zeros((s, max_order)), np.zeros((s, max_order)))
+    if order is not None:
+        p, q = np.full(s, order[0]), np.full(s, order[2])
+
+    beta, ar, ma, resid, sse = css_refine(w, z, beta, ar, ma, p, q)
+    ne = w.shape[1] - p
+    k = len(keep) + p + q
+    sigma2 = sse / np.maximum(ne - k, 1)
+    noise = y - beta @ x.T
+    fits = []
+    for i in range(s):
+        a, m = ar[i, :p[i]].tolist(), ma[i, :q[i]].tolist()
+        path, se = forecast_path(noise[i], resid[i, p[i]:], a, m, d, float(sigma2[i]), horizon)
+        if not (np.all(np.isfinite(path)) and np.all(np.isfinite(se))):
+            fits.append(_mean_fallback(y[i], horizon, "fallback_unstable"))
+            continue
+        fits.append(Fit(p=int(p[i]), d=d, q=int(q[i]), terms=terms, beta=beta[i].tolist(), ar=a, ma=m,
+                        sigma2=float(sigma2[i]), aicc=float(aicc(sse[i], ne[i], k[i] + 1)), n_obs=n, status="ok",
+                        noise_forecast=path.tolist(), forecast_se=se.tolist()))
+    return fits
 
 
 def fit_ar1_regression(y: np.ndarray, x: np.ndarray, grid: int = 400, tol: float = 1e-12):

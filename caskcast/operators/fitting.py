@@ -1,9 +1,9 @@
 """Fit and forecast many series at once.
 
-Fitting is a grouped-map job: rows are hash-partitioned by series key into
-a fixed number of partitions (so adaptive execution cannot merge the
-CPU-heavy fits into a few tasks), and each series' weeks, bounded by the
-training window, are handed to the NumPy kernel as one pandas frame.
+Rows are hash-partitioned by series key into a fixed number of partitions (so
+adaptive execution cannot merge the CPU-heavy fits into a few tasks) and sorted by
+series and week.  Each task hands its series to the NumPy kernel some hundreds at a
+time, since one call for many series costs far less than a call for each.
 
 Forecasting needs no Python: each model row stores its noise forecast and
 standard error for every step up to its horizon, so a forecast is a join of
@@ -12,14 +12,15 @@ model steps to regressor rows plus ``beta . x``, all in JVM expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from caskcast.operators import arima
 from caskcast.session import ship_package
@@ -44,6 +45,9 @@ MODEL_FIELDS = [
     T.StructField("forecast_se", T.ArrayType(T.DoubleType())),
 ]
 
+#: Rows that a task gathers before it fits their series: some 500 series of eight years.
+ROWS_AT_ONCE = 200_000
+
 # The model columns a caller sees; the rest carry the forecast state.
 PUBLIC_MODEL_COLUMNS = ["p", "d", "q", "terms", "beta", "sigma2", "aicc", "n_obs",
                         "first_week", "last_week", "status"]
@@ -62,19 +66,65 @@ def z_value(confidence: float) -> float:
     return NormalDist().inv_cdf(0.5 + confidence / 2)
 
 
-def _fit_group(keys, time, value, regressors, horizon, order, region, pdf: pd.DataFrame):
-    pdf = pdf.sort_values(time)
-    y = pdf[value].astype(float).to_numpy()
-    x = pdf[list(regressors)].astype(float).to_numpy() if regressors else np.zeros((len(pdf), 0))
-    fit = arima.fit_series(y, x, list(regressors), horizon=horizon, order=order)
-    row = {k: pdf[k].iloc[0] for k in keys}
-    weeks = pdf[time]
-    row.update(p=fit.p, d=fit.d, q=fit.q, terms=fit.terms, beta=fit.beta, ar=fit.ar, ma=fit.ma,
-               sigma2=fit.sigma2, aicc=fit.aicc, n_obs=fit.n_obs,
-               first_week=weeks.iloc[0], last_week=weeks.iloc[-1], horizon=horizon,
-               holiday_region=region, status=fit.status,
-               noise_forecast=fit.noise_forecast, forecast_se=fit.forecast_se)
-    return pd.DataFrame([row])
+def _series_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Where each series begins in rows sorted by series."""
+    new = np.zeros(len(rows), bool)
+    new[:1] = True
+    for key in keys:
+        codes = rows[key].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        new[1:] |= codes[1:] != codes[:-1]
+    return np.flatnonzero(new)
+
+
+def whole_series(batches: Iterator[pa.RecordBatch], keys: Sequence[str],
+                 rows_at_once: int = ROWS_AT_ONCE) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Cut sorted rows into tables of whole series, each with the places where its series begin."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows_at_once:
+            rows = pa.Table.from_batches(waiting)
+            starts = _series_starts(rows, keys)
+            if len(starts) > 1:  # the last series may go on in the next batch
+                yield rows[:starts[-1]], starts[:-1]
+                waiting = rows[starts[-1]:].to_batches()
+    if sum(map(len, waiting)):
+        rows = pa.Table.from_batches(waiting)
+        yield rows, _series_starts(rows, keys)
+
+
+def _fit_all(panel: DataFrame, keys: list[str], time: str, value: str, regressors: list[str],
+             fit: Callable[[np.ndarray, np.ndarray], list[dict]], schema: T.StructType,
+             partitions: int | None) -> DataFrame:
+    """One row per series: its keys and what ``fit`` returns for it.
+
+    ``fit`` gets the values of several series, a row each, and the regressors that they
+    share.  Rows also get ``first_week`` and ``last_week`` where the schema has them.
+    """
+    n = partitions or int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    data = panel.select(*keys, time, *[F.col(c).cast("double").alias(c) for c in [value, *regressors]])
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in whole_series(batches, keys):
+            y = rows[value].to_numpy()
+            x = np.column_stack([rows[r].to_numpy() for r in regressors]) if regressors else np.zeros((len(y), 0))
+            ends = np.append(starts[1:], len(y))
+            alike: dict[tuple, list[int]] = {}  # series of as many weeks with the same regressors
+            for i, (start, end) in enumerate(zip(starts, ends)):
+                alike.setdefault((end - start, x[start:end].tobytes()), []).append(i)
+            found = [row | {"first_week": first, "last_week": last} for row, first, last in zip(
+                rows.select(keys).take(starts).to_pylist(), rows[time].take(starts).to_pylist(),
+                rows[time].take(ends - 1).to_pylist())]
+            for (weeks, _), members in alike.items():
+                first = starts[members]
+                fits = fit(y[first[:, None] + np.arange(weeks)], x[first[0]:first[0] + weeks])
+                for i, fitted in zip(members, fits):
+                    found[i].update(fitted)
+            yield pa.RecordBatch.from_pylist(found, schema=arrow_schema)
+
+    ship_package(panel.sparkSession)
+    return data.repartition(n, *keys).sortWithinPartitions(*keys, time).mapInArrow(run, schema)
 
 
 def fit_models(panel: DataFrame, keys: Sequence[str], time: str, value: str,
@@ -86,21 +136,14 @@ def fit_models(panel: DataFrame, keys: Sequence[str], time: str, value: str,
     ``panel`` must already be restricted to the training window and hold
     one row per series and week.  Only the needed columns are shuffled.
     """
-    keys = list(keys)
-    regs = list(regressors)
-    cols = keys + [time, value] + regs
-    data = panel.select(*[F.col(c) for c in keys], F.col(time),
-                        F.col(value).cast("double").alias(value),
-                        *[F.col(r).cast("double").alias(r) for r in regs])
-    n = partitions or int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys, regs = list(keys), list(regressors)
     key_types = {f.name: f.dataType for f in panel.schema.fields if f.name in keys}
-    schema = model_schema(keys, key_types)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fit_group(keys, time, value, regs, horizon, order, holiday_region, pdf)
+    def fit(y: np.ndarray, x: np.ndarray) -> list[dict]:
+        return [vars(f) | {"horizon": horizon, "holiday_region": holiday_region}
+                for f in arima.fit_many(y, x, regs, horizon=horizon, order=order)]
 
-    ship_package(panel.sparkSession)
-    return data.select(*cols).repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
+    return _fit_all(panel, keys, time, value, regs, fit, model_schema(keys, key_types), partitions)
 
 
 def regressor_value(terms_col: str, beta_col: str, regressors: Sequence[str]) -> Column:
@@ -191,21 +234,16 @@ def forecast(models: DataFrame, future: DataFrame, keys: Sequence[str],
 
 # ---------------------------------------------------------------- fixed order
 
-def _ar1_group(keys, time, value, regressors, pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(time)
-    y = pdf[value].astype(float).to_numpy()
-    x = pdf[list(regressors)].astype(float).to_numpy()
-    row = {k: pdf[k].iloc[0] for k in keys}
-    n = len(y)
-    if n < 2 or np.ptp(y) == 0:
-        row.update(intercept=float(y.mean()) if n else 0.0, beta_holiday=0.0, beta_payday=0.0,
-                   phi=0.0, sigma2=0.0, n_obs=n, status="fallback")
-    else:
-        coef, phi, sse = arima.fit_ar1_regression(y, x)
-        row.update(intercept=float(coef[0]), beta_holiday=float(coef[1]),
-                   beta_payday=float(coef[2]), phi=phi, sigma2=sse / max(n - 5, 1), n_obs=n,
-                   status="ok")
-    return pd.DataFrame([row])
+def _fit_ar1(y: np.ndarray, x: np.ndarray) -> list[dict]:
+    n = y.shape[1]
+    rows = [{"intercept": float(v.mean()), "beta_holiday": 0.0, "beta_payday": 0.0, "phi": 0.0, "sigma2": 0.0,
+             "n_obs": n, "status": "fallback"} for v in y]
+    varied = np.flatnonzero(np.ptp(y, axis=1) != 0)
+    for i in varied:
+        coef, phi, sse = arima.fit_ar1_regression(y[i], x)
+        rows[i].update(intercept=float(coef[0]), beta_holiday=float(coef[1]), beta_payday=float(coef[2]),
+                       phi=phi, sigma2=sse / max(n - 5, 1), status="ok")
+    return rows
 
 
 def fit_ar1_models(panel: DataFrame, keys: Sequence[str], time: str, value: str,
@@ -213,18 +251,9 @@ def fit_ar1_models(panel: DataFrame, keys: Sequence[str], time: str, value: str,
                    partitions: int | None = None) -> DataFrame:
     """Regression on two regressors with AR(1) errors of fixed order, per series."""
     keys = list(keys)
-    regs = list(regressors)
-    n = partitions or int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys] + [
         T.StructField("intercept", T.DoubleType()), T.StructField("beta_holiday", T.DoubleType()),
         T.StructField("beta_payday", T.DoubleType()), T.StructField("phi", T.DoubleType()),
         T.StructField("sigma2", T.DoubleType()), T.StructField("n_obs", T.IntegerType()),
         T.StructField("status", T.StringType())])
-    data = panel.select(*keys, time, F.col(value).cast("double").alias(value),
-                        *[F.col(r).cast("double").alias(r) for r in regs])
-
-    def run(pdf):
-        return _ar1_group(keys, time, value, regs, pdf)
-
-    ship_package(panel.sparkSession)
-    return data.repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
+    return _fit_all(panel, keys, time, value, list(regressors), _fit_ar1, schema, partitions)

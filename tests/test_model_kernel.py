@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from caskcast.operators import arima
+from caskcast.operators import arima, fitting
 
 
 def calendar_flags(n, seed=0):
@@ -133,3 +134,37 @@ def test_ar1_regression_matches_brute_force():
         best = min(best, r @ r)
     assert abs(phi) < 1
     assert sse <= best * (1 + 1e-6)
+
+
+def test_series_fitted_together_get_their_own_models():
+    rng = np.random.default_rng(6)
+    x = calendar_flags(300)
+    y = np.array([100 + 30 * x[:, 0] + simulate_ar1(300, phi, rng) for phi in (0.0, 0.5, -0.6, 0.9)]
+                 + [np.cumsum(rng.normal(1, 3, 300)), np.full(300, 4.0), np.where(np.arange(300) == 290, 50.0, 0.0)]
+                 + [50 + np.convolve(rng.normal(0, 1, 302), [1, 0.6, 0.3], "valid")])
+    together = arima.fit_many(y, x, ["has_holiday", "has_payday"])
+    for row, fit in zip(y, together, strict=True):
+        alone = arima.fit_series(row, x, ["has_holiday", "has_payday"])
+        assert (fit.p, fit.d, fit.q, fit.terms, fit.status) == (alone.p, alone.d, alone.q, alone.terms, alone.status)
+        assert fit.noise_forecast == pytest.approx(alone.noise_forecast, rel=1e-4, abs=1e-4)
+        assert fit.sigma2 == pytest.approx(alone.sigma2, rel=1e-6)
+
+
+def test_innovations_solve_the_recursion():
+    rng = np.random.default_rng(8)
+    u, ar, ma = rng.normal(0, 1, (3, 50)), np.array([[0.5, 0.2], [0.4, 0], [0, 0]]), np.array([[0.6, -0.2, 0.1], [0, 0, 0], [-0.9, 0, 0]])
+    p = np.array([2, 1, 0])
+    got = arima.innovations(u, ar, ma, p)
+    for s in range(3):
+        e = np.zeros(50)
+        for t in range(p[s], 50):
+            e[t] = (u[s, t] - sum(ar[s, i] * u[s, t - i - 1] for i in range(p[s]))
+                    - sum(ma[s, j] * e[t - j - 1] for j in range(min(t, 3))))
+        assert got[s] == pytest.approx(e, abs=1e-12)
+
+
+def test_sorted_rows_are_cut_between_series():
+    keys = pa.array(["a"] * 3 + [None] * 4 + ["b"] * 5)
+    batches = [pa.record_batch({"k": keys[i:i + 2]}) for i in range(0, 12, 2)]
+    cut = [[rows["k"].to_pylist()[s] for s in starts] for rows, starts in fitting.whole_series(iter(batches), ["k"], 4)]
+    assert sum(cut, []) == ["a", None, "b"] and len(cut) > 1
