@@ -436,41 +436,59 @@ def _fit_differenced(y: np.ndarray, w: np.ndarray, x: np.ndarray, z: np.ndarray,
 
 
 def fit_ar1_regression(y: np.ndarray, x: np.ndarray, grid: int = 400, tol: float = 1e-12):
-    """Regression with AR(1) errors by exact concentrated conditional least squares.
+    """Regression with AR(1) errors for one series; see ``fit_ar1_many``."""
+    y = np.asarray(y, float)
+    return fit_ar1_many(y[None], np.asarray(x, float).reshape(len(y), -1), grid, tol)[0]
+
+
+def fit_ar1_many(y: np.ndarray, x: np.ndarray, grid: int = 400, tol: float = 1e-12):
+    """Regression with AR(1) errors of each row by exact concentrated conditional least squares.
 
     For fixed phi the CSS problem is linear in the coefficients, so the
     concentrated sum of squares S(phi) is scanned on a grid over (-1, 1) and
-    the best cell refined by golden-section search.  Returns
-    (coefficients, phi, sse).
+    the best cell refined by golden-section search.  S(phi) comes from sums of
+    products that are taken once, of the residuals of the plain regression, which
+    keeps them exact.  Returns (coefficients, phi, sse) of each row.
     """
-    y = np.asarray(y, float)
-    x = np.column_stack([np.ones(len(y)), np.asarray(x, float).reshape(len(y), -1)])
-
-    def sse_at(phi):
-        yt = y[1:] - phi * y[:-1]
-        xt = x[1:] - phi * x[:-1]
-        b = lstsq(xt, yt)
-        r = yt - xt @ b
-        return float(r @ r), b
+    full = np.column_stack([np.ones(len(x)), x])
+    u = y - (full @ lstsq(full, y.T)).T
+    # The transformed intercept is constant, so a column of ones stands for it at every phi.
+    now, before = full[1:], np.column_stack([np.zeros(len(x) - 1), x[:-1]])
+    keep = independent_columns(now - 0.5 * before, [])
+    now, before = now[:, keep], before[:, keep]
+    xx = now.T @ now, now.T @ before + before.T @ now, before.T @ before
+    u1, u0 = u[:, 1:], u[:, :-1]
+    xu = u1 @ now, u0 @ now + u1 @ before, u0 @ before
+    uu = _dot(u1, u1), 2 * _dot(u1, u0), _dot(u0, u0)
+
+    def sse_at(phi: np.ndarray) -> np.ndarray:
+        wide, deep = phi[:, None], phi[:, None, None]
+        c = xu[0] - wide * xu[1] + wide ** 2 * xu[2]
+        fitted = _dot(c, _solve(xx[0] - deep * xx[1] + deep ** 2 * xx[2], c))
+        return uu[0] - phi * uu[1] + phi ** 2 * uu[2] - fitted
 
     lim = 1 - 1e-9
     phis = np.linspace(-lim, lim, grid + 1)
-    vals = [sse_at(ph)[0] for ph in phis]
-    i = int(np.argmin(vals))
-    lo, hi = phis[max(i - 1, 0)], phis[min(i + 1, grid)]
+    vals = np.stack([sse_at(np.full(len(y), phi)) for phi in phis])
+    i = np.argmin(vals, axis=0)
+    a, b = phis[np.maximum(i - 1, 0)], phis[np.minimum(i + 1, grid)]
     g = (math.sqrt(5) - 1) / 2
-    a, b = lo, hi
-    c, dd = b - g * (b - a), a + g * (b - a)
-    fc, fd = sse_at(c)[0], sse_at(dd)[0]
-    while b - a > tol:
-        if fc < fd:
-            b, dd, fd = dd, c, fc
-            c = b - g * (b - a)
-            fc = sse_at(c)[0]
-        else:
-            a, c, fc = c, dd, fd
-            dd = a + g * (b - a)
-            fd = sse_at(dd)[0]
-    best_phi = min([(vals[i], phis[i]), (fc, c), (fd, dd)])[1]
-    sse, coef = sse_at(best_phi)
-    return coef, float(best_phi), sse
+    c, d = b - g * (b - a), a + g * (b - a)
+    fc, fd = sse_at(c), sse_at(d)
+    while np.max(b - a, initial=0) > tol:
+        left = fc < fd
+        a, b = np.where(left, a, c), np.where(left, d, b)
+        kept, f_kept = np.where(left, c, d), np.where(left, fc, fd)
+        new = np.where(left, b - g * (b - a), a + g * (b - a))
+        f_new = sse_at(new)
+        c, d = np.where(left, new, kept), np.where(left, kept, new)
+        fc, fd = np.where(left, f_new, f_kept), np.where(left, f_kept, f_new)
+    tried = np.stack([phis[i], c, d])
+    best = np.argmin(np.stack([vals.min(axis=0), fc, fd]), axis=0)
+    out = []
+    for row, phi in zip(y, tried[best, np.arange(len(y))].tolist()):
+        yt, xt = row[1:] - phi * row[:-1], full[1:] - phi * full[:-1]
+        coef = lstsq(xt, yt)
+        r = yt - xt @ coef
+        out.append((coef, phi, float(r @ r)))
+    return out

@@ -239,8 +239,7 @@ def _fit_ar1(y: np.ndarray, x: np.ndarray) -> list[dict]:
     rows = [{"intercept": float(v.mean()), "beta_holiday": 0.0, "beta_payday": 0.0, "phi": 0.0, "sigma2": 0.0,
              "n_obs": n, "status": "fallback"} for v in y]
     varied = np.flatnonzero(np.ptp(y, axis=1) != 0)
-    for i in varied:
-        coef, phi, sse = arima.fit_ar1_regression(y[i], x)
+    for i, (coef, phi, sse) in zip(varied, arima.fit_ar1_many(y[varied], x) if len(varied) else []):
         rows[i].update(intercept=float(coef[0]), beta_holiday=float(coef[1]), beta_payday=float(coef[2]),
                        phi=phi, sigma2=sse / max(n - 5, 1), status="ok")
     return rows

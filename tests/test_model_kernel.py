@@ -168,3 +168,13 @@ def test_sorted_rows_are_cut_between_series():
     batches = [pa.record_batch({"k": keys[i:i + 2]}) for i in range(0, 12, 2)]
     cut = [[rows["k"].to_pylist()[s] for s in starts] for rows, starts in fitting.whole_series(iter(batches), ["k"], 4)]
     assert sum(cut, []) == ["a", None, "b"] and len(cut) > 1
+
+
+def test_ar1_regressions_fitted_together_match_each_alone():
+    rng = np.random.default_rng(3)
+    x = calendar_flags(150)
+    y = np.array([1e6 + 20 * x[:, 1] + simulate_ar1(150, phi, rng) for phi in (-0.7, 0.0, 0.4, 0.95)])
+    for row, (coef, phi, sse) in zip(y, arima.fit_ar1_many(y, x), strict=True):
+        alone = arima.fit_ar1_regression(row, x)
+        assert phi == pytest.approx(alone[1], abs=1e-6) and sse == pytest.approx(alone[2], rel=1e-9)
+        assert coef == pytest.approx(alone[0], rel=1e-6)
