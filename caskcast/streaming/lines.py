@@ -1,55 +1,49 @@
 """Structured Streaming jobs over the invoice-line feed.
 
 All jobs read the delivered line files with ``readStream`` and a declared
-schema.  What has to be remembered between micro-batches lies in Spark's own
-streaming state, keyed by line id or by total:
-
-- the current lines are an aggregation by line id that keeps the greatest
-  ``loaded_at``;
-- for the totals, the state of a line id is its counted version.  A newer one
-  emits two changes, which take the old version out of its total and put the new
-  one into its own.  A second stream adds the changes up per series and period.
-
-Both aggregations emit the whole new row of each key that a micro-batch touches,
-so writing it twice does no harm.  ``upsert_days`` puts these rows into tables with
-one folder per day or week and rewrites only the folders of the touched keys.
+schema.  What has to be remembered between micro-batches lies in Spark's own streaming
+state: an aggregation by line id keeps the version with the greatest ``loaded_at``
+and the months in which the line has stood.
+
+It emits the whole row of each line that a micro-batch touches, so writing it twice
+does no harm.  ``upsert_days`` puts these rows into a table with one folder per month
+and rewrites only the folders of the touched lines.  Totals are then added up anew for
+these months, so a replaced version drops out of the total it was in.
 Rows that only need to be kept, such as invalid and late ones, go to plain file sinks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from caskcast.functions.dates import utc_date, week_start
+from caskcast.functions.text import money_sum_zero
 from caskcast.plans import quality as qual
-from caskcast.session import ship_package
 from caskcast.sources import sinks
 from caskcast.sources.schemas import INVOICE_LINES, MONEY
 
 KEYS = ["store_number", "category_name"]
 LINE_COLUMNS = [f.name for f in INVOICE_LINES.fields]
 
-#: A line version as it counts in totals: money and liters in hundredths, dates as days since 1970.
-#: ``lines`` is 1, or 0 for a version without a date, store or category, which is in no total.
-VERSION = ("version long, store_number string, category_name string, day int, "
-           "cents long, bottles long, centilitres long, lines long, load_day int")
+#: Bytes of the files that one micro-batch takes.  Each rewrites the months it touches, so a
+#: feed of many small files must not make as many micro-batches.
+BATCH_BYTES = 1 << 30
 
 
 def line_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int | None = None) -> DataFrame:
     """Line files arriving in ``folder``, or in its files and folders that match ``glob``, as a stream.
 
-    Files are read with the declared schema, ``files_per_batch`` per
-    micro-batch, in the order the file source discovers them.
+    Files are read with the declared schema, ``files_per_batch`` or else ``BATCH_BYTES`` of
+    them per micro-batch, in the order the file source discovers them.
     """
-    reader = spark.readStream.schema(INVOICE_LINES).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(INVOICE_LINES).option(*limit)
     if glob:
         # In the path, the pattern matches a table's file as well as its folder of part files.
         folder = f"{folder.rstrip('/')}/{glob}"
@@ -87,10 +81,20 @@ def upsert_rows(rows: DataFrame, handle: Callable[[DataFrame, int], None], check
      .trigger(availableNow=True).start().awaitTermination())
 
 
+def by_folder(rows: DataFrame, folder: str, keys: list[str]) -> DataFrame:
+    """Deal rows out so that few tasks write to each folder.
+
+    Streams run without adaptive execution, which ignores rebalance hints: every task would
+    write a file to every folder.
+    """
+    return rows.repartition(F.col(folder), F.pmod(F.xxhash64(*keys), F.lit(4)))
+
+
 def upsert_days(changed: DataFrame, batch_id: int, path: str, keys: list[str], day: str) -> None:
-    """Put rows into a table with one folder per ``day``, in place of the rows with their keys.
+    """Put rows into a table with one folder per value of ``day``, in place of the rows with their keys.
 
-    ``changed`` must name every day on which its keys have stood.  The new folders are
+    ``day`` may be the first day of a longer time, such as a month.  ``changed`` must name
+    every such day on which its keys have stood.  The new folders are
     first written aside and recorded as complete.  A micro-batch that is repeated after a
     stop copies them again, so folders that the stop left half replaced lose no row.
     """
@@ -102,32 +106,40 @@ def upsert_days(changed: DataFrame, batch_id: int, path: str, keys: list[str], d
             mine = changed.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
             same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
             kept = stored.where(F.col(day).isin(days)).join(mine, same, "left_anti")
-            sinks.replace_table(kept.unionByName(changed), staged, [day])
+            sinks.replace_table(by_folder(kept.unionByName(changed), day, keys), staged, [day])
             sinks.mark_complete(spark, staged, record)
         changed = spark.read.schema(changed.schema).parquet(staged)
-    else:
-        changed = changed.hint("rebalance", day)
-    (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path))
+    (by_folder(changed, day, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path))
 
 
 # ---------------------------------------------------------------- current lines
 
-def ingest_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
-                  files_per_batch: int = 1) -> DataFrame:
-    """Validate the stream, quarantine invalid rows, upsert valid rows by line id.
+def current_versions(lines: DataFrame, columns: list[str], date: str) -> DataFrame:
+    """Per line id, as a stream: its newest version so far and every month in which it has stood."""
+    age = F.coalesce("loaded_at", F.lit("0001-01-01").cast("timestamp"))  # a version without a load time is the oldest
+    return (lines.groupBy(F.col("invoice_line_id").alias("id"))
+            .agg(F.max_by(F.struct(*columns), age).alias("line"), F.collect_set(F.trunc(date, "month")).alias("months")))
 
-    A correction may move a line to another date.  The state therefore keeps the dates on
-    which a line has stood, and the folders of its earlier dates keep a row that is not current.
+
+def upsert_lines(batch: DataFrame, batch_id: int, path: str, date: str) -> None:
+    """Put changed lines into a table with one folder per month.
+
+    A correction may move a line to another month.  The folders of its earlier months
+    then keep a row that is not current.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("line.*", F.explode("days").alias("day")).withColumn("is_current", F.col("day") == F.col("date"))
-        upsert_days(rows, batch_id, f"{root}/current_lines", ["invoice_line_id"], "day")
+    rows = batch.select("line.*", F.explode("months").alias("month"))
+    current = F.coalesce(F.col("month") == F.trunc(date, "month"), F.lit(False))
+    upsert_days(rows.withColumn("is_current", current), batch_id, path, ["invoice_line_id"], "month")
 
+
+def ingest_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Validate the stream, quarantine invalid rows, upsert valid rows by line id."""
     lines = qual.with_reason(line_stream(spark, source, glob, files_per_batch))
     append_rows(lines.where("reason IS NOT NULL"), f"{root}/quarantine", f"{root}/checkpoints/quarantine")
-    current = (lines.where("reason IS NULL").groupBy(F.col("invoice_line_id").alias("id"))
-               .agg(F.max_by(F.struct(*LINE_COLUMNS), "loaded_at").alias("line"), F.collect_set("date").alias("days")))
-    upsert_rows(current, handle, f"{root}/checkpoints/current_lines")
+    upsert_rows(current_versions(lines.where("reason IS NULL"), LINE_COLUMNS, "date"),
+                lambda batch, batch_id: upsert_lines(batch, batch_id, f"{root}/current_lines", "date"),
+                f"{root}/checkpoints/current_lines")
     return read_current_lines(spark, root)
 
 
@@ -136,65 +148,39 @@ def read_current_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([], INVOICE_LINES) if stored is None else stored.where("is_current").select(*LINE_COLUMNS)
 
 
-# ---------------------------------------------------------------- counted totals
-
-def replace_counted(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count a line's newest version: take the one counted so far out, and put the newest in."""
-    newest = max((row for part in rows for row in part.drop(columns="invoice_line_id").itertuples(index=False, name=None)),
-                 key=lambda row: row[0])
-    counted = state.get if state.exists else None
-    if counted and counted[0] >= newest[0]:
-        return
-    state.update(newest)
-    changes = [(*newest[1:4], *newest[4:8], newest[8])] if newest[7] else []
-    if counted and counted[7]:
-        changes.append((*counted[1:4], *(-value for value in counted[4:8]), newest[8]))
-    if changes:
-        yield pd.DataFrame(changes, columns=["store_number", "category_name", "day", "cents", "bottles", "centilitres", "lines", "load_day"])
-
-
-def line_changes(lines: DataFrame, period: Column) -> DataFrame:
-    """What each new line version adds to the total of its series and period, and takes from another."""
-    ship_package(lines.sparkSession)
-
-    def hundredths(name: str) -> Column:
-        return (F.coalesce(F.col(name), F.lit(0)).cast(MONEY) * 100).cast("long")
-
-    counts = F.col("store_number").isNotNull() & F.col("category_name").isNotNull() & period.isNotNull()
-    versions = lines.select(
-        "invoice_line_id", F.unix_micros("loaded_at").alias("version"),
-        *[F.coalesce(k, F.lit("")).alias(k) for k in KEYS], F.coalesce(F.unix_date(period), F.lit(0)).alias("day"),
-        hundredths("sale_dollars").alias("cents"), F.coalesce("bottles_sold", F.lit(0)).cast("long").alias("bottles"),
-        hundredths("volume_sold_liters").alias("centilitres"), counts.cast("long").alias("lines"),
-        F.unix_date(utc_date("loaded_at")).alias("load_day"))
-    return versions.groupBy("invoice_line_id").applyInPandasWithState(
-        replace_counted, VERSION.removeprefix("version long, "), VERSION, "append", "NoTimeout")
-
+# ---------------------------------------------------------------- totals
 
 def maintain_totals(lines: DataFrame, root: str, period_name: str, period: Column,
                     after: Callable[[DataFrame], None] = lambda batch: None) -> DataFrame:
-    """Drain a stream of lines into the table of totals per series and period; return the table."""
+    """Drain a stream of lines into the table of totals per series and period; return the table.
+
+    Versions without a period, store or category are in no total.
+    """
     spark = lines.sparkSession
+    counts = F.col("is_current") & F.col("store_number").isNotNull() & F.col("category_name").isNotNull()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_days(batch.drop("load_day"), batch_id, f"{root}/totals", KEYS + [period_name], period_name)
+        upsert_lines(batch, batch_id, f"{root}/counted_lines", period_name)
+        months = [r[0] for r in batch.select(F.explode("months")).distinct().collect()]  # as many as the calendar has
+        # Lines that left a month stay in it with nothing to count, so each month has a row to replace its folder with.
+        totals = (spark.read.parquet(f"{root}/counted_lines").where(F.col("month").isin(months))
+                  .groupBy(*KEYS, F.when(counts, F.col(period_name)).alias(period_name), "month")
+                  .agg(money_sum_zero("sale_dollars").alias("sales"),
+                       F.coalesce(F.sum("bottles_sold"), F.lit(0)).cast("long").alias("bottles"),
+                       money_sum_zero("volume_sold_liters").alias("liters"),
+                       F.count(F.when(counts, 1)).alias("lines")))
+        (by_folder(totals, "month", KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(f"{root}/totals"))
         after(batch)
 
-    def money(name: str) -> Column:
-        return (F.sum(name).cast("decimal(20,0)") / 100).cast(MONEY)
-
-    changes = line_changes(lines, period)
-    append_rows(changes, f"{root}/changes", f"{root}/checkpoints/changes")
-    totals = (spark.readStream.schema(changes.schema).parquet(f"{root}/changes")
-              .groupBy(*KEYS, F.date_from_unix_date("day").alias(period_name))
-              .agg(money("cents").alias("sales"), F.sum("bottles").alias("bottles"), money("centilitres").alias("liters"),
-                   F.sum("lines").alias("lines"), F.max("load_day").alias("load_day")))
-    upsert_rows(totals, handle, f"{root}/checkpoints/totals")
+    columns = ["invoice_line_id", *KEYS, period_name, "sale_dollars", "bottles_sold", "volume_sold_liters", "loaded_at"]
+    upsert_rows(current_versions(lines.withColumn(period_name, period), columns, period_name), handle,
+                f"{root}/checkpoints/totals")
     return read_totals(spark, root, period_name)
 
 
 def read_totals(spark: SparkSession, root: str, period_name: str) -> DataFrame:
-    """Current totals; keys whose last counted line was taken out are left out."""
+    """Current totals of all series and periods that have a line."""
     stored = _stored(spark, f"{root}/totals")
     if stored is None:
         stored = spark.createDataFrame([], f"store_number string, category_name string, sales decimal(18,2), "
@@ -203,7 +189,7 @@ def read_totals(spark: SparkSession, root: str, period_name: str) -> DataFrame:
 
 
 def daily_totals_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Per-series daily totals where each line id counts once, with its latest version."""
     totals = maintain_totals(line_stream(spark, source, glob, files_per_batch), root, "date", F.col("date"))
     return totals.select(*KEYS, "date", F.col("sales").alias("daily_sales"), F.col("bottles").alias("daily_bottles"),
@@ -218,18 +204,18 @@ def finalise_weeks(batch: DataFrame, root: str, max_lag_days: int) -> None:
     late.  Each final week is written once, as its own folder.
     """
     spark, final = batch.sparkSession, f"{root}/final_weeks"
-    reached = batch.agg(F.date_from_unix_date(F.max("load_day"))).first()[0]
+    reached = batch.agg(utc_date(F.max("line.loaded_at"))).first()[0]
     ready = read_totals(spark, root, "week_start").where(F.date_add("week_start", 6 + max_lag_days) < F.lit(reached))
     done = _stored(spark, final)
     if done is not None:
         ready = ready.join(done.select("week_start").distinct(), "week_start", "left_anti")
-    (ready.hint("rebalance", "week_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_folder(ready, "week_start", KEYS[:1]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("week_start").parquet(final))
 
 
 def weekly_late_cutoff_stream(spark: SparkSession, source: str, root: str,
                               glob: str | None = None, max_lag_days: int = 28,
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int | None = None) -> DataFrame:
     """Weekly totals of valid lines that arrive at most ``max_lag_days`` after their date.
 
     Late rows go to a side table and never count; per line id the counted
