@@ -35,3 +35,11 @@ def test_a_month_that_loses_its_only_line_has_no_total(spark):
         spark.createDataFrame(rows, INVOICE_LINES).coalesce(1).write.parquet(f"{feed}/{name}")
         totals = streams.daily_totals_stream(spark, f"{feed}/*", root)
     assert [(r["date"], r["daily_bottles"], r["lines"]) for r in totals.collect()] == [(dt.date(2024, 2, 1), 5, 1)]
+
+
+def test_ingest_puts_small_files_into_few(spark):
+    feed, root = tempfile.mkdtemp(prefix="caskcast-feed-"), tempfile.mkdtemp(prefix="caskcast-stream-")
+    rows = [line(i, dt.date(2024, 1 + i % 3, 1 + i % 28), 1) for i in range(300)]
+    spark.createDataFrame(rows, INVOICE_LINES).repartition(6).write.parquet(f"{feed}/first")
+    assert streams.ingest_stream(spark, f"{feed}/*", root).count() == 300
+    assert len(glob.glob(f"{root}/current_lines/*/*.parquet")) <= 3 * 4
