@@ -43,3 +43,12 @@ def test_ingest_puts_small_files_into_few(spark):
     spark.createDataFrame(rows, INVOICE_LINES).repartition(6).write.parquet(f"{feed}/first")
     assert streams.ingest_stream(spark, f"{feed}/*", root).count() == 300
     assert len(glob.glob(f"{root}/current_lines/*/*.parquet")) <= 3 * 4
+
+
+def test_weekly_totals_put_small_files_into_few(spark):
+    feed, root = tempfile.mkdtemp(prefix="caskcast-feed-"), tempfile.mkdtemp(prefix="caskcast-stream-")
+    rows = [line(i, dt.date(2024, 4, 8 + i % 21), 1) for i in range(210)]
+    spark.createDataFrame(rows, INVOICE_LINES).repartition(6).write.parquet(f"{feed}/first")
+    totals = streams.weekly_late_cutoff_stream(spark, f"{feed}/*", root)
+    assert sorted(r["counted_lines"] for r in totals.collect()) == [70, 70, 70]
+    assert len(glob.glob(f"{root}/totals/*/*.parquet")) <= 4
