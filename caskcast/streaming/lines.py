@@ -1,15 +1,14 @@
 """Structured Streaming jobs over the invoice-line feed.
 
 All jobs read the delivered line files with ``readStream`` and a declared
-schema.  What has to be remembered between micro-batches lies in Spark's own streaming
-state: an aggregation by line id keeps the version with the greatest ``loaded_at``
-and the months in which the line has stood.
-
-It emits the whole row of each line that a micro-batch touches, so writing it twice
-does no harm.  ``upsert_days`` puts these rows into a table with one folder per month
-and rewrites only the folders of the touched lines.  Totals are then added up anew for
-these months, so a replaced version drops out of the total it was in.
-Rows that only need to be kept, such as invalid and late ones, go to plain file sinks.
+schema.  Each micro-batch is merged into a table of lines with one folder per month:
+of its lines, those newer than the stored version replace it, and only the folders
+where such lines stand or stood are rewritten.  The table itself tells which version
+of a line is the newest, so nothing grows in memory as lines pile up.
+
+Totals are added up anew for the months of a micro-batch, so a replaced version drops
+out of the total it was in.  Rows that only need to be kept, such as invalid and late
+ones, go to plain file sinks.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from caskcast.functions.dates import utc_date, week_start
 from caskcast.functions.text import money_sum_zero
+from caskcast.operators.relational import latest_versions
 from caskcast.plans import quality as qual
 from caskcast.sources import sinks
 from caskcast.sources.schemas import INVOICE_LINES, MONEY
@@ -30,9 +30,11 @@ from caskcast.sources.schemas import INVOICE_LINES, MONEY
 KEYS = ["store_number", "category_name"]
 LINE_COLUMNS = [f.name for f in INVOICE_LINES.fields]
 
-#: Bytes of the files that one micro-batch takes.  Each rewrites the months it touches, so a
-#: feed of many small files must not make as many micro-batches.
-BATCH_BYTES = 1 << 30
+#: Bytes of the files that one micro-batch takes.  Each rewrites the months it touches, so neither
+#: many small files nor a long backlog must make many micro-batches.
+BATCH_BYTES = 1 << 33
+#: The month of lines without a date.
+NO_MONTH = "1900-01-01"
 
 
 def line_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -69,15 +71,9 @@ def append_rows(rows: DataFrame, path: str, checkpoint: str) -> None:
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def upsert_rows(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Hand the changed rows of everything available to ``handle``, and stop."""
-    def once(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # the state is read and updated once, however often the rows are used
-        if not batch.isEmpty():
-            handle(batch, batch_id)
-        batch.unpersist()
-
-    (rows.writeStream.outputMode("update").foreachBatch(once).option("checkpointLocation", checkpoint)
+def merge_rows(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything available to ``handle``, one micro-batch at a time, and stop."""
+    (rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
@@ -90,46 +86,54 @@ def by_folder(rows: DataFrame, folder: str, keys: list[str]) -> DataFrame:
     return rows.repartition(F.col(folder), F.pmod(F.xxhash64(*keys), F.lit(4)))
 
 
-def upsert_days(changed: DataFrame, batch_id: int, path: str, keys: list[str], day: str) -> None:
-    """Put rows into a table with one folder per value of ``day``, in place of the rows with their keys.
+# ---------------------------------------------------------------- current lines
+
+def month_of(date: str) -> Column:
+    return F.coalesce(F.trunc(date, "month"), F.lit(NO_MONTH).cast("date"))
+
+
+def upsert_days(batch: DataFrame, batch_id: int, path: str, date: str) -> None:
+    """Merge delivered lines into the table of current lines, which has one folder per month of ``date``.
 
-    ``day`` may be the first day of a longer time, such as a month.  ``changed`` must name
-    every such day on which its keys have stood.  The new folders are
-    first written aside and recorded as complete.  A micro-batch that is repeated after a
-    stop copies them again, so folders that the stop left half replaced lose no row.
+    The version with the greatest ``loaded_at`` stands, in whatever order versions arrive.  A
+    correction may move a line to another month; the folder that it leaves keeps the old row, no
+    longer current.  The new folders are first written aside and recorded as complete.  A
+    micro-batch that is repeated after a stop copies them again, so folders that the stop left
+    half replaced lose no row.
     """
-    spark, staged, record = changed.sparkSession, f"{path}_staged", {"batch": batch_id}
+    spark, staged, record = batch.sparkSession, f"{path}_staged", {"batch": batch_id}
+    arrived = latest_versions(batch).withColumns({"is_current": F.lit(True), "month": month_of(date)})
     stored = _stored(spark, path)
     if stored is not None:
         if not sinks.is_complete(spark, staged, record):
-            days = [r[0] for r in changed.select(day).distinct().collect()]  # at most one per day of the calendar
-            mine = changed.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
-            same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-            kept = stored.where(F.col(day).isin(days)).join(mine, same, "left_anti")
-            sinks.replace_table(by_folder(kept.unionByName(changed), day, keys), staged, [day])
+            known = stored.where("is_current").select(F.col("invoice_line_id").alias("_id"), F.col("loaded_at").alias("_loaded"),
+                                                      F.col("month").alias("_left"))
+            newer = F.col("_id").isNull() | (F.col("loaded_at") > F.col("_loaded")) | (
+                F.col("loaded_at").isNotNull() & F.col("_loaded").isNull())
+            changed = arrived.join(known, F.col("invoice_line_id") == F.col("_id"), "left").where(newer).persist()
+            months = [r[0] for r in changed.select(F.explode(F.array("month", "_left")).alias("month"))
+                      .where("month IS NOT NULL").distinct().collect()]  # as many as the calendar has
+            moved = changed.select(F.col("invoice_line_id").alias("_id"), F.col("month").alias("_to"))
+            kept = (stored.where(F.col("month").isin(months))
+                    .join(moved, F.col("invoice_line_id") == F.col("_id"), "left")
+                    .where(F.col("_id").isNull() | (F.col("month") != F.col("_to")))
+                    .withColumn("is_current", F.col("is_current") & F.col("_id").isNull()))
+            rows = kept.select(*arrived.columns).unionByName(changed.select(*arrived.columns))
+            sinks.replace_table(by_folder(rows, "month", ["invoice_line_id"]), staged, ["month"])
             sinks.mark_complete(spark, staged, record)
-        changed = spark.read.schema(changed.schema).parquet(staged)
-    (by_folder(changed, day, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path))
+            changed.unpersist()
+        arrived = spark.read.schema(arrived.schema).parquet(staged)
+    (by_folder(arrived, "month", ["invoice_line_id"]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
 
 
-# ---------------------------------------------------------------- current lines
-
-def current_versions(lines: DataFrame, columns: list[str], date: str) -> DataFrame:
-    """Per line id, as a stream: its newest version so far and every month in which it has stood."""
-    age = F.coalesce("loaded_at", F.lit("0001-01-01").cast("timestamp"))  # a version without a load time is the oldest
-    return (lines.groupBy(F.col("invoice_line_id").alias("id"))
-            .agg(F.max_by(F.struct(*columns), age).alias("line"), F.collect_set(F.trunc(date, "month")).alias("months")))
-
-
-def upsert_lines(batch: DataFrame, batch_id: int, path: str, date: str) -> None:
-    """Put changed lines into a table with one folder per month.
-
-    A correction may move a line to another month.  The folders of its earlier months
-    then keep a row that is not current.
-    """
-    rows = batch.select("line.*", F.explode("months").alias("month"))
-    current = F.coalesce(F.col("month") == F.trunc(date, "month"), F.lit(False))
-    upsert_days(rows.withColumn("is_current", current), batch_id, path, ["invoice_line_id"], "month")
+def touched_months(batch: DataFrame, batch_id: int, path: str, date: str) -> list:
+    """Every month whose lines a merged micro-batch may have changed; as many as the calendar has."""
+    spark, staged = batch.sparkSession, f"{path}_staged"
+    months = batch.select(month_of(date).alias("month"))
+    if sinks.is_complete(spark, staged, {"batch": batch_id}):
+        months = months.union(spark.read.schema("month date").parquet(staged))
+    return [r[0] for r in months.distinct().collect()]
 
 
 def ingest_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
@@ -137,9 +141,9 @@ def ingest_stream(spark: SparkSession, source: str, root: str, glob: str | None
     """Validate the stream, quarantine invalid rows, upsert valid rows by line id."""
     lines = qual.with_reason(line_stream(spark, source, glob, files_per_batch))
     append_rows(lines.where("reason IS NOT NULL"), f"{root}/quarantine", f"{root}/checkpoints/quarantine")
-    upsert_rows(current_versions(lines.where("reason IS NULL"), LINE_COLUMNS, "date"),
-                lambda batch, batch_id: upsert_lines(batch, batch_id, f"{root}/current_lines", "date"),
-                f"{root}/checkpoints/current_lines")
+    merge_rows(lines.where("reason IS NULL").select(*LINE_COLUMNS),
+               lambda batch, batch_id: upsert_days(batch, batch_id, f"{root}/current_lines", "date"),
+               f"{root}/checkpoints/current_lines")
     return read_current_lines(spark, root)
 
 
@@ -157,11 +161,13 @@ def maintain_totals(lines: DataFrame, root: str, period_name: str, period: Colum
     Versions without a period, store or category are in no total.
     """
     spark = lines.sparkSession
-    counts = F.col("is_current") & F.col("store_number").isNotNull() & F.col("category_name").isNotNull()
+    counts = reduce(Column.__and__, [F.col(c).isNotNull() for c in [*KEYS, period_name]], F.col("is_current"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_lines(batch, batch_id, f"{root}/counted_lines", period_name)
-        months = [r[0] for r in batch.select(F.explode("months")).distinct().collect()]  # as many as the calendar has
+        upsert_days(batch, batch_id, f"{root}/counted_lines", period_name)
+        months = touched_months(batch, batch_id, f"{root}/counted_lines", period_name)
+        if not months:
+            return
         # Lines that left a month stay in it with nothing to count, so each month has a row to replace its folder with.
         totals = (spark.read.parquet(f"{root}/counted_lines").where(F.col("month").isin(months))
                   .groupBy(*KEYS, F.when(counts, F.col(period_name)).alias(period_name), "month")
@@ -174,8 +180,7 @@ def maintain_totals(lines: DataFrame, root: str, period_name: str, period: Colum
         after(batch)
 
     columns = ["invoice_line_id", *KEYS, period_name, "sale_dollars", "bottles_sold", "volume_sold_liters", "loaded_at"]
-    upsert_rows(current_versions(lines.withColumn(period_name, period), columns, period_name), handle,
-                f"{root}/checkpoints/totals")
+    merge_rows(lines.withColumn(period_name, period).select(*columns), handle, f"{root}/checkpoints/totals")
     return read_totals(spark, root, period_name)
 
 
@@ -204,7 +209,7 @@ def finalise_weeks(batch: DataFrame, root: str, max_lag_days: int) -> None:
     late.  Each final week is written once, as its own folder.
     """
     spark, final = batch.sparkSession, f"{root}/final_weeks"
-    reached = batch.agg(utc_date(F.max("line.loaded_at"))).first()[0]
+    reached = batch.agg(utc_date(F.max("loaded_at"))).first()[0]
     ready = read_totals(spark, root, "week_start").where(F.date_add("week_start", 6 + max_lag_days) < F.lit(reached))
     done = _stored(spark, final)
     if done is not None:

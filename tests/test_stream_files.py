@@ -52,3 +52,21 @@ def test_weekly_totals_put_small_files_into_few(spark):
     totals = streams.weekly_late_cutoff_stream(spark, f"{feed}/*", root)
     assert sorted(r["counted_lines"] for r in totals.collect()) == [70, 70, 70]
     assert len(glob.glob(f"{root}/totals/*/*.parquet")) <= 4
+
+
+def versions_in_any_order(spark, feed):
+    """Files made up for the test: an older version arrives after a newer one, and a correction moves a line to another month."""
+    may = dt.date(2024, 5, 1)
+    for name, rows in (("a", [line(1, may, 5, bottles=5), line(2, may, 1)]), ("b", [line(1, dt.date(2024, 4, 30), 4), line(2, may, 1)]),
+                       ("c", [line(2, dt.date(2024, 4, 1), 6, bottles=2)])):
+        spark.createDataFrame(rows, INVOICE_LINES).coalesce(1).write.parquet(f"{feed}/{name}")
+        yield name
+
+
+def test_current_lines_are_told_by_the_table_and_not_kept_in_memory(spark):
+    feed, root = tempfile.mkdtemp(prefix="caskcast-feed-"), tempfile.mkdtemp(prefix="caskcast-stream-")
+    for _ in versions_in_any_order(spark, feed):
+        current = streams.ingest_stream(spark, f"{feed}/*", root)
+    assert sorted((r["invoice_line_id"], r["date"], r["bottles_sold"]) for r in current.collect()) == [
+        ("line-1", dt.date(2024, 5, 1), 5), ("line-2", dt.date(2024, 4, 1), 2)]
+    assert not glob.glob(f"{root}/checkpoints/*/state/*")
