@@ -70,3 +70,12 @@ def test_current_lines_are_told_by_the_table_and_not_kept_in_memory(spark):
     assert sorted((r["invoice_line_id"], r["date"], r["bottles_sold"]) for r in current.collect()) == [
         ("line-1", dt.date(2024, 5, 1), 5), ("line-2", dt.date(2024, 4, 1), 2)]
     assert not glob.glob(f"{root}/checkpoints/*/state/*")
+
+
+def test_weekly_totals_follow_the_newest_version_without_keeping_lines_in_memory(spark):
+    feed, root = tempfile.mkdtemp(prefix="caskcast-feed-"), tempfile.mkdtemp(prefix="caskcast-stream-")
+    for _ in versions_in_any_order(spark, feed):
+        totals = streams.weekly_late_cutoff_stream(spark, f"{feed}/*", root, max_lag_days=90)
+    assert sorted((r["week_start"], r["weekly_bottles"]) for r in totals.collect()) == [
+        (dt.date(2024, 4, 1), 2), (dt.date(2024, 4, 29), 5)]
+    assert not glob.glob(f"{root}/checkpoints/*/state/*")
