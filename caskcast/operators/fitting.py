@@ -152,11 +152,18 @@ def regressor_value(terms_col: str, beta_col: str, regressors: Sequence[str]) ->
     for r in regressors:
         pairs += [F.lit(r), F.col(r).cast("double")]
     values = F.create_map(*pairs)
-    return F.aggregate(
+    # Written out by regressor this is compiled; the loop over terms below takes several times as
+    # long, and is left for rows that lack a value, to tell whether the model needs it.
+    beta = F.map_from_arrays(terms_col, beta_col)
+    unknown = F.size(F.array_except(terms_col, F.array(*pairs[::2])))
+    total = F.coalesce(F.element_at(beta, F.lit("intercept")), F.lit(0.0)) + F.when(unknown == 0, 0.0)
+    for r in regressors:
+        total = total + F.coalesce(F.element_at(beta, F.lit(r)), F.lit(0.0)) * F.col(r).cast("double")
+    return F.coalesce(total, F.aggregate(
         F.arrays_zip(F.col(terms_col).alias("t"), F.col(beta_col).alias("b")),
         F.lit(0.0),
         lambda acc, x: acc + x["b"] * F.coalesce(F.element_at(values, x["t"]), F.raise_error(
-            F.concat(F.lit("no value of regressor "), x["t"])).cast("double")))
+            F.concat(F.lit("no value of regressor "), x["t"])).cast("double"))))
 
 
 def total_standard_error(horizon: int) -> Column:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caskcast.functions.calendar import holiday_week_indicators, weekly_calendar_flags
+from caskcast.operators import fitting
 from caskcast.plans import forecasting as fc
 from caskcast.plans import holiday_models as hol
 from caskcast.sources import tables
@@ -72,3 +73,13 @@ def test_a_missing_term_is_named(fitted):
     terms = [t for t in hol.fit_terms(names)["holidays"] if t != "hol_thanksgiving"]
     with pytest.raises(Exception, match="hol_thanksgiving"):
         fc.forecast_from_models(models["holidays"], rows, regressors=terms).collect()
+
+
+def test_a_forecast_needs_only_the_regressors_of_its_model(spark):
+    rows = spark.createDataFrame([(["intercept", "a"], [10.0, 2.0], 3, None), (["b"], [5.0], None, 4), ([], [], None, None)],
+                                 "terms array<string>, beta array<double>, a int, b int")
+    value = fitting.regressor_value("terms", "beta", ["a", "b"])
+    assert [r[0] for r in rows.select(value).collect()] == [16.0, 20.0, 0.0]
+    for wrong in (rows.withColumn("a", F.lit(None).cast("int")), rows.limit(1).withColumn("terms", F.array(F.lit("intercept"), F.lit("c")))):
+        with pytest.raises(Exception, match="no value of regressor"):
+            wrong.select(fitting.regressor_value("terms", "beta", ["a", "b"])).collect()
