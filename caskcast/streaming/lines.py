@@ -155,7 +155,7 @@ def read_current_lines(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- totals
 
 def maintain_totals(lines: DataFrame, root: str, period_name: str, period: Column,
-                    after: Callable[[DataFrame], None] = lambda batch: None) -> DataFrame:
+                    after: Callable[[DataFrame, int], None] = lambda batch, batch_id: None) -> DataFrame:
     """Drain a stream of lines into the table of totals per series and period; return the table.
 
     Versions without a period, store or category are in no total.
@@ -177,7 +177,7 @@ def maintain_totals(lines: DataFrame, root: str, period_name: str, period: Colum
                        F.count(F.when(counts, 1)).alias("lines")))
         (by_folder(totals, "month", KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(f"{root}/totals"))
-        after(batch)
+        after(batch, batch_id)
 
     columns = ["invoice_line_id", *KEYS, period_name, "sale_dollars", "bottles_sold", "volume_sold_liters", "loaded_at"]
     merge_rows(lines.withColumn(period_name, period).select(*columns), handle, f"{root}/checkpoints/totals")
@@ -201,21 +201,23 @@ def daily_totals_stream(spark: SparkSession, source: str, root: str, glob: str |
                          F.col("liters").alias("daily_liters"), "lines")
 
 
-def finalise_weeks(batch: DataFrame, root: str, max_lag_days: int) -> None:
+def finalise_weeks(batch: DataFrame, batch_id: int, root: str, max_lag_days: int) -> None:
     """Copy weeks that can no longer change into the final weekly table.
 
     Lines arrive in the order of their load dates.  A week is final once a line was
     loaded more than ``max_lag_days`` after its Sunday: any later line for it would be
-    late.  Each final week is written once, as its own folder.
+    late.  Each final week is written once, in the folder of the micro-batch that reached
+    it, so a first load of many years makes no folder for each week.
     """
     spark, final = batch.sparkSession, f"{root}/final_weeks"
     reached = batch.agg(utc_date(F.max("loaded_at"))).first()[0]
     ready = read_totals(spark, root, "week_start").where(F.date_add("week_start", 6 + max_lag_days) < F.lit(reached))
     done = _stored(spark, final)
-    if done is not None:
-        ready = ready.join(done.select("week_start").distinct(), "week_start", "left_anti")
-    (by_folder(ready, "week_start", KEYS[:1]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("week_start").parquet(final))
+    if done is not None:  # a repeated micro-batch replaces its own folder
+        earlier = done.where(F.col("batch") != batch_id).select("week_start").distinct()
+        ready = ready.join(F.broadcast(earlier), "week_start", "left_anti")  # as many as the calendar has
+    (ready.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(final))
 
 
 def weekly_late_cutoff_stream(spark: SparkSession, source: str, root: str,
@@ -232,7 +234,7 @@ def weekly_late_cutoff_stream(spark: SparkSession, source: str, root: str,
     late = F.datediff(utc_date("loaded_at"), F.col("date")) > max_lag_days
     append_rows(valid.where(late), f"{root}/late_lines", f"{root}/checkpoints/late_lines")
     totals = maintain_totals(valid.where(~late), root, "week_start", week_start("date"),
-                             lambda batch: finalise_weeks(batch, root, max_lag_days))
+                             lambda batch, batch_id: finalise_weeks(batch, batch_id, root, max_lag_days))
     return totals.select(*KEYS, "week_start", F.col("sales").alias("weekly_sales"), F.col("bottles").alias("weekly_bottles"),
                          F.col("lines").alias("counted_lines"))
 

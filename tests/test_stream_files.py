@@ -79,3 +79,16 @@ def test_weekly_totals_follow_the_newest_version_without_keeping_lines_in_memory
     assert sorted((r["week_start"], r["weekly_bottles"]) for r in totals.collect()) == [
         (dt.date(2024, 4, 1), 2), (dt.date(2024, 4, 29), 5)]
     assert not glob.glob(f"{root}/checkpoints/*/state/*")
+
+
+def test_final_weeks_are_written_once_and_share_the_folder_of_their_micro_batch(spark):
+    """Each line, made up for the test, is loaded the day after its date."""
+    feed, root = tempfile.mkdtemp(prefix="caskcast-feed-"), tempfile.mkdtemp(prefix="caskcast-stream-")
+    weeks = [dt.date(2023, 11, 6) + dt.timedelta(weeks=i) for i in range(22)]
+    for folders, (sold, final) in enumerate([(weeks[:20], weeks[:15]), (weeks[20:], weeks[:17])], 1):
+        rows = [(*line(str(day), day, 1)[:-1], dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc) + dt.timedelta(1))
+                for day in sold]
+        spark.createDataFrame(rows, INVOICE_LINES).coalesce(1).write.parquet(f"{feed}/{folders}")
+        streams.weekly_late_cutoff_stream(spark, f"{feed}/*", root)
+        assert sorted(r["week_start"] for r in spark.read.parquet(f"{root}/final_weeks").collect()) == final
+        assert len(glob.glob(f"{root}/final_weeks/*/")) == folders
