@@ -36,6 +36,8 @@ import numpy as np
 
 KPSS_CRITICAL_5PCT = 0.463
 ROOT_MARGIN = 1.001
+#: Rows whose lags or derivatives are held at once; a batch may have many more.
+BLOCK = 256
 
 
 @dataclass
@@ -212,10 +214,17 @@ def hannan_rissanen(u: np.ndarray, terms: int, orders: list[tuple[int, int]], ma
     Returns p, q and the AR and MA coefficients, padded with zeros to ``max_order``, or None
     when there are too few points.  p is -1 where no order gives a sound model.
     """
-    s, n = u.shape
+    n = u.shape[1]
     m = int(min(max(max_order + 5, round(10 * math.log10(max(n, 10)))), n // 3))
     if m < 1 or n - m - max_order < 8:
         return None
+    found = [_best_orders(u[i:i + BLOCK], m, terms, orders, max_order) for i in range(0, len(u), BLOCK)]
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _best_orders(u: np.ndarray, m: int, terms: int, orders: list[tuple[int, int]], max_order: int):
+    """What ``hannan_rissanen`` returns, with first-stage residuals from ``m`` lags."""
+    s, n = u.shape
     ehat = _regress_on_lags(u, m)
     t0 = m + max_order
     target = u[:, t0:]
@@ -258,6 +267,16 @@ def css_refine(w: np.ndarray, z: np.ndarray, beta: np.ndarray, ar: np.ndarray, m
         u = w[rows] - th[:, :nb] @ z.T
         return innovations(u, th[:, nb:nb + na], th[:, nb + na:], p[rows])
 
+    def slopes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient and approximate Hessian of half the sum of squares."""
+        at, i = np.nonzero(free[rows])
+        h = 1e-6 * np.maximum(1.0, np.abs(theta[rows[at], i]))
+        moved = theta[rows[at]]
+        moved[np.arange(len(at)), i] += h
+        jac = np.zeros((len(rows), theta.shape[1], w.shape[1]))
+        jac[at, i] = (resid(rows[at], moved) - r[rows[at]]) / h[:, None]
+        return (jac @ r[rows][..., None])[..., 0], jac @ jac.transpose(0, 2, 1)
+
     r = resid(np.arange(len(w)), theta)
     sse = _dot(r, r)
     lam = np.full(len(w), 1e-3)
@@ -266,14 +285,8 @@ def css_refine(w: np.ndarray, z: np.ndarray, beta: np.ndarray, ar: np.ndarray, m
     for _ in range(iters):
         if not len(active):
             break
-        at, i = np.nonzero(free[active])
-        h = 1e-6 * np.maximum(1.0, np.abs(theta[active[at], i]))
-        moved = theta[active[at]]
-        moved[np.arange(len(at)), i] += h
-        jac = np.zeros((len(active), theta.shape[1], w.shape[1]))
-        jac[at, i] = (resid(active[at], moved) - r[active[at]]) / h[:, None]
-        g = (jac @ r[active][..., None])[..., 0]
-        hess = jac @ jac.transpose(0, 2, 1)
+        parts = [slopes(active[i:i + BLOCK]) for i in range(0, len(active), BLOCK)]
+        g, hess = (np.concatenate(part) for part in zip(*parts))
         scale = np.maximum(hess[:, diagonal, diagonal], 1e-12)
         gain = np.zeros(len(active))
         trying = np.arange(len(active))

@@ -1,9 +1,10 @@
 """Fit and forecast many series at once.
 
 Rows are hash-partitioned by series key into a fixed number of partitions (so
-adaptive execution cannot merge the CPU-heavy fits into a few tasks) and sorted by
-series and week.  Each task hands its series to the NumPy kernel some hundreds at a
-time, since one call for many series costs far less than a call for each.
+adaptive execution cannot merge the CPU-heavy fits into a few tasks) and gathered
+into one row per series, which is much cheaper to hand to Python than a row for each
+week.  Each task gives its series to the NumPy kernel up to some thousands at a time, since
+one call for many series costs far less than a call for each.
 
 Forecasting needs no Python: each model row stores its noise forecast and
 standard error for every step up to its horizon, so a forecast is a join of
@@ -17,6 +18,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,8 +47,10 @@ MODEL_FIELDS = [
     T.StructField("forecast_se", T.ArrayType(T.DoubleType())),
 ]
 
-#: Rows that a task gathers before it fits their series: some 500 series of eight years.
-ROWS_AT_ONCE = 200_000
+#: Rows that a task gathers before it fits their series: some 2,000 series of eight years.
+ROWS_AT_ONCE = 800_000
+#: Series that are unpacked together on the way there.
+SERIES_AT_ONCE = 64
 
 # The model columns a caller sees; the rest carry the forecast state.
 PUBLIC_MODEL_COLUMNS = ["p", "d", "q", "terms", "beta", "sigma2", "aicc", "n_obs",
@@ -66,6 +70,17 @@ def z_value(confidence: float) -> float:
     return NormalDist().inv_cdf(0.5 + confidence / 2)
 
 
+def unpacked(batches: Iterator[pa.RecordBatch], keys: Sequence[str], packed: str) -> Iterator[pa.RecordBatch]:
+    """Turn batches of one row per series, whose rows are a list in ``packed``, back into the rows."""
+    for batch in batches:
+        for start in range(0, len(batch), SERIES_AT_ONCE):
+            series = batch[start:start + SERIES_AT_ONCE]
+            owner = pc.list_parent_indices(series[packed])
+            rows = pa.RecordBatch.from_struct_array(series[packed].flatten())
+            yield pa.RecordBatch.from_arrays([series[k].take(owner) for k in keys] + rows.columns,
+                                             [*keys, *rows.schema.names])
+
+
 def _series_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
     """Where each series begins in rows sorted by series."""
     new = np.zeros(len(rows), bool)
@@ -102,11 +117,13 @@ def _fit_all(panel: DataFrame, keys: list[str], time: str, value: str, regressor
     share.  Rows also get ``first_week`` and ``last_week`` where the schema has them.
     """
     n = partitions or int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    data = panel.select(*keys, time, *[F.col(c).cast("double").alias(c) for c in [value, *regressors]])
+    week = F.struct(time, *[F.col(c).cast("double").alias(c) for c in [value, *regressors]])
+    series = (panel.select(*keys, week.alias("_weeks")).repartition(n, *keys)
+              .groupBy(*keys).agg(F.sort_array(F.collect_list("_weeks")).alias("_weeks")))
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in whole_series(batches, keys):
+        for rows, starts in whole_series(unpacked(batches, keys, "_weeks"), keys):
             y = rows[value].to_numpy()
             x = np.column_stack([rows[r].to_numpy() for r in regressors]) if regressors else np.zeros((len(y), 0))
             ends = np.append(starts[1:], len(y))
@@ -124,7 +141,7 @@ def _fit_all(panel: DataFrame, keys: list[str], time: str, value: str, regressor
             yield pa.RecordBatch.from_pylist(found, schema=arrow_schema)
 
     ship_package(panel.sparkSession)
-    return data.repartition(n, *keys).sortWithinPartitions(*keys, time).mapInArrow(run, schema)
+    return series.mapInArrow(run, schema)
 
 
 def fit_models(panel: DataFrame, keys: Sequence[str], time: str, value: str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -170,6 +172,24 @@ def test_sorted_rows_are_cut_between_series():
     assert sum(cut, []) == ["a", None, "b"] and len(cut) > 1
 
 
+def test_packed_series_become_their_rows_again():
+    weeks = [[{"t": t, "y": float(t)} for t in range(n)] for n in (3, 1, 2)]
+    batch = pa.record_batch({"k": ["a", None, "b"], "packed": weeks})
+    rows = pa.Table.from_batches(fitting.unpacked(iter([batch[:1], batch[1:]]), ["k"], "packed"))
+    assert rows.to_pydict() == {"k": ["a"] * 3 + [None] + ["b"] * 2, "t": [0, 1, 2, 0, 0, 1], "y": [0, 1, 2, 0, 0, 1]}
+
+
+def test_order_search_needs_little_more_memory_for_more_series():
+    u = np.random.default_rng(4).normal(0, 1, (6 * arima.BLOCK, 120))
+    peaks = []
+    for rows in (u[:arima.BLOCK], u):
+        tracemalloc.start()
+        found = arima.hannan_rissanen(rows, 1, [(0, 0), (1, 0), (0, 1)], 2)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert [len(part) for part in found] == [len(u)] * 4 and peaks[1] < 2 * peaks[0]
+
+
 def test_ar1_regressions_fitted_together_match_each_alone():
     rng = np.random.default_rng(3)
     x = calendar_flags(150)
