@@ -71,6 +71,20 @@ def lstsq(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(a, b, rcond=None)[0]
 
 
+def _regress(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Least-squares coefficients of each row of ``y`` on the columns of ``x``."""
+    return _combine(y, np.linalg.pinv(x).T) if x.shape[1] else np.zeros((len(y), 0))
+
+
+def _combine(coefs: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``coefs @ columns``, rounded alike whatever other rows there are.
+
+    A matrix product is rounded by the number of its rows, and a series' model must not
+    depend on the series that are fitted beside it.
+    """
+    return np.einsum("ij,jk->ik", coefs, np.ascontiguousarray(columns))
+
+
 def independent_columns(x: np.ndarray, names: list[str], tol: float = 1e-9) -> list[int]:
     """Indexes of a maximal set of linearly independent, non-constant-zero columns."""
     keep: list[int] = []
@@ -264,7 +278,7 @@ def css_refine(w: np.ndarray, z: np.ndarray, beta: np.ndarray, ar: np.ndarray, m
                            np.arange(ma.shape[1]) < q[:, None]], axis=1)
 
     def resid(rows: np.ndarray, th: np.ndarray) -> np.ndarray:
-        u = w[rows] - th[:, :nb] @ z.T
+        u = w[rows] - _combine(th[:, :nb], z.T)
         return innovations(u, th[:, nb:nb + na], th[:, nb + na:], p[rows])
 
     def slopes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -395,7 +409,7 @@ def fit_many(y: np.ndarray, x: np.ndarray, names: list[str], horizon: int = 12,
         chosen = np.ones(len(left), bool)
         if order is None and d < max_d:
             zc = np.column_stack([np.ones(w.shape[1]), z]) if d == 0 else z
-            u = w - (zc @ lstsq(zc, w.T)).T if zc.shape[1] else w - w.mean(axis=1, keepdims=True)
+            u = w - _combine(_regress(zc, w), zc.T) if zc.shape[1] else w - w.mean(axis=1, keepdims=True)
             chosen = (np.ptp(u, axis=1) == 0) | (kpss(u) <= KPSS_CRITICAL_5PCT)
         rows = left[chosen]
         if len(rows):
@@ -416,8 +430,8 @@ def _fit_differenced(y: np.ndarray, w: np.ndarray, x: np.ndarray, z: np.ndarray,
     keep = independent_columns(z, all_names)
     x, z = x[:, keep], z[:, keep]
     terms = [all_names[i] for i in keep]
-    beta = lstsq(z, w.T).T if keep else np.zeros((s, 0))
-    u = w - beta @ z.T
+    beta = _regress(z, w)
+    u = w - _combine(beta, z.T)
 
     if order is not None:
         orders, max_order = [(order[0], order[2])], max(order[0] + order[2], 1)
@@ -434,7 +448,7 @@ def _fit_differenced(y: np.ndarray, w: np.ndarray, x: np.ndarray, z: np.ndarray,
     ne = w.shape[1] - p
     k = len(keep) + p + q
     sigma2 = sse / np.maximum(ne - k, 1)
-    noise = y - beta @ x.T
+    noise = y - _combine(beta, x.T)
     fits = []
     for i in range(s):
         a, m = ar[i, :p[i]].tolist(), ma[i, :q[i]].tolist()

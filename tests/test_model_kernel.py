@@ -172,6 +172,15 @@ def test_sorted_rows_are_cut_between_series():
     assert sum(cut, []) == ["a", None, "b"] and len(cut) > 1
 
 
+def test_a_fit_does_not_depend_on_the_series_beside_it():
+    rng = np.random.default_rng(5)
+    x = calendar_flags(150)
+    y = np.array([simulate_ar1(150, phi, rng) + 3 * x[:, 1] for phi in np.linspace(-0.8, 0.95, 40)])
+    together = arima.fit_many(y, x, ["h", "p"])
+    parts = [fit for i in range(0, 40, 7) for fit in arima.fit_many(y[i:i + 7], x, ["h", "p"])]
+    assert together == parts
+
+
 def test_packed_series_become_their_rows_again():
     weeks = [[{"t": t, "y": float(t)} for t in range(n)] for n in (3, 1, 2)]
     batch = pa.record_batch({"k": ["a", None, "b"], "packed": weeks})
